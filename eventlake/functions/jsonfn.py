@@ -65,3 +65,14 @@ def json_kind(v: Column | str) -> Column:
             .when(t == "BOOLEAN", "boolean")
             .when(t == "VOID", "null")
             .when(t.isNotNull(), "number"))
+
+
+def object_keys(text: Column | str) -> Column:
+    """Top-level names of a JSON object, in order with repeats; null if not an object.
+
+    Bare NaN / Infinity number tokens are read as numbers: they are swapped for
+    ``null`` first, which leaves every name and the object's shape unchanged.
+    """
+    numbers_as_null = F.regexp_replace(
+        _col(text), r"(?<=[:\[,])(\s*)(NaN|[-+]?Infinity)(?=\s*[,}\]])", "$1null")
+    return F.json_object_keys(numbers_as_null)
