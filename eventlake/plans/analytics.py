@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MS_PER_HOUR, day_of_millis, monday_of, month_of_millis
 from ..operators.quantiles import kth_smallest
-from ..operators.sequence import with_previous
+from ..operators.sequence import running_max, with_previous
 from ..session import work_dir
 from ..sources.tables import read_stored_events
 from .common import final_event_table
@@ -145,25 +145,15 @@ def session_starts(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Tag each row with the start time of its session.
 
     A row starts a session when it is the user's first or follows the previous
-    row by more than ``gap_ms``. A row's session start is the latest start at
-    or before it: a running maximum inside each hour bucket, carried across
-    buckets from a per-(user, bucket) table.
+    row by more than ``gap_ms``; a row's session start is the latest start at
+    or before it (a bucketed running maximum).
     """
     tagged = _previous(rows, []).withColumn(
         "_start", F.when(F.col("prev_timestamp").isNull()
                          | (F.col("timestamp") - F.col("prev_timestamp") > gap_ms),
                          F.col("timestamp")))
-    tagged = tagged.withColumn("_bucket", F.floor(F.col("timestamp") / F.lit(MS_PER_HOUR)))
-    inner = (Window.partitionBy("user_id", "_bucket").orderBy("timestamp")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    tagged = tagged.withColumn("_run", F.max("_start").over(inner))
-    per_bucket = tagged.groupBy("user_id", "_bucket").agg(F.max("_start").alias("_bmax"))
-    before = (Window.partitionBy("user_id").orderBy("_bucket")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_bucket.select("user_id", "_bucket", F.max("_bmax").over(before).alias("_carry"))
-    return (tagged.join(carried, ["user_id", "_bucket"])
-            .withColumn("session_start", F.coalesce("_run", "_carry"))
-            .drop("_start", "_bucket", "_run", "_carry", "prev_timestamp"))
+    return (running_max(tagged, "user_id", "timestamp", "_start", MS_PER_HOUR, "session_start")
+            .drop("_start", "prev_timestamp"))
 
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
