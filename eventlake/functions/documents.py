@@ -55,16 +55,18 @@ def at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, json_path, "variant")
 
 
+# Kinds of JSON values, as the leading word of the VARIANT's type name.
+OBJECT, ARRAY, STRING, BOOLEAN, NULL = "OBJECT", "ARRAY", "STRING", "BOOLEAN", "VOID"
+
+
 def kind(v: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null if missing."""
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(t.startswith("OBJECT"), "object")
-            .when(t.startswith("ARRAY"), "array")
-            .when(t == "STRING", "string")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t == "VOID", "null")
-            .otherwise("number"))
+    """Kind of a value: OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON null) or a
+    number type name; SQL null when the value is missing."""
+    return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+
+
+def is_number(k: Column) -> Column:
+    return ~k.isin(OBJECT, ARRAY, STRING, BOOLEAN, NULL)
 
 
 def truthy(v: Column, k: Column | None = None) -> Column:
@@ -72,20 +74,20 @@ def truthy(v: Column, k: Column | None = None) -> Column:
     0, "", [] and {} are false; everything else is true. ``k`` is ``kind(v)``
     when already computed."""
     k = kind(v) if k is None else k
-    return (F.when(k.isNull() | (k == "null"), False)
-            .when(k == "boolean", F.try_variant_get(v, "$", "boolean"))
-            .when(k == "number", F.try_variant_get(v, "$", "double") != 0)
-            .when(k == "string", F.length(F.try_variant_get(v, "$", "string")) > 0)
-            .when(k == "array", F.try_variant_get(v, "$[0]", "variant").isNotNull())
-            .otherwise(F.schema_of_variant(v) != "OBJECT<>"))
+    return (F.when(k.isNull() | (k == NULL), False)
+            .when(k == BOOLEAN, F.try_variant_get(v, "$", "boolean"))
+            .when(k == STRING, F.length(F.try_variant_get(v, "$", "string")) > 0)
+            .when(k == ARRAY, F.try_variant_get(v, "$[0]", "variant").isNotNull())
+            .when(k == OBJECT, F.schema_of_variant(v) != "OBJECT<>")
+            .otherwise(F.try_variant_get(v, "$", "double") != 0))
 
 
 def text(v: Column, k: Column | None = None) -> Column:
     """A value as table text: strings as they are, other values as JSON text,
     null for missing or JSON null."""
     k = kind(v) if k is None else k
-    return (F.when(k.isNull() | (k == "null"), F.lit(None).cast("string"))
-            .when(k == "string", F.try_variant_get(v, "$", "string"))
+    return (F.when(k.isNull() | (k == NULL), F.lit(None).cast("string"))
+            .when(k == STRING, F.try_variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
 
 
@@ -94,12 +96,12 @@ def display(v: Column, k: Column | None = None) -> Column:
     booleans as True / False, strings as they are, numbers as JSON text."""
     k = kind(v) if k is None else k
     b = F.try_variant_get(v, "$", "boolean")
-    return (F.when(k.isNull() | (k == "null"), F.lit("None"))
-            .when(k == "boolean", F.when(b, "True").otherwise("False"))
-            .when(k == "string", F.try_variant_get(v, "$", "string"))
+    return (F.when(k.isNull() | (k == NULL), F.lit("None"))
+            .when(k == BOOLEAN, F.when(b, "True").otherwise("False"))
+            .when(k == STRING, F.try_variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
 
 
 def object_or_null(v: Column) -> Column:
     """``v`` when it is an object, else null (so every path below it is missing)."""
-    return F.when(kind(v) == "object", v)
+    return F.when(kind(v) == OBJECT, v)

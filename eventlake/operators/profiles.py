@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.documents import at, display, kind, text, truthy
+from ..functions.documents import ARRAY, NULL, OBJECT, at, display, kind, text, truthy
 from ..functions.jsonfn import encode_json
 from ..schemas import USER_PATHS
 
@@ -62,7 +62,7 @@ def first_result(doc: Column) -> Column:
 
 def results_nonempty_array(doc: Column) -> Column:
     r = at(doc, "results")
-    return (kind(r) == "array") & at(r, "[0]").isNotNull()
+    return (kind(r) == ARRAY) & at(r, "[0]").isNotNull()
 
 
 def navigate(df: DataFrame) -> DataFrame:
@@ -91,6 +91,17 @@ def _staged(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_")]
 
 
+def keep_where(df: DataFrame, ok: Column, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` of the rows where ``ok`` holds.
+
+    Written as a generator over a one-element array rather than a filter: a
+    filter would be pushed below the staged projections with every staged
+    expression copied into its condition, undoing the staging.
+    """
+    picked = F.array_compact(F.array(F.when(ok, F.struct(*columns))))
+    return df.select(F.inline(picked))
+
+
 def _leaf_text(path: str) -> Column:
     return text(_l(path), _lk(path))
 
@@ -107,9 +118,9 @@ def _leaf_truthy(path: str) -> Column:
 
 def strict_ok() -> Column:
     """All fifteen paths exist and every parent on the way is an object."""
-    cond = F.col("_results_ok") & (F.col("_uk") == "object")
+    cond = F.col("_results_ok") & (F.col("_uk") == OBJECT)
     for p in PARENTS:
-        cond = cond & (_pk(p) == "object")
+        cond = cond & (_pk(p) == OBJECT)
     for p in USER_PATHS:
         cond = cond & _l(p).isNotNull()
     return cond
@@ -130,8 +141,9 @@ def strict_profile(df: DataFrame, keep: list[str]) -> DataFrame:
     ``payload`` is the published JSON: the eleven fields with nulls kept and
     the postcode in its JSON type.
     """
-    rows = navigate(df).filter(strict_ok())
-    rows = rows.select(*keep, *_staged(rows), strict_address().alias("_address"))
+    rows = navigate(df)
+    rows = keep_where(rows, strict_ok(), [*map(F.col, keep), *map(F.col, _staged(rows)),
+                                         strict_address().alias("_address")])
     fields, payload = [], []
     for name, path in PROFILE_PATHS:
         out = "post_code" if name == "postcode" else name
@@ -149,14 +161,14 @@ def strict_profile(df: DataFrame, keep: list[str]) -> DataFrame:
 def _parent_usable(path: str) -> Column:
     """A parent read with ``or {}``: falsy values act as an empty object, any
     other non-object value cannot be read."""
-    return (~truthy(_p(path), _pk(path))) | (_pk(path) == "object")
+    return (~truthy(_p(path), _pk(path))) | (_pk(path) == OBJECT)
 
 
 def lenient_ok() -> Column:
-    ok = F.col("_results_ok") & (F.col("_uk") == "object")
+    ok = F.col("_results_ok") & (F.col("_uk") == OBJECT)
     for p in ["name", "location", "login", "dob", "registered", "picture"]:
         ok = ok & _parent_usable(p)
-    return ok & ((_pk("location") != "object") | _parent_usable("location.street"))
+    return ok & ((_pk("location") != OBJECT) | _parent_usable("location.street"))
 
 
 def lenient_address() -> Column:
@@ -179,8 +191,9 @@ def lenient_profile(df: DataFrame, keep: list[str], pretty: bool = True,
     ``extra`` adds more columns by path among the fifteen (for example the
     country).
     """
-    rows = navigate(df).filter(lenient_ok())
-    rows = rows.select(*keep, *_staged(rows), lenient_address().alias("_address"))
+    rows = navigate(df)
+    rows = keep_where(rows, lenient_ok(), [*map(F.col, keep), *map(F.col, _staged(rows)),
+                                          lenient_address().alias("_address")])
     fields, payload = [], []
     for name, path in PROFILE_PATHS:
         if path is None:
@@ -197,28 +210,26 @@ def lenient_profile(df: DataFrame, keep: list[str], pretty: bool = True,
 # -- contact --------------------------------------------------------------
 
 def contact_ok() -> Column:
-    return (F.col("_results_ok") & (F.col("_uk") == "object") & truthy(F.col("_u"), F.col("_uk"))
+    return (F.col("_results_ok") & (F.col("_uk") == OBJECT) & truthy(F.col("_u"), F.col("_uk"))
             & _parent_usable("name"))
 
 
 def contact_profile(df: DataFrame, keep: list[str]) -> DataFrame:
     """Contacts: the first result must be a non-empty object, and its ``name``
     an object or empty; ``payload`` holds exactly the three fields."""
-    rows = navigate(df).filter(contact_ok())
     first, last, email = "name.first", "name.last", "email"
-    return rows.select(
-        *keep, _leaf_text(first).alias("first_name"), _leaf_text(last).alias("last_name"),
-        _leaf_text(email).alias("email"),
+    return keep_where(navigate(df), contact_ok(), [
+        *map(F.col, keep), _leaf_text(first).alias("first_name"),
+        _leaf_text(last).alias("last_name"), _leaf_text(email).alias("email"),
         encode_json(F.struct(_l(first).alias("first_name"), _l(last).alias("last_name"),
-                             _l(email).alias("email"))).alias("payload"))
+                             _l(email).alias("email"))).alias("payload")])
 
 
 def profile_rejects(df: DataFrame, keep: list[str], mode: str) -> DataFrame:
     """Records a flattener does not emit, with the reason."""
     shape_ok = {"strict": strict_ok, "lenient": lenient_ok, "contact": contact_ok}[mode]()
-    rows = navigate(df)
     reason = (F.when(F.col("doc").isNull(), "not_json_object")
               .when(~F.col("_results_ok"), "no_results")
-              .when(F.col("_uk") != "object", "result_not_object")
+              .when(F.col("_uk") != OBJECT, "result_not_object")
               .when(~shape_ok, "bad_shape"))
-    return rows.select(*keep, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return keep_where(navigate(df), reason.isNotNull(), [*map(F.col, keep), reason.alias("reason")])

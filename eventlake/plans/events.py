@@ -173,3 +173,28 @@ def event_payload():
     # A `,"` pair cannot occur inside a JSON string, whose quotes are escaped.
     return F.regexp_replace(text, r',"value":"(NaN|Infinity|-Infinity)",',
                             r',"value":$1,')
+
+
+EVENT_INSERT = ("INSERT INTO events_keyspace.events (user_id, timestamp, action, username, value) "
+                "VALUES (?, ?, ?, ?, ?)")
+
+
+def binding_session():
+    """Store client that binds each row to the insert's column types."""
+    from ..sinks.external import BindingSession
+    return BindingSession([int, int, str, str, float])
+
+
+def external_row_sink(spark: SparkSession, base_dir: str, factory=None) -> DataFrame:
+    """Write the last valid write of every key to an outside keyed store.
+
+    One client per task, one prepared insert, one outcome per row; a failing
+    row is reported and the rest go on. ``factory`` makes a store client (for
+    example a CQL session); by default rows are only bound to the insert's
+    types, since no store is reachable from here.
+    """
+    from ..sinks.external import write_rows
+    writes = latest_by_key(valid_writes(spark, base_dir), EVENT_KEYS, MESSAGE_ORDER,
+                           EVENT_TABLE_COLUMNS)
+    return write_rows(writes, factory or binding_session, EVENT_INSERT,
+                      EVENT_TABLE_COLUMNS, EVENT_KEYS)

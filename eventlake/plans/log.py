@@ -202,3 +202,33 @@ def action_census(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"))
             .withColumn("canonical", F.coalesce(F.col("action").isin(CANONICAL_ACTIONS), F.lit(False)))
             .withColumn("folded", F.lower(F.trim(F.col("action")))))
+
+
+def hourly_valid_counts(valid: DataFrame) -> DataFrame:
+    """Valid writes per action and UTC hour of arrival."""
+    return (valid.select("action", floor_ts("msg_ts", MS_PER_HOUR).alias("hour"))
+            .groupBy("action", "hour").agg(F.count(F.lit(1)).alias("messages"))
+            .withColumn("day", day_of_ts("hour"))
+            .withColumn("hour_of_day",
+                        F.pmod(F.floor(F.unix_micros("hour") / F.lit(3_600_000_000)), F.lit(24))
+                        .cast("int")))
+
+
+def forecast_next_day(counts: DataFrame, lookback_days: int = 7) -> DataFrame:
+    """Seasonal forecast: per action and hour of day, the mean count at that
+    hour over the ``lookback_days`` days before the day to forecast (an hour
+    without messages counts as zero). Forecasts the day after the last day.
+    """
+    last_day = counts.select(F.max("day")).scalar()
+    recent = counts.filter(F.col("day") > F.date_sub(last_day, lookback_days))
+    per_slot = (recent.groupBy("action", "hour_of_day")
+                .agg((F.sum("messages") / F.lit(float(lookback_days))).alias("forecast_messages")))
+    # Midnight UTC of the next day, plus the hour of day, as an instant.
+    next_day_us = (F.unix_date(F.date_add(last_day, 1)).cast("long") * F.lit(86_400_000_000))
+    hour = F.timestamp_micros(next_day_us + F.col("hour_of_day").cast("long") * F.lit(3_600_000_000))
+    return per_slot.select("action", hour.alias("hour"), "forecast_messages")
+
+
+def event_volume_forecast(spark: SparkSession, base_dir: str, lookback_days: int = 7) -> DataFrame:
+    """Forecast of valid writes per action and hour for the day after the log ends."""
+    return forecast_next_day(hourly_valid_counts(_valid(spark, base_dir)), lookback_days)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.documents import with_document
+from ..functions.documents import NULL, OBJECT, with_document
 from ..functions.jsonfn import decode_json, object_keys
 from ..functions.time import day_of_ts
 from ..operators.latest import latest_by_key
@@ -146,11 +146,11 @@ def document_path_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each of the fifteen paths: present, JSON null, or missing, over
     status-200 documents whose first result is an object."""
     docs = navigate(with_document(attempts(spark, base_dir).filter(F.col("status") == 200)))
-    considered = docs.filter(F.col("_results_ok") & (F.col("_uk") == "object"))
+    considered = docs.filter(F.col("_results_ok") & (F.col("_uk") == OBJECT))
     states = considered.select(F.explode(F.array(*[
         F.struct(F.lit(p).alias("path"),
                  F.when(F.col("_l_" + p.replace(".", "__")).isNull(), "missing")
-                 .when(F.col("_lk_" + p.replace(".", "__")) == "null", "null_leaf")
+                 .when(F.col("_lk_" + p.replace(".", "__")) == NULL, "null_leaf")
                  .otherwise("present").alias("state"))
         for p in USER_PATHS])).alias("s")).select("s.*")
     return (states.groupBy("path")
