@@ -7,8 +7,6 @@ every value. A repeated key keeps its last value.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +16,26 @@ _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
 
 
-@contextmanager
-def last_duplicate_key_wins(spark: SparkSession):
-    """Parse expressions created inside keep the last value of a repeated key.
+def read_repeated_keys_as_last(spark: SparkSession) -> None:
+    """Make JSON parsing keep the last value of a repeated key, for the session.
 
-    The setting is read when the expression is analysed, so it stays with the
-    DataFrame after the block; the session's own setting is restored.
+    Fetched documents may repeat a key and the profile rules read the last
+    value. The setting is looked up whenever Spark (re)builds a parse
+    expression, for example when it rewrites one side of a self-join, so it
+    has to stay on while any DataFrame built here may still be analysed.
     """
-    old = spark.conf.get(_DUPLICATE_KEYS)
-    spark.conf.set(_DUPLICATE_KEYS, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DUPLICATE_KEYS, old)
+    if spark.conf.get(_DUPLICATE_KEYS) != "true":
+        spark.conf.set(_DUPLICATE_KEYS, "true")
 
 
 def with_document(responses: DataFrame, body: str = "body", name: str = "doc") -> DataFrame:
-    """Add ``name``: the body parsed as a JSON object, or null if it is not one."""
+    """Add ``name``: the body parsed as a JSON object, or null if it is not one.
+
+    A repeated key keeps its last value (see :func:`read_repeated_keys_as_last`).
+    """
     text = F.col(body)
-    with last_duplicate_key_wins(responses.sparkSession):
-        return responses.withColumn(
-            name, F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(text)))
+    read_repeated_keys_as_last(responses.sparkSession)
+    return responses.withColumn(name, F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(text)))
 
 
 def at(v: Column, path: str) -> Column:
