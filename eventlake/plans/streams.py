@@ -2,7 +2,8 @@
 
 Every function starts a Structured Streaming query over the topic with a new
 checkpoint, runs it with an available-now trigger, and returns the job's
-output table as it stands once all input is applied.
+output table as it stands once all input is applied. ``files_per_batch``
+bounds the number of log files per micro-batch.
 """
 
 from __future__ import annotations
@@ -26,18 +27,18 @@ def _stream(spark: SparkSession, name: str, keys: list[str]) -> AggregateStream:
     return AggregateStream(spark, work_dir(spark, name), keys)
 
 
-def stream_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_minute_counts(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Valid writes per event-time minute and action; late events still count."""
-    rows = valid_event_stream(spark, log_path(base_dir)).select(
+    rows = valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch).select(
         ts_of_millis_floor("timestamp", MS_PER_MINUTE).alias("window_start"), "action")
     job = _stream(spark, "stream_minute_counts", ["window_start", "action"])
     job.run(rows, [F.count(F.lit(1)).alias("writes")])
     return job.rows()
 
 
-def stream_user_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_user_daily_rollup(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per user and UTC event day: valid writes, purchases and value total."""
-    rows = valid_event_stream(spark, log_path(base_dir)).select(
+    rows = valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch).select(
         "user_id", day_of_millis("timestamp").alias("day"), "action", "value")
     job = _stream(spark, "stream_user_daily_rollup", ["user_id", "day"])
     job.run(rows, [F.count(F.lit(1)).alias("writes"),
@@ -46,18 +47,18 @@ def stream_user_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.rows()
 
 
-def stream_burst_users(spark: SparkSession, base_dir: str, threshold: int = 20) -> DataFrame:
+def stream_burst_users(spark: SparkSession, base_dir: str, files_per_batch: int | None = None, threshold: int = 20) -> DataFrame:
     """Users with more than ``threshold`` valid writes in one event-time minute."""
-    rows = valid_event_stream(spark, log_path(base_dir)).select(
+    rows = valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch).select(
         "user_id", ts_of_millis_floor("timestamp", MS_PER_MINUTE).alias("window_start"))
     job = _stream(spark, "stream_burst_users", ["user_id", "window_start"])
     job.run(rows, [F.count(F.lit(1)).alias("writes")])
     return job.rows().filter(F.col("writes") > threshold)
 
 
-def stream_sliding_action_value(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_sliding_action_value(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ten-minute event-time windows sliding every five minutes, per action."""
-    rows = (valid_event_stream(spark, log_path(base_dir))
+    rows = (valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch)
             .withColumn("event_time", F.timestamp_millis("timestamp"))
             .select(F.window("event_time", "10 minutes", "5 minutes").alias("w"),
                     "action", "value")
@@ -68,7 +69,7 @@ def stream_sliding_action_value(spark: SparkSession, base_dir: str) -> DataFrame
     return job.rows()
 
 
-def stream_session_windows(spark: SparkSession, base_dir: str,
+def stream_session_windows(spark: SparkSession, base_dir: str, files_per_batch: int | None = None,
                            gap_ms: int = 1_800_000) -> DataFrame:
     """Event-time sessions of valid writes per user, split by 30 quiet minutes.
 
@@ -77,7 +78,7 @@ def stream_session_windows(spark: SparkSession, base_dir: str,
     gaps are below the session gap. Sessions are then read off this compact
     table in order, so late events that bridge two sessions merge them.
     """
-    rows = valid_event_stream(spark, log_path(base_dir)).select(
+    rows = valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch).select(
         "user_id", F.floor(F.col("timestamp") / MS_PER_MINUTE).alias("minute"), "timestamp")
     job = _stream(spark, "stream_session_windows", ["user_id", "minute"])
     job.run(rows, [F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
@@ -92,9 +93,9 @@ def stream_session_windows(spark: SparkSession, base_dir: str,
             .agg(F.max("last_ts").alias("session_end"), F.sum("writes").alias("writes")))
 
 
-def stream_reject_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_reject_rate(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ten-minute windows of arrival time: messages, rejects and reject rate."""
-    rows = decoded_event_stream(spark, log_path(base_dir)).select(
+    rows = decoded_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch).select(
         floor_ts("msg_ts", TEN_MINUTES_MS).alias("window_start"), "valid")
     job = _stream(spark, "stream_reject_rate", ["window_start"])
     job.run(rows, [F.count(F.lit(1)).alias("messages"),
@@ -102,7 +103,7 @@ def stream_reject_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.rows().withColumn("reject_rate", F.col("rejected") / F.col("messages"))
 
 
-def stream_watermarked_counts(spark: SparkSession, base_dir: str,
+def stream_watermarked_counts(spark: SparkSession, base_dir: str, files_per_batch: int | None = None,
                               watermark: str = "10 minutes") -> DataFrame:
     """Per-minute action counts finalised behind an event-time watermark.
 
@@ -112,7 +113,7 @@ def stream_watermarked_counts(spark: SparkSession, base_dir: str,
     not emitted.
     """
     work = work_dir(spark, "stream_watermarked_counts")
-    counts = (valid_event_stream(spark, log_path(base_dir))
+    counts = (valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch)
               .withColumn("event_time", F.timestamp_millis("timestamp"))
               .withWatermark("event_time", watermark)
               .groupBy(F.window("event_time", "1 minute").alias("w"), "action")
@@ -124,7 +125,7 @@ def stream_watermarked_counts(spark: SparkSession, base_dir: str,
     return spark.read.schema(counts.schema).parquet(f"{work}/out")
 
 
-def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Pass every log message through once, whatever copies the log holds.
 
     The seen positions are the query's state, checkpointed with it; the file
@@ -132,7 +133,7 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prefer_rocksdb_state(spark)
     work = work_dir(spark, "stream_dedup_messages")
-    out = deduplicated(stream_topic(spark, log_path(base_dir))).select(
+    out = deduplicated(stream_topic(spark, log_path(base_dir), max_files_per_trigger=files_per_batch)).select(
         "topic", "partition", "offset", "value", "timestamp")
     (out.writeStream.outputMode("append").format("parquet")
      .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")

@@ -50,10 +50,12 @@ def valid_event_stream(spark: SparkSession, log_path: str, topic: str = "events"
     return decode_events(messages).filter("valid")
 
 
-def decoded_event_stream(spark: SparkSession, log_path: str, topic: str = "events") -> DataFrame:
+def decoded_event_stream(spark: SparkSession, log_path: str, topic: str = "events",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming decoded events of ``topic``, each message once, invalid ones included."""
     prefer_rocksdb_state(spark)
-    return decode_events(deduplicated(stream_topic(spark, log_path, topic)))
+    return decode_events(deduplicated(stream_topic(
+        spark, log_path, topic, max_files_per_trigger=max_files_per_trigger)))
 
 
 class AggregateStream:
