@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .stage import materialize
+
 _BINS_PER_OCTAVE = 8
 
 
@@ -34,8 +36,8 @@ def kth_smallest(df: DataFrame, group: Sequence[str], value: str,
     group = list(group)
     # One non-null join key per group, so null group values still match.
     gkey = F.to_json(F.struct(*[F.col(c) for c in group]), {"ignoreNullFields": "false"})
-    vals = df.filter(F.col(value).isNotNull()).select(
-        *group, gkey.alias("_g"), F.col(value).alias("_v"))
+    vals = materialize(df.filter(F.col(value).isNotNull()).select(
+        *group, gkey.alias("_g"), F.col(value).alias("_v")))
     sizes = vals.groupBy("_g", *group).agg(F.count(F.lit(1)).alias("n"))
     wanted = sizes.select("_g", *[r.cast("long").alias(f"_k_{name}") for name, r in ranks.items()])
     binned = vals.select("_g", "_v", _bin(F.col("_v")).alias("_bin"))

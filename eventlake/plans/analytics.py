@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.time import MS_PER_HOUR, day_of_millis, monday_of, month_of_millis
 from ..operators.quantiles import kth_smallest
 from ..operators.sequence import running_max, with_previous
+from ..operators.stage import materialize
 from ..session import work_dir
 from ..sources.tables import read_stored_events
 from .common import final_event_table
@@ -225,10 +226,10 @@ def action_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of consecutive (from, to) action pairs per user order, with the lower median gap."""
     rows = _previous(final_event_table(spark, base_dir).select("user_id", "timestamp", "action"),
                      ["action"])
-    pairs = (rows.filter(F.col("prev_timestamp").isNotNull())
-             .select("user_id", F.col("prev_action").alias("from_action"),
-                     F.col("action").alias("to_action"),
-                     (F.col("timestamp") - F.col("prev_timestamp")).alias("gap")))
+    pairs = materialize(rows.filter(F.col("prev_timestamp").isNotNull())
+                        .select("user_id", F.col("prev_action").alias("from_action"),
+                                F.col("action").alias("to_action"),
+                                (F.col("timestamp") - F.col("prev_timestamp")).alias("gap")))
     counts = (pairs.groupBy("from_action", "to_action")
               .agg(F.count(F.lit(1)).alias("transitions"),
                    F.count_distinct("user_id").alias("users")))

@@ -17,6 +17,7 @@ from ..operators.latest import latest_by_key
 from ..operators.profiles import (contact_profile, lenient_profile, navigate,
                                   profile_rejects, strict_profile)
 from ..operators.quantiles import kth_smallest
+from ..operators.stage import materialize
 from ..schemas import (LENIENT_PROFILE_FIELDS, STRICT_PROFILE_FIELDS, USER_PATHS)
 from ..session import work_dir
 from ..sinks.topic import write_topic
@@ -203,9 +204,9 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     comes back after a change starts a new one.
     """
     from ..operators.sequence import with_previous
-    profiles = (all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
-                .select("username", "received_at", "request_id", "attempt",
-                        "address", "email", "phone"))
+    profiles = materialize(
+        all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
+        .select("username", "received_at", "request_id", "attempt", "address", "email", "phone"))
     # One sortable number per profile: arrival time, then request id and attempt.
     ordered = profiles.withColumn(
         "_ord", F.struct(F.unix_micros("received_at").alias("t"), "request_id", "attempt"))
@@ -232,7 +233,9 @@ def profile_identity_groups(spark: SparkSession, base_dir: str, max_rounds: int
     """Usernames linked by a shared email (trimmed, lower-case) or phone, grouped
     into connected components; a group is named by its smallest username."""
     from ..operators.components import connected_components
-    profiles = all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
+    profiles = materialize(all_lenient_profiles(spark, base_dir)
+                           .filter(F.col("username").isNotNull())
+                           .select("username", "email", "phone"))
     links = (profiles.select("username", F.concat(F.lit("e:"), F.lower(F.trim("email"))).alias("key"))
              .unionByName(profiles.select("username", F.concat(F.lit("p:"), F.col("phone")).alias("key")))
              .filter(F.col("key").isNotNull()).distinct())
@@ -258,8 +261,10 @@ def contact_profile_match(spark: SparkSession, base_dir: str) -> DataFrame:
     contacts = (misrouted_contacts_of(topic_messages(spark, base_dir))
                 .filter(F.col("email").isNotNull())
                 .withColumn("_ekey", F.lower(F.trim("email"))))
-    profiles = (all_lenient_profiles(spark, base_dir).filter(F.col("email").isNotNull())
-                .withColumn("_ekey", F.lower(F.trim("email"))))
+    profiles = materialize(
+        all_lenient_profiles(spark, base_dir).filter(F.col("email").isNotNull())
+        .select("request_id", "attempt", "username", "first_name", "last_name",
+                F.lower(F.trim("email")).alias("_ekey")))
     stats = profiles.groupBy("_ekey").agg(
         F.count_distinct("request_id", "attempt").alias("profiles"),
         F.count_distinct("username").alias("usernames"))
