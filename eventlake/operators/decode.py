@@ -50,3 +50,10 @@ def rejected(decoded: DataFrame) -> DataFrame:
     """Invalid messages with their position, payload text and first failing field."""
     return (decoded.filter(~F.col("valid"))
             .select("partition", "offset", "payload", reject_reason().alias("reason")))
+
+
+def coerce_event_types(rows: DataFrame) -> DataFrame:
+    """Cast any event-shaped rows to the table's types; a value that does not
+    convert becomes null (and is then rejected by the validity rule)."""
+    from ..schemas import EVENT_TABLE
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in EVENT_TABLE.fields])

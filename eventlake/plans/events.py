@@ -156,14 +156,22 @@ def user_timeline(spark: SparkSession, base_dir: str, user_id: int = 7,
 
 
 def publish_event_table(spark: SparkSession, base_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:
-    """Every stored row as an unkeyed JSON message for ``topic``.
+    """Publish every stored row as an unkeyed JSON message to ``topic``.
 
     Nulls are kept, and a non-finite value is written as the bare JSON token
     (NaN, Infinity, -Infinity) that the event decoder reads back as a number.
+    The messages are appended to a file-backed topic as UTF-8 bytes; the
+    published rows are returned.
     """
-    stored = read_stored_events(spark, base_dir)
-    return stored.select("user_id", "timestamp", F.lit(topic).alias("topic"),
-                         event_payload().alias("payload"))
+    from ..sinks.topic import write_topic
+    work = work_dir(spark, "publish_event_table")
+    rows = read_stored_events(spark, base_dir).select(
+        "user_id", "timestamp", F.lit(topic).alias("topic"), event_payload().alias("payload"))
+    rows.write.mode("overwrite").parquet(f"{work}/records")
+    stored = spark.read.parquet(f"{work}/records")
+    order = F.xxhash64("user_id", "timestamp")
+    write_topic(stored, f"{work}/topic", topic, "payload", order)
+    return stored
 
 
 def event_payload():

@@ -1,0 +1,44 @@
+"""Repeatable synthetic events with the producer's distributions.
+
+Every field is a hash of (seed, field, row id), so the same seed gives the
+same rows at any partition count and in any order: ``user_id`` uniform in
+1..1000, ``action`` one of click / view / purchase, ``value`` uniform in
+[0, 100), a user name from two syllable lists, and timestamps 1,000 ms
+apart from ``start_ms``. Built from ``spark.range``, entirely JVM-side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..schemas import CANONICAL_ACTIONS
+
+# Syllables that user names are made of (first part, second part).
+NAME_HEADS = ["ka", "lu", "mi", "no", "ri", "so", "ta", "ve", "wen", "zo"]
+NAME_TAILS = ["bel", "dra", "fen", "gan", "hov", "jax", "lin", "mor", "pax", "tor"]
+
+
+def _hash(seed: int, field: str) -> Column:
+    """A non-negative 32-bit integer per row, from the first 8 hex digits of md5."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(field), F.col("id").cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def _pick(options: list[str], h: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(o) for o in options]),
+                        (F.pmod(h, F.lit(len(options))) + 1).cast("int"))
+
+
+def events(spark: SparkSession, n: int, seed: int = 0, start_ms: int = 0,
+           partitions: int | None = None) -> DataFrame:
+    """``n`` events in the event schema, the same for the same seed."""
+    rows = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    name = F.concat(_pick(NAME_HEADS, _hash(seed, "head")), _pick(NAME_TAILS, _hash(seed, "tail")),
+                    F.lit("_"), F.pmod(_hash(seed, "num"), F.lit(1000)).cast("string"))
+    return rows.select(
+        (F.pmod(_hash(seed, "user"), F.lit(1000)) + 1).cast("int").alias("user_id"),
+        name.alias("username"),
+        _pick(CANONICAL_ACTIONS, _hash(seed, "action")).alias("action"),
+        (_hash(seed, "value") / F.lit(float(2 ** 32)) * 100).alias("value"),
+        (F.lit(start_ms) + F.col("id") * 1000).cast("long").alias("timestamp"))
