@@ -15,9 +15,9 @@ from ..schemas import EVENT_TABLE_COLUMNS, USER_PATHS
 from ..session import work_dir
 from ..sources.generate import events as generated_events
 from ..sources.tables import read_stored_events
-from ..sources.topic import stream_topic
+from ..sources.topic import read_topic, stream_topic
 from ..streaming.ingest import EVENT_ORDER
-from .common import EVENTS_TOPIC, decoded_events, log_path, topic_messages
+from .common import EVENTS_TOPIC, decoded_events, log_path
 from .events import run_event_ingest
 from .profiles import (attempts, contacts_of, lenient_profiles_of, ok_response,
                        strict_profiles_of)
@@ -56,8 +56,9 @@ def coerced_stored_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def arrival_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival time of every events-topic message in epoch milliseconds."""
-    return topic_messages(spark, base_dir).select(
-        "partition", "offset", epoch_millis("timestamp").alias("arrival_ms"))
+    return (read_topic(spark, log_path(base_dir), EVENTS_TOPIC)
+            .select("partition", "offset", epoch_millis("timestamp").alias("arrival_ms"))
+            .dropDuplicates(["partition", "offset"]))
 
 
 def ingest_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:

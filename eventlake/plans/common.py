@@ -18,17 +18,29 @@ def log_path(base_dir: str) -> str:
 
 
 def topic_messages(spark: SparkSession, base_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:
-    """Distinct messages of one topic of the log."""
+    """Distinct messages of one topic of the log (whole envelopes)."""
     return distinct_messages(read_topic(spark, log_path(base_dir), topic))
 
 
+def decoded_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every events-topic log row decoded, repeated export rows included.
+
+    Decoding is a map-side step, so nothing is shuffled here.
+    """
+    return decode_events(read_topic(spark, log_path(base_dir), EVENTS_TOPIC))
+
+
 def decoded_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct events-topic message, decoded, with a validity flag."""
-    return decode_events(topic_messages(spark, base_dir))
+    """Every distinct events-topic message, decoded, with a validity flag.
+
+    Copies of a position are identical, so they are removed after decoding,
+    on the decoded columns: the raw payload is never shuffled.
+    """
+    return decoded_log(spark, base_dir).drop("payload").dropDuplicates(["partition", "offset"])
 
 
 def valid_writes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid event writes with their write order."""
+    """Valid event writes with their write order, each message once."""
     return accepted(decoded_events(spark, base_dir))
 
 
@@ -37,5 +49,8 @@ def final_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Batch form of the ingest job: the same decode, validation and
     last-write-wins rules, so it equals the streamed table for any batch split.
+    Copies of a message are identical writes with the same write order, so
+    they need no removal before the last-write-wins aggregation.
     """
-    return apply_event_writes(read_stored_events(spark, base_dir), valid_writes(spark, base_dir))
+    writes = accepted(decoded_log(spark, base_dir))
+    return apply_event_writes(read_stored_events(spark, base_dir), writes)

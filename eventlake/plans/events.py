@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonfn import encode_json
 from ..functions.time import MS_PER_HOUR, floor_ts
-from ..operators.decode import decode_events, rejected
+from ..operators.decode import rejected
 from ..operators.latest import latest_by_key
 from ..operators.metrics import batch_counts
 from ..operators.sequence import row_sequence
@@ -21,8 +21,8 @@ from ..sinks.catalog import create_event_table as ensure_event_table
 from ..sources.tables import read_stored_events, table_path
 from ..sources.topic import stream_topic
 from ..streaming.ingest import EventIngest, event_table
-from .common import (EVENTS_TOPIC, decoded_events, final_event_table, log_path,
-                     topic_messages, valid_writes)
+from .common import (EVENTS_TOPIC, decoded_events, decoded_log, final_event_table,
+                     log_path, valid_writes)
 
 EVENT_TABLE_NAME = "events_keyspace.events"
 
@@ -40,13 +40,17 @@ def event_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_rejects_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same reject table computed in one batch pass over the log."""
-    return rejected(decoded_events(spark, base_dir))
+    """The same reject table computed in one batch pass over the log.
+
+    Invalid rows are picked before copies are removed, so only rejected
+    payloads take part in the shuffle.
+    """
+    return rejected(decoded_log(spark, base_dir)).dropDuplicates(["partition", "offset"])
 
 
 def event_batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest counts with one batch per UTC hour of arrival; empty hours give no row."""
-    decoded = decode_events(topic_messages(spark, base_dir)).withColumn(
+    decoded = decoded_events(spark, base_dir).withColumn(
         "batch_start", floor_ts("msg_ts", MS_PER_HOUR))
     return (batch_counts(decoded, "batch_start")
             .select("batch_start", "row_count", "inserted", F.lit("ok").alias("status")))

@@ -15,12 +15,17 @@ from .common import decoded_events, log_path, valid_writes
 
 
 def hourly_topic_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per topic and UTC hour of arrival: messages, payload bytes, empty payloads."""
-    from ..sources.topic import distinct_messages
-    log = distinct_messages(read_topic(spark, log_path(base_dir)))
+    """Per topic and UTC hour of arrival: messages, payload bytes, empty payloads.
+
+    Each row is cut down to its position, hour and payload size before copies
+    are removed, so no payload is shuffled.
+    """
     size = F.coalesce(F.length("value"), F.lit(0))
-    return (log.withColumn("hour", floor_ts("timestamp", MS_PER_HOUR))
-            .groupBy("topic", "hour")
+    log = (read_topic(spark, log_path(base_dir))
+           .select(*POSITION, floor_ts("timestamp", MS_PER_HOUR).alias("hour"), size.alias("size"))
+           .dropDuplicates(POSITION))
+    size = F.col("size")
+    return (log.groupBy("topic", "hour")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(size).cast("long").alias("payload_bytes"),
                  F.count_if(size == 0).alias("empty_payloads")))
@@ -87,11 +92,12 @@ def strict_json_object(text: F.Column) -> F.Column:
 
 def payload_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level field names of events-topic JSON objects and how many payloads hold each."""
-    from .common import topic_messages
     text = payload_text("value")
-    msgs = topic_messages(spark, base_dir).select(
-        *POSITION, text.alias("t")).filter(strict_json_object(F.col("t")))
-    names = msgs.select(*POSITION, F.explode(F.array_distinct(object_keys("t"))).alias("field"))
+    msgs = (read_topic(spark, log_path(base_dir), "events")
+            .select(*POSITION, text.alias("t")).filter(strict_json_object(F.col("t")))
+            .select(*POSITION, F.array_distinct(object_keys("t")).alias("names"))
+            .dropDuplicates(POSITION))
+    names = msgs.select(F.explode("names").alias("field"))
     schema_fields = [f.name for f in EVENT.fields]
     return (names.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
             .withColumn("in_schema", F.col("field").isin(schema_fields)))
@@ -191,9 +197,13 @@ def misrouted_contacts_of(messages: DataFrame) -> DataFrame:
 
 
 def misrouted_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contact records that the contact flow sent to the events topic."""
-    from .common import topic_messages
-    return misrouted_contacts_of(topic_messages(spark, base_dir))
+    """Contact records that the contact flow sent to the events topic.
+
+    Contacts are picked out on the map side; only they take part in removing
+    repeated export rows.
+    """
+    log = read_topic(spark, log_path(base_dir), "events")
+    return misrouted_contacts_of(log).dropDuplicates(["partition", "offset"])
 
 
 def action_census(spark: SparkSession, base_dir: str) -> DataFrame:

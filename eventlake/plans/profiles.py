@@ -24,7 +24,7 @@ from ..sinks.topic import write_topic
 from ..sources.http import fetch_documents
 from ..sources.tables import read_table
 from ..sources.topic import payload_text
-from .common import USERS_TOPIC, topic_messages
+from .common import USERS_TOPIC
 
 ATTEMPT = ["request_id", "attempt"]
 KEEP = ["request_id", "attempt"]
@@ -258,7 +258,10 @@ def contact_profile_match(spark: SparkSession, base_dir: str) -> DataFrame:
     many profiles and many contacts never produces their pairs.
     """
     from .log import misrouted_contacts_of
-    contacts = (misrouted_contacts_of(topic_messages(spark, base_dir))
+    from ..sources.topic import read_topic
+    from .common import log_path
+    contacts = (misrouted_contacts_of(read_topic(spark, log_path(base_dir), "events"))
+                .dropDuplicates(["partition", "offset"])
                 .filter(F.col("email").isNotNull())
                 .withColumn("_ekey", F.lower(F.trim("email"))))
     profiles = materialize(
@@ -387,7 +390,10 @@ def users_created_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages of topic users_created back as flat strict-profile rows."""
     schema = ", ".join(f"{c} string" for c in STRICT_PROFILE_FIELDS)
     text = payload_text("value")
-    return (topic_messages(spark, base_dir, USERS_TOPIC)
+    from ..sources.topic import read_topic
+    from .common import log_path
+    return (read_topic(spark, log_path(base_dir), USERS_TOPIC)
             .select("partition", "offset", object_keys(text).isNotNull().alias("is_object"),
-                    F.inline(F.array(decode_json(text, schema)))))
+                    F.inline(F.array(decode_json(text, schema))))
+            .dropDuplicates(["partition", "offset"]))
 
