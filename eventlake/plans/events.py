@@ -93,6 +93,12 @@ def event_ingest_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.table_rows()
 
 
+# DuckDB statement stating the rows of the existing keyed table.
+CREATE_EVENT_TABLE_SQL = """
+SELECT user_id, "timestamp", action, username, value FROM stored_events
+"""
+
+
 def create_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create namespace and keyed table if missing; an existing table keeps its rows.
 

@@ -103,15 +103,31 @@ def payload_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("in_schema", F.col("field").isin(schema_fields)))
 
 
+# DuckDB statement stating the positions that the log holds more than once.
+DUPLICATE_LOG_ROWS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT (key, value, topic, "partition", "offset", "timestamp", "timestampType")) = 1
+         AS identical
+FROM event_messages
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+
 def duplicate_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Positions held by more than one log row, and whether those rows are identical."""
+    """Positions held by more than one log row, and whether those rows are identical.
+
+    Rows of one position are identical when the smallest and the largest of
+    them (as whole rows, nulls equal) are the same; min and max combine
+    map-side, so a position copied many times costs no single task more.
+    """
     log = read_topic(spark, log_path(base_dir))
     whole = F.struct(*[F.col(c) for c in log.columns])
     return (log.groupBy(*POSITION)
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct(whole).alias("_versions"))
+                 F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
             .filter(F.col("copies") > 1)
-            .select(*POSITION, "copies", (F.col("_versions") == 1).alias("identical")))
+            .select(*POSITION, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def offset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 import brute
 from eventlake.plans import delivery as D
 from eventlake.plans import log as L
-from helpers import assert_rows_close, envelope_rows, log_df, rows_of
+from helpers import assert_rows_close, envelope_rows, log_df, norm, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -191,13 +191,17 @@ def test_misrouted_contacts(spark):
     assert got == [(0, 0, "Ann", "Lee", "a@example.com"), (0, 1, "Bo", None, None)]
 
 
-def test_delivery_reports_match_sql(spark, odd_dir):
+def test_reports_match_sql(spark, odd_dir):
+    from eventlake.plans import events as E
     con = duckdb.connect()
-    for t in ("delivery_reports", "event_messages"):
+    for t in ("delivery_reports", "event_messages", "stored_events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
     for fn, sql in ((D.delivery_summary, D.DELIVERY_SUMMARY_SQL),
-                    (D.delivery_reconciliation, D.DELIVERY_RECONCILIATION_SQL)):
-        assert rows_of(fn(spark, odd_dir)) == sorted(con.execute(sql).fetchall(), key=repr)
+                    (D.delivery_reconciliation, D.DELIVERY_RECONCILIATION_SQL),
+                    (L.duplicate_log_rows, L.DUPLICATE_LOG_ROWS_SQL),
+                    (E.create_event_table, E.CREATE_EVENT_TABLE_SQL)):
+        want = sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+        assert rows_of(fn(spark, odd_dir)) == want
 
 
 def test_forecast_beats_flat_baseline_on_held_out_day(spark, odd_dir):
