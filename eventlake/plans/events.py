@@ -117,14 +117,21 @@ def _same(a: str, b: str):
 
 
 def merge_outcomes(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """Per key touched by ``writes``: number of writes and inserted/updated/unchanged."""
-    last = latest_by_key(writes, EVENT_KEYS, MESSAGE_ORDER, EVENT_TABLE_COLUMNS)
-    counts = writes.groupBy(*EVENT_KEYS).agg(F.count(F.lit(1)).alias("writes"))
+    """Per key touched by ``writes``: number of writes and inserted/updated/unchanged.
+
+    The last write and the write count come from one aggregation on the key;
+    the stored row is then looked up with one join on the same key.
+    """
+    values = ["action", "username", "value"]
+    per_key = writes.groupBy(*EVENT_KEYS).agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.max_by(F.struct(*values), F.struct(*MESSAGE_ORDER)).alias("_last"))
     old = stored.select(*EVENT_KEYS, F.lit(True).alias("_in"),
-                        *[F.col(c).alias(f"_old_{c}") for c in ("action", "username", "value")])
-    joined = last.join(counts, EVENT_KEYS).join(old, EVENT_KEYS, "left")
-    same = _same("action", "_old_action") & _same("username", "_old_username") & \
-        _same("value", "_old_value")
+                        *[F.col(c).alias(f"_old_{c}") for c in values])
+    joined = per_key.join(old, EVENT_KEYS, "left")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"_last.{c}").eqNullSafe(F.col(f"_old_{c}"))
     outcome = (F.when(F.col("_in").isNull(), "inserted")
                .when(same, "unchanged").otherwise("updated"))
     return joined.select(*EVENT_KEYS, "writes", outcome.alias("outcome"))
@@ -133,17 +140,18 @@ def merge_outcomes(stored: DataFrame, writes: DataFrame) -> DataFrame:
 def event_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch merge of the whole log into the keyed table, with an outcome per touched key.
 
-    The merged table is written as a new snapshot and published with a marker
+    The log's distinct valid writes are stored once as the merge's delta; the
+    merged table is written as a new snapshot and published with a marker
     file only after the snapshot is complete, so readers see either the old
-    rows or all of the merge.
+    rows or all of the merge. The outcomes are computed from the stored delta.
     """
+    from ..sinks.keyed import batch_folder
     stored_path = table_path(base_dir, "stored_events")
-    stored = read_stored_events(spark, base_dir)
-    writes = valid_writes(spark, base_dir)
     table = event_table(spark, f"{work_dir(spark, 'event_table_merge')}/table", base=stored_path)
-    table.write_batch(writes.select(*EVENT_TABLE_COLUMNS, *MESSAGE_ORDER), "merge", 0)
+    table.write_batch(valid_writes(spark, base_dir), "merge", 0)
+    writes = spark.read.parquet(batch_folder(table.delta_root, "merge", 0))
     table.compact(EVENT_TABLE, "1")
-    return merge_outcomes(stored, writes)
+    return merge_outcomes(read_stored_events(spark, base_dir), writes)
 
 
 def event_table_preview(spark: SparkSession, base_dir: str) -> DataFrame:
