@@ -229,7 +229,7 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("prev_valid_from").isNull().alias("is_current"))
 
 
-def profile_identity_groups(spark: SparkSession, base_dir: str, max_rounds: int = 50) -> DataFrame:
+def profile_identity_groups(spark: SparkSession, base_dir: str, max_rounds: int = 1000) -> DataFrame:
     """Usernames linked by a shared email (trimmed, lower-case) or phone, grouped
     into connected components; a group is named by its smallest username."""
     from ..operators.components import connected_components

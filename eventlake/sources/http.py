@@ -1,7 +1,8 @@
 """Fetching documents over HTTP: a table of requests becomes a table of responses.
 
 Requests are spread over tasks by request id; each task fetches its rows
-with one client and a per-request timeout, and returns a row per request:
+with a small pool of concurrent requests and a per-request timeout, and
+returns a row per request:
 HTTP status and body, or the transport error. Nothing is raised for a
 failed request, so retries can be decided from the table afterwards.
 """
@@ -34,34 +35,38 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _fetcher(transport: Transport, timeout: float, attempt: int):
+def _fetcher(transport: Transport, timeout: float, attempt: int, in_flight: int):
+    def one(request_id, url):
+        start = time.monotonic()
+        status = body = error = None
+        try:
+            status, body = transport(url, timeout)
+        except Exception as exc:  # a failed request is a row, not a crash
+            error = f"{type(exc).__name__}: {exc}"
+        elapsed = int((time.monotonic() - start) * 1000)
+        return (request_id, attempt, status, body, error, pd.Timestamp.now(tz="UTC"), elapsed)
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for request_id, url in zip(batch["request_id"], batch["url"]):
-                start = time.monotonic()
-                status = body = error = None
-                try:
-                    status, body = transport(url, timeout)
-                except Exception as exc:  # a failed request is a row, not a crash
-                    error = f"{type(exc).__name__}: {exc}"
-                elapsed = int((time.monotonic() - start) * 1000)
-                out.append((request_id, attempt, status, body, error,
-                            pd.Timestamp.now(tz="UTC"), elapsed))
-            yield pd.DataFrame(out, columns=["request_id", "attempt", "status", "body",
-                                             "error", "received_at", "elapsed_ms"])
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=in_flight) as pool:
+            for batch in batches:
+                out = list(pool.map(one, batch["request_id"], batch["url"]))
+                yield pd.DataFrame(out, columns=["request_id", "attempt", "status", "body",
+                                                 "error", "received_at", "elapsed_ms"])
     return fetch
 
 
 def fetch_documents(requests: DataFrame, transport: Transport | None = None,
                     timeout: float = 5.0, attempt: int = 1,
-                    parallelism: int | None = None) -> DataFrame:
+                    parallelism: int | None = None, in_flight: int = 8) -> DataFrame:
     """GET every request's ``url``; one response row per request.
 
     ``transport`` defaults to a standard-library HTTP GET and can be replaced
-    (for example by a test double or a client with connection pooling).
+    (for example by a test double or a client with connection pooling). Each
+    task keeps up to ``in_flight`` requests open at once, since fetching is
+    bound by waiting, not by the CPU.
     """
     transport = transport or urllib_transport
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select("request_id", "url").repartition(n, F.col("request_id"))
-    return spread.mapInPandas(_fetcher(transport, timeout, attempt), RESPONSE_SCHEMA)
+    return spread.mapInPandas(_fetcher(transport, timeout, attempt, in_flight), RESPONSE_SCHEMA)
