@@ -19,6 +19,7 @@ file that readers follow.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +67,21 @@ class KeyedTable:
         self.delta_root = f"{self.path}/delta"
 
     # -- layout -------------------------------------------------------------
-    def _base_path(self) -> str | None:
-        pointer = files.read_text(self.spark, f"{self.path}/_current")
-        return pointer.strip() if pointer else self.base
+    def _marker(self) -> dict:
+        """The published snapshot and the delta folders it already holds."""
+        text = files.read_text(self.spark, f"{self.path}/_current")
+        return json.loads(text) if text else {"snapshot": self.base, "folded": []}
 
     def _delta_schema(self, schema: T.StructType) -> T.StructType:
         fields = [schema[c] for c in self.columns]
         fields += [T.StructField(name, dtype) for name, dtype in self.order]
         return T.StructType(fields)
 
+    def delta_folders(self) -> list[str]:
+        """Committed batch folders, oldest run and batch first."""
+        done = files.glob(self.spark, f"{self.delta_root}/run=*/batch=*/_SUCCESS")
+        return [d.rsplit("/", 1)[0] for d in done]
+
     # -- writes -------------------------------------------------------------
     def write_batch(self, rows: DataFrame, run: str, batch_id: int) -> None:
         """Store one batch of writes (columns + order columns)."""
@@ -82,32 +89,60 @@ class KeyedTable:
         write_batch(rows.select(*names), self.delta_root, run, batch_id)
 
     # -- reads --------------------------------------------------------------
-    def rows(self, schema: T.StructType) -> DataFrame:
-        """Current rows: last write per key over base and all deltas."""
+    def _rows(self, schema: T.StructType, marker: dict, deltas: list[str]) -> DataFrame:
+        """Last write per key, with its ``_src`` and order columns kept.
+
+        The starting rows have ``_src`` 0 and no order; writes have ``_src`` 1
+        and their order. A compacted snapshot keeps each row's ``_src`` and
+        order, so a write replayed after compaction is still compared by its
+        own order and cannot override a newer one held in the snapshot.
+        """
         spark = self.spark
         order_names = [name for name, _ in self.order]
+        kept = [*self.columns, "_src", *order_names]
         parts = []
-        base = self._base_path()
-        if base and files.exists(spark, base):
-            b = spark.read.parquet(base).select(*self.columns)
-            parts.append(b.select(*self.columns, F.lit(0).alias("_src"),
-                                  *[F.lit(None).cast(t).alias(n) for n, t in self.order]))
-        deltas = read_batches(spark, self.delta_root, self._delta_schema(schema))
-        parts.append(deltas.select(*self.columns, F.lit(1).alias("_src"), *order_names))
+        snapshot = marker["snapshot"]
+        if snapshot and files.exists(spark, snapshot):
+            b = spark.read.parquet(snapshot)
+            if marker.get("compacted"):
+                parts.append(b.select(*kept))
+            else:
+                parts.append(b.select(*self.columns, F.lit(0).alias("_src"),
+                                      *[F.lit(None).cast(t).alias(n) for n, t in self.order]))
+        if deltas:
+            d = spark.read.schema(self._delta_schema(schema)).parquet(*deltas)
+            parts.append(d.select(*self.columns, F.lit(1).alias("_src"), *order_names))
+        if not parts:
+            empty = self._delta_schema(schema).add("_src", T.IntegerType())
+            return spark.createDataFrame([], empty).select(*kept)
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        return latest_by_key(union, self.keys, ["_src", *order_names], self.columns)
+        return latest_by_key(union, self.keys, ["_src", *order_names], kept)
+
+    def rows(self, schema: T.StructType) -> DataFrame:
+        """Current rows: last write per key over the snapshot and the deltas
+        it does not hold yet."""
+        marker = self._marker()
+        folded = set(marker["folded"])
+        return self._rows(schema, marker,
+                          [d for d in self.delta_folders() if d not in folded]).select(*self.columns)
 
     def compact(self, schema: T.StructType, version: str) -> str:
         """Write the current rows as snapshot ``version`` and publish it.
 
         Readers switch to the snapshot only once it is complete: the marker
-        file is replaced after the snapshot's own commit. Deltas that the
-        snapshot already holds stay valid, since replaying them changes
-        nothing.
+        file, naming the snapshot and the delta folders folded into it, is
+        replaced after the snapshot's own commit. Later reads skip those
+        folders, so they get cheaper again. A batch re-run after the snapshot
+        rewrites its folder with the same writes, so skipping it is safe.
         """
+        marker = self._marker()
+        folded = set(marker["folded"])
+        deltas = self.delta_folders()
         target = f"{self.path}/snapshot/v={version}"
-        self.rows(schema).write.mode("overwrite").parquet(target)
-        files.write_text(self.spark, f"{self.path}/_current", target)
+        rows = self._rows(schema, marker, [d for d in deltas if d not in folded])
+        rows.write.mode("overwrite").parquet(target)
+        files.write_text(self.spark, f"{self.path}/_current",
+                         json.dumps({"snapshot": target, "folded": deltas, "compacted": True}))
         return target

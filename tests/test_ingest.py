@@ -158,3 +158,32 @@ def test_published_event_table_decodes_back(spark, odd_dir):
     back = decode_events(to_log(spark, msgs))
     assert back.filter("NOT valid").count() == 0
     assert rows_of(back.select(*COLS)) == rows_of(read_stored_events(spark, odd_dir))
+
+
+def test_compaction_keeps_rows_and_folds_deltas(spark, scratch):
+    base = stored_table(spark, [(3, 7, "keep", "me", 1.0)], scratch)
+    folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 3)
+    table = event_table(spark, os.path.join(scratch, "table"), base=base)
+    job = _stream_into(spark, folder, table, os.path.join(scratch, "ck"), scratch)
+    before = rows_of(job.table_rows(), COLS)
+    table.compact(EVENT_TABLE, "1")
+    assert rows_of(job.table_rows(), COLS) == before
+    assert table._marker()["folded"] == table.delta_folders()
+    more = os.path.join(scratch, "log")
+    write_log(spark, envelope_rows([event(3, "new", "view", 2.0, 7)], start_offset=100), more, 1)
+    job = _stream_into(spark, folder, table, os.path.join(scratch, "ck"), scratch)
+    after = dict(((r[0], r[1]), r) for r in rows_of(job.table_rows(), COLS))
+    assert after[(3, 7)] == (3, 7, "view", "new", 2.0)
+    table.compact(EVENT_TABLE, "2")
+    assert dict(((r[0], r[1]), r) for r in rows_of(job.table_rows(), COLS)) == after
+
+
+def test_replay_after_compaction_does_not_undo_newer_writes(spark, scratch):
+    folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 5)
+    table = event_table(spark, os.path.join(scratch, "table"))
+    _stream_into(spark, folder, table, os.path.join(scratch, "ck1"), scratch)
+    table.compact(EVENT_TABLE, "1")
+    # Replay only the first message: an older write to a key the snapshot holds newer.
+    early = write_log(spark, envelope_rows(SEQUENCE)[:1], os.path.join(scratch, "early"), 1)
+    replay = _stream_into(spark, early, table, os.path.join(scratch, "ck2"), scratch)
+    assert rows_of(replay.table_rows(), COLS) == sorted(EXPECTED, key=repr)
