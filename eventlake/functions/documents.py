@@ -62,10 +62,6 @@ def kind(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
 
 
-def is_number(k: Column) -> Column:
-    return ~k.isin(OBJECT, ARRAY, STRING, BOOLEAN, NULL)
-
-
 def truthy(v: Column, k: Column | None = None) -> Column:
     """Truth of a JSON value as a dynamic language sees it: missing, null, false,
     0, "", [] and {} are false; everything else is true. ``k`` is ``kind(v)``
@@ -97,8 +93,3 @@ def display(v: Column, k: Column | None = None) -> Column:
             .when(k == BOOLEAN, F.when(b, "True").otherwise("False"))
             .when(k == STRING, F.try_variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
-
-
-def object_or_null(v: Column) -> Column:
-    """``v`` when it is an object, else null (so every path below it is missing)."""
-    return F.when(kind(v) == OBJECT, v)

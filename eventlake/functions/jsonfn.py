@@ -39,34 +39,6 @@ def utf8(text: Column | str) -> Column:
     return F.encode(_col(text), "UTF-8")
 
 
-def parse_variant(text: Column | str) -> Column:
-    """Strict JSON text -> VARIANT, null when the text is not valid JSON.
-
-    A repeated key makes the text invalid here, so callers that must keep the
-    last value of a repeated key fall back to :func:`decode_json`.
-    """
-    return F.try_parse_json(_col(text))
-
-
-def variant_at(v: Column | str, path: str, type_: str = "variant") -> Column:
-    """Value at a JSON path of a VARIANT, null when absent or of another type."""
-    return F.try_variant_get(_col(v), path, type_)
-
-
-def json_kind(v: Column | str) -> Column:
-    """Kind of a VARIANT value: object, array, string, number, boolean or null.
-
-    A missing value (SQL null) gives SQL null; a JSON null gives 'null'.
-    """
-    t = F.schema_of_variant(_col(v))
-    return (F.when(t.startswith("OBJECT"), "object")
-            .when(t.startswith("ARRAY"), "array")
-            .when(t == "STRING", "string")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t == "VOID", "null")
-            .when(t.isNotNull(), "number"))
-
-
 def object_keys(text: Column | str) -> Column:
     """Top-level names of a JSON object, in order with repeats; null if not an object.
 

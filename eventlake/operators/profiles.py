@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.documents import ARRAY, NULL, OBJECT, at, display, kind, text, truthy
+from ..functions.documents import ARRAY, OBJECT, at, display, kind, text, truthy
 from ..functions.jsonfn import encode_json
 from ..schemas import USER_PATHS
 
