@@ -2,9 +2,11 @@
 whole group in one task.
 
 The k-th smallest value is found in two steps. First, values are counted per
-group in logarithmic bins (about 9% wide); the bin holding rank k follows
-from a running total over at most a few hundred bins per group. Second, only
-the values inside that bin are counted exactly. Every step is an aggregation
+group in logarithmic bins (1,024 per doubling, each about 0.07% wide); the
+bin holding rank k follows from a running total over the group's occupied
+bins (at most 65,536 for 64-bit values). Second, only the values inside that
+one narrow bin are counted exactly, so no task sorts a large share of a
+group. Every step is an aggregation
 with map-side combining, so a large group costs no more than a small one.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .stage import materialize
 
-_BINS_PER_OCTAVE = 8
+_BINS_PER_OCTAVE = 1024
 
 
 def _bin(v) -> F.Column:
