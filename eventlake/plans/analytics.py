@@ -197,10 +197,16 @@ def daily_rollup(rows: DataFrame) -> DataFrame:
 
 
 def user_daily_activity(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Per (user, UTC day) rollup, written as a table partitioned by day."""
+    """Per (user, UTC day) rollup, written as a table partitioned by day.
+
+    Rows are range-partitioned on (day, user_id) before the write: each task
+    writes files for a few neighbouring days, and a day with many users is
+    split over several tasks instead of landing in one.
+    """
     target = output or f"{work_dir(spark, 'user_daily_activity')}/rollup"
     rollup = daily_rollup(final_event_table(spark, base_dir))
-    rollup.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
+    (rollup.repartitionByRange("day", "user_id")
+     .write.mode("overwrite").partitionBy("day").parquet(target))
     return spark.read.parquet(target).select(
         "user_id", "day", "clicks", "views", "purchases", "other_actions", "value_sum")
 
