@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MS_PER_HOUR, day_of_millis, monday_of, month_of_millis
 from ..operators.quantiles import kth_smallest
-from ..operators.sequence import running_max, with_previous
+from ..operators.sequence import gap_sessions, with_previous
 from ..operators.stage import materialize
 from ..session import work_dir
 from ..sources.tables import read_stored_events
@@ -147,14 +147,9 @@ def session_starts(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     A row starts a session when it is the user's first or follows the previous
     row by more than ``gap_ms``; a row's session start is the latest start at
-    or before it (a bucketed running maximum).
+    or before it (hour buckets keep a busy user spread over many tasks).
     """
-    tagged = _previous(rows, []).withColumn(
-        "_start", F.when(F.col("prev_timestamp").isNull()
-                         | (F.col("timestamp") - F.col("prev_timestamp") > gap_ms),
-                         F.col("timestamp")))
-    return (running_max(tagged, "user_id", "timestamp", "_start", MS_PER_HOUR, "session_start")
-            .drop("_start", "prev_timestamp"))
+    return gap_sessions(rows, "user_id", "timestamp", gap_ms, MS_PER_HOUR)
 
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import MS_PER_MINUTE, day_of_millis, floor_ts, ts_of_millis_floor
-from ..operators.sequence import running_max, with_previous
+from ..operators.sequence import gap_sessions
 from ..session import work_dir
 from ..sources.topic import stream_topic
 from ..streaming.aggregates import (AggregateStream, decoded_event_stream, deduplicated,
@@ -84,11 +84,7 @@ def stream_session_windows(spark: SparkSession, base_dir: str, files_per_batch:
     job.run(rows, [F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
                    F.count(F.lit(1)).alias("writes")])
     minutes = job.rows()
-    prev = with_previous(minutes, "user_id", "minute", ["last_ts"], 24 * 60)
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_last_ts").isNull()
-                         | (F.col("first_ts") - F.col("prev_last_ts") > gap_ms), F.col("first_ts")))
-    tagged = running_max(starts, "user_id", "minute", "_start", 24 * 60, "session_start")
+    tagged = gap_sessions(minutes, "user_id", "first_ts", gap_ms, 86_400_000, end="last_ts")
     return (tagged.groupBy("user_id", "session_start")
             .agg(F.max("last_ts").alias("session_end"), F.sum("writes").alias("writes")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.components import connected_components
 from eventlake.operators.latest import latest_by_key
 from eventlake.operators.quantiles import kth_smallest
-from eventlake.operators.sequence import row_sequence, running_max, with_previous
+from eventlake.operators.sequence import gap_sessions, row_sequence, with_previous
 
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 5000),
                           st.sampled_from(["x", "y", None])),
@@ -38,23 +38,6 @@ def test_with_previous(spark, rows, width):
             prev = (t, v)
 
 
-@FAST
-@given(ROWS, st.sampled_from([7, 1000]))
-def test_running_max(spark, rows, width):
-    df = spark.createDataFrame([(k, t, t if v == "x" else None) for k, t, v in rows],
-                               "k string, t long, s long")
-    got = {(r.k, r.t): r.m for r in running_max(df, "k", "t", "s", width, "m").collect()}
-    by = defaultdict(list)
-    for k, t, v in rows:
-        by[k].append((t, t if v == "x" else None))
-    for k, items in by.items():
-        best = None
-        for t, s in sorted(items):
-            if s is not None:
-                best = s if best is None else max(best, s)
-            assert got[(k, t)] == best
-
-
 @FAST
 @given(st.lists(st.integers(-10**9, 10**9), min_size=1, max_size=80, unique=True),
        st.sampled_from([3, 1000, 10**8]))
@@ -125,3 +108,20 @@ def test_connected_components_long_chain(spark):
                                spark.createDataFrame(links, "n string, k string"), "n", "k",
                                max_rounds=20).collect()
     assert {r.group_id for r in got} == {"n000"} and len(got) == 64
+
+
+@FAST
+@given(ROWS, st.sampled_from([50, 1000, 100_000]), st.sampled_from([0, 30, 400]))
+def test_gap_sessions(spark, rows, width, gap):
+    df = spark.createDataFrame([(k, t) for k, t, _ in rows], "k string, t long")
+    got = {(r.k, r.t): r.s for r in gap_sessions(df, "k", "t", gap, width, name="s").collect()}
+    by = defaultdict(list)
+    for k, t, _ in rows:
+        by[k].append(t)
+    for k, ts in by.items():
+        start, prev = None, None
+        for t in sorted(ts):
+            if prev is None or t - prev > gap:
+                start = t
+            assert got[(k, t)] == start
+            prev = t
