@@ -59,10 +59,16 @@ def decoded_event_stream(spark: SparkSession, log_path: str, topic: str = "event
 
 
 class AggregateStream:
-    """A streaming ``groupBy(keys).agg(aggs)`` kept current in a keyed table."""
+    """A streaming ``groupBy(keys).agg(aggs)`` kept current in a keyed table.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    With ``compact_every`` set, the table's deltas are folded into a new
+    snapshot every that many batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 compact_every: int | None = None):
         self.spark = spark
+        self.compact_every = compact_every
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.table: KeyedTable | None = None
@@ -80,9 +86,13 @@ class AggregateStream:
         self.table = KeyedTable(self.spark, f"{self.path}/table", self.keys, columns,
                                 [("_batch", T.LongType())])
         table = self.table
+        schema = self.schema
+        every = self.compact_every
 
         def write(batch: DataFrame, batch_id: int) -> None:
             table.write_batch(batch.withColumn("_batch", F.lit(batch_id)), "updates", batch_id)
+            if every and (batch_id + 1) % every == 0:
+                table.compact(schema, f"{batch_id:012d}")
 
         writer = (agg.writeStream.outputMode("update").foreachBatch(write)
                   .option("checkpointLocation", self.checkpoint))

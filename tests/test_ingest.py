@@ -187,3 +187,13 @@ def test_replay_after_compaction_does_not_undo_newer_writes(spark, scratch):
     early = write_log(spark, envelope_rows(SEQUENCE)[:1], os.path.join(scratch, "early"), 1)
     replay = _stream_into(spark, early, table, os.path.join(scratch, "ck2"), scratch)
     assert rows_of(replay.table_rows(), COLS) == sorted(EXPECTED, key=repr)
+
+
+def test_compacting_while_streaming(spark, scratch):
+    folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 5)
+    table = event_table(spark, os.path.join(scratch, "table"))
+    job = EventIngest(table, output=scratch, checkpoint=os.path.join(scratch, "ck"),
+                      compact_every=2)
+    job.start(stream_topic(spark, folder, "events", max_files_per_trigger=1)).awaitTermination()
+    assert rows_of(job.table_rows(), COLS) == sorted(EXPECTED, key=repr)
+    assert len(table._marker()["folded"]) >= 4
