@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonfn import decode_json
-from ..schemas import EVENT, EVENT_TABLE_COLUMNS
+from ..schemas import EVENT, EVENT_TABLE, EVENT_TABLE_COLUMNS
 from ..sources.topic import payload_text
 
 DECODED_COLUMNS = ["partition", "offset", "msg_ts", "payload",
@@ -55,5 +55,4 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def coerce_event_types(rows: DataFrame) -> DataFrame:
     """Cast any event-shaped rows to the table's types; a value that does not
     convert becomes null (and is then rejected by the validity rule)."""
-    from ..schemas import EVENT_TABLE
     return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in EVENT_TABLE.fields])

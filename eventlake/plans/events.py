@@ -18,13 +18,16 @@ from ..operators.sequence import row_sequence
 from ..schemas import EVENT_KEYS, EVENT_TABLE, EVENT_TABLE_COLUMNS, MESSAGE_ORDER
 from ..session import work_dir
 from ..sinks.catalog import create_event_table as ensure_event_table
+from ..sinks.external import BindingSession, write_rows
+from ..sinks.keyed import batch_folder
+from ..sinks.topic import write_topic
 from ..sources.tables import read_stored_events, table_path
 from ..sources.topic import stream_topic
 from ..streaming.ingest import EventIngest, event_table
 from .common import (EVENTS_TOPIC, decoded_events, decoded_log, final_event_table,
                      log_path, valid_writes)
 
-EVENT_TABLE_NAME = "events_keyspace.events"
+EVENT_TABLE_NAME = "eventlake.events"
 
 
 def decode_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,7 +148,6 @@ def event_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     file only after the snapshot is complete, so readers see either the old
     rows or all of the merge. The outcomes are computed from the stored delta.
     """
-    from ..sinks.keyed import batch_folder
     stored_path = table_path(base_dir, "stored_events")
     table = event_table(spark, f"{work_dir(spark, 'event_table_merge')}/table", base=stored_path)
     table.write_batch(valid_writes(spark, base_dir), "merge", 0)
@@ -181,7 +183,6 @@ def publish_event_table(spark: SparkSession, base_dir: str, topic: str = EVENTS_
     The messages are appended to a file-backed topic as UTF-8 bytes; the
     published rows are returned.
     """
-    from ..sinks.topic import write_topic
     work = work_dir(spark, "publish_event_table")
     rows = read_stored_events(spark, base_dir).select(
         "user_id", "timestamp", F.lit(topic).alias("topic"), event_payload().alias("payload"))
@@ -201,13 +202,12 @@ def event_payload():
                             r',"value":$1,')
 
 
-EVENT_INSERT = ("INSERT INTO events_keyspace.events (user_id, timestamp, action, username, value) "
+EVENT_INSERT = ("INSERT INTO events (user_id, timestamp, action, username, value) "
                 "VALUES (?, ?, ?, ?, ?)")
 
 
 def binding_session():
     """Store client that binds each row to the insert's column types."""
-    from ..sinks.external import BindingSession
     return BindingSession([int, int, str, str, float])
 
 
@@ -219,7 +219,6 @@ def external_row_sink(spark: SparkSession, base_dir: str, factory=None) -> DataF
     example a CQL session); by default rows are only bound to the insert's
     types, since no store is reachable from here.
     """
-    from ..sinks.external import write_rows
     writes = latest_by_key(valid_writes(spark, base_dir), EVENT_KEYS, MESSAGE_ORDER,
                            EVENT_TABLE_COLUMNS)
     return write_rows(writes, factory or binding_session, EVENT_INSERT,

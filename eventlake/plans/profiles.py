@@ -9,22 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.documents import NULL, OBJECT, with_document
 from ..functions.jsonfn import decode_json, object_keys
 from ..functions.time import day_of_ts
+from ..operators.components import connected_components
 from ..operators.latest import latest_by_key
 from ..operators.profiles import (contact_profile, lenient_profile, navigate,
                                   profile_rejects, strict_profile)
 from ..operators.quantiles import kth_smallest
+from ..operators.sequence import with_previous
 from ..operators.stage import materialize
 from ..schemas import (LENIENT_PROFILE_FIELDS, STRICT_PROFILE_FIELDS, USER_PATHS)
 from ..session import work_dir
+from ..sinks.keyed import KeyedTable
 from ..sinks.topic import write_topic
 from ..sources.http import fetch_documents
 from ..sources.tables import read_table
-from ..sources.topic import payload_text
-from .common import USERS_TOPIC
+from ..sources.topic import payload_text, read_topic
+from .common import USERS_TOPIC, log_path
+from .log import misrouted_contacts_of
 
 ATTEMPT = ["request_id", "attempt"]
 KEEP = ["request_id", "attempt"]
@@ -182,8 +187,6 @@ def profile_latest_by_username(spark: SparkSession, base_dir: str) -> DataFrame:
     The merge writes the batch under a fixed id, so a rerun replaces its own
     output and the table does not change.
     """
-    from ..sinks.keyed import KeyedTable
-    from pyspark.sql import types as T
     profiles = all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
     cols = [c for c in LENIENT_PROFILE_FIELDS if c != "username"] + ["received_at"]
     table = KeyedTable(spark, f"{work_dir(spark, 'profile_latest_by_username')}/table",
@@ -203,11 +206,10 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     Consecutive profiles with equal values form one version; a value that
     comes back after a change starts a new one.
     """
-    from ..operators.sequence import with_previous
     profiles = materialize(
         all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
         .select("username", "received_at", "request_id", "attempt", "address", "email", "phone"))
-    # One sortable number per profile: arrival time, then request id and attempt.
+    # The order of profiles: arrival time, then request id, then attempt.
     ordered = profiles.withColumn(
         "_ord", F.struct(F.unix_micros("received_at").alias("t"), "request_id", "attempt"))
     prev = with_previous(ordered, "username", "_ord", ["address", "email", "phone"],
@@ -219,9 +221,10 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
             & F.col("phone").eqNullSafe(F.col("prev_phone"))))
     versions = starts.select("username", "_ord", F.col("received_at").alias("valid_from"),
                              "address", "email", "phone")
+    # The next version is the previous one in reversed order.
     rev = versions.withColumn(
-        "_rev", F.struct(F.lit(0).alias("z"), (-F.col("_ord.t")).alias("t"),
-                         (-F.col("_ord.request_id")).alias("r"), (-F.col("_ord.attempt")).alias("a")))
+        "_rev", F.struct((-F.col("_ord.t")).alias("t"), (-F.col("_ord.request_id")).alias("r"),
+                         (-F.col("_ord.attempt")).alias("a")))
     nxt = with_previous(rev, "username", "_rev", ["valid_from"], bucket_width=None,
                         bucket=-F.floor(F.col("_ord.t") / 86_400_000_000))
     return nxt.select("username", "valid_from", F.col("prev_valid_from").alias("valid_to"),
@@ -232,7 +235,6 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_identity_groups(spark: SparkSession, base_dir: str, max_rounds: int = 1000) -> DataFrame:
     """Usernames linked by a shared email (trimmed, lower-case) or phone, grouped
     into connected components; a group is named by its smallest username."""
-    from ..operators.components import connected_components
     profiles = materialize(all_lenient_profiles(spark, base_dir)
                            .filter(F.col("username").isNotNull())
                            .select("username", "email", "phone"))
@@ -257,9 +259,6 @@ def contact_profile_match(spark: SparkSession, base_dir: str) -> DataFrame:
     Profiles are summarised per email before the join, so an email shared by
     many profiles and many contacts never produces their pairs.
     """
-    from .log import misrouted_contacts_of
-    from ..sources.topic import read_topic
-    from .common import log_path
     contacts = (misrouted_contacts_of(read_topic(spark, log_path(base_dir), "events"))
                 .dropDuplicates(["partition", "offset"])
                 .filter(F.col("email").isNotNull())
@@ -390,8 +389,6 @@ def users_created_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages of topic users_created back as flat strict-profile rows."""
     schema = ", ".join(f"{c} string" for c in STRICT_PROFILE_FIELDS)
     text = payload_text("value")
-    from ..sources.topic import read_topic
-    from .common import log_path
     return (read_topic(spark, log_path(base_dir), USERS_TOPIC)
             .select("partition", "offset", object_keys(text).isNotNull().alias("is_object"),
                     F.inline(F.array(decode_json(text, schema))))
