@@ -196,12 +196,13 @@ def user_daily_activity(spark: SparkSession, base_dir: str, output: str | None =
 
     Rows are range-partitioned on (day, user_id) before the write: each task
     writes files for a few neighbouring days, and a day with many users is
-    split over several tasks instead of landing in one.
+    split over several tasks instead of landing in one. An ``output`` folder
+    that already exists is never replaced: the write fails instead.
     """
     target = output or f"{work_dir(spark, 'user_daily_activity')}/rollup"
     rollup = daily_rollup(final_event_table(spark, base_dir))
     (rollup.repartitionByRange("day", "user_id")
-     .write.mode("overwrite").partitionBy("day").parquet(target))
+     .write.mode("errorifexists").partitionBy("day").parquet(target))
     return spark.read.parquet(target).select(
         "user_id", "day", "clicks", "views", "purchases", "other_actions", "value_sum")
 
