@@ -44,10 +44,10 @@ def user_write_counts(valid: DataFrame) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` users with the most valid writes, with their share of all writes."""
-    valid = _valid(spark, base_dir)
-    total = valid.select(F.count(F.lit(1))).scalar()
-    top = (user_write_counts(valid)
-           .orderBy(F.col("messages").desc(), F.col("user_id")).limit(k))
+    counts = user_write_counts(_valid(spark, base_dir))
+    # The total is read from the same per-user counts, whose shuffle Spark reuses.
+    total = counts.select(F.sum("messages")).scalar()
+    top = counts.orderBy(F.col("messages").desc(), F.col("user_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("user_id")))
     return top.select(rank.alias("rank"), "user_id", "messages",
                       (F.col("messages") / total).alias("share"), "partitions")
@@ -60,9 +60,9 @@ def approx_heavy_users(spark: SparkSession, base_dir: str, support: float = 0.01
     count per user and partition; the threshold is a scalar subquery, and the
     reported counts are exact (well inside any sketch's error bound).
     """
-    valid = _valid(spark, base_dir)
-    total = valid.select(F.count(F.lit(1))).scalar()
-    counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("est_messages"))
+    counts = _valid(spark, base_dir).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("est_messages"))
+    total = counts.select(F.sum("est_messages")).scalar()
     return counts.filter(F.col("est_messages") >= F.lit(support) * total)
 
 
