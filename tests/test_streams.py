@@ -149,3 +149,22 @@ def test_watermark_drops_only_late_events(spark, base_dir, valid):
     for k, n in counts.items():
         assert n <= full[k]
     assert got.agg(F.sum("writes")).first()[0] <= len(valid)
+
+
+def test_aggregation_restart_continues_counts(spark, scratch, valid):
+    from eventlake.streaming.aggregates import AggregateStream, valid_event_stream
+    rows = envelope_rows(_payloads())
+    folder = os.path.join(scratch, "log")
+    write_log(spark, rows[:60], folder, 2)
+    job = AggregateStream(spark, os.path.join(scratch, "agg"), ["action"], compact_every=2)
+
+    def run_once():
+        stream = valid_event_stream(spark, folder, max_files_per_trigger=1).select("action")
+        job.run(stream, [F.count(F.lit(1)).alias("writes")])
+    run_once()
+    write_log(spark, rows[60:], folder, 2)
+    run_once()
+    want = defaultdict(int)
+    for _, ev in valid:
+        want[ev["action"]] += 1
+    assert rows_of(job.rows()) == sorted(want.items(), key=repr)
