@@ -41,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # Set at run time only: let DataFrame.checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
