@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import MS_PER_HOUR, day_of_millis, monday_of, month_of_millis
+from ..functions.time import MS_PER_MINUTE, day_of_millis, monday_of, month_of_millis
 from ..operators.quantiles import kth_smallest
 from ..operators.sequence import gap_sessions, with_previous
 from ..operators.stage import materialize
@@ -126,8 +126,14 @@ def user_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("username").alias("usernames")))
 
 
+# Width of the time buckets that split a user's rows for ordered steps. A
+# user with a third of 100 TB of rows over two months still puts only a few
+# hundred MB into one one-minute bucket; the per-bucket tables stay narrow.
+ORDER_BUCKET_MS = MS_PER_MINUTE
+
+
 def _previous(rows: DataFrame, carry: list[str]) -> DataFrame:
-    return with_previous(rows, "user_id", "timestamp", carry, MS_PER_HOUR)
+    return with_previous(rows, "user_id", "timestamp", carry, ORDER_BUCKET_MS)
 
 
 def inter_event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,9 +153,9 @@ def session_starts(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     A row starts a session when it is the user's first or follows the previous
     row by more than ``gap_ms``; a row's session start is the latest start at
-    or before it (hour buckets keep a busy user spread over many tasks).
+    or before it (time buckets keep a busy user spread over many tasks).
     """
-    return gap_sessions(rows, "user_id", "timestamp", gap_ms, MS_PER_HOUR)
+    return gap_sessions(rows, "user_id", "timestamp", gap_ms, ORDER_BUCKET_MS)
 
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
