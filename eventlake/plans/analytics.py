@@ -309,8 +309,10 @@ def user_activity_segments(spark: SparkSession, base_dir: str, k: int = 4,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = user_features(final_event_table(spark, base_dir)).withColumn(
-        "log_events", F.log1p("events")).withColumn("log_days", F.log1p("active_days"))
+    # One row per user, stored once: the scaler, the k-means passes and the
+    # final assignment all read it.
+    feats = materialize(user_features(final_event_table(spark, base_dir)).withColumn(
+        "log_events", F.log1p("events")).withColumn("log_days", F.log1p("active_days")))
     inputs = ["log_events", "log_days", "click_share", "view_share", "purchase_share",
               "mean_value"]
     model = Pipeline(stages=[
