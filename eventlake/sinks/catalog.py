@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import EVENT_TABLE_DDL
+from ..session import checkpoint_root
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_event_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+def create_event_table(spark: SparkSession, name: str, location: str,
+                       namespace_location: str | None = None) -> DataFrame:
     """Ensure namespace and table ``name`` exist at ``location``; return its rows.
 
     ``CREATE ... IF NOT EXISTS`` never drops or rewrites anything, so the job
     can run any number of times. An existing table keeps its rows; a new
-    location holds no rows until writers add them.
+    location holds no rows until writers add them. A new namespace is placed
+    at ``namespace_location`` (by default under the session's checkpoint
+    folder) rather than in a warehouse folder relative to the process.
     """
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+        if namespace_location is None:
+            namespace_location = f"{checkpoint_root(spark)}/eventlake/namespaces"
+        db = name.rsplit(".", 1)[0]
+        where = f"{namespace_location}/{db}.db".replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{where}'")
     escaped = location.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({EVENT_TABLE_DDL}) "
               f"USING parquet LOCATION '{escaped}'")
