@@ -206,9 +206,10 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     Consecutive profiles with equal values form one version; a value that
     comes back after a change starts a new one.
     """
-    profiles = materialize(
-        all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
-        .select("username", "received_at", "request_id", "attempt", "address", "email", "phone"))
+    profiles = (all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
+                .select("username", "received_at", "request_id", "attempt",
+                        "address", "email", "phone"))
+    # with_previous stores its input once, so the profiles are parsed once.
     # The order of profiles: arrival time, then request id, then attempt.
     ordered = profiles.withColumn(
         "_ord", F.struct(F.unix_micros("received_at").alias("t"), "request_id", "attempt"))
