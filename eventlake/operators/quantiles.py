@@ -46,18 +46,21 @@ def kth_smallest(df: DataFrame, group: Sequence[str], value: str,
     bin_counts = binned.groupBy("_g", "_bin").agg(F.count(F.lit(1)).alias("_c"))
     cum = bin_counts.withColumn(
         "_cum", F.sum("_c").over(Window.partitionBy("_g").orderBy("_bin")))
-    out = sizes
+    # All requested ranks at once: one target bin per (group, rank).
+    targets = None
     for name in ranks:
         k = F.col(f"_k_{name}")
-        target = (cum.join(wanted.select("_g", f"_k_{name}"), "_g")
-                  .filter((F.col("_cum") >= k) & (F.col("_cum") - F.col("_c") < k))
-                  .select("_g", "_bin", (k - (F.col("_cum") - F.col("_c"))).alias("_r")))
-        in_bin = (binned.join(target, ["_g", "_bin"])
-                  .groupBy("_g", "_v", "_r").agg(F.count(F.lit(1)).alias("_vc")))
-        picked = (in_bin.withColumn(
-                      "_vcum", F.sum("_vc").over(Window.partitionBy("_g").orderBy("_v")))
-                  .filter((F.col("_vcum") >= F.col("_r"))
-                          & (F.col("_vcum") - F.col("_vc") < F.col("_r")))
-                  .select("_g", F.col("_v").alias(name)))
-        out = out.join(picked, "_g", "left")
+        t = (cum.join(wanted.select("_g", f"_k_{name}"), "_g")
+             .filter((F.col("_cum") >= k) & (F.col("_cum") - F.col("_c") < k))
+             .select("_g", "_bin", F.lit(name).alias("_rank"),
+                     (k - (F.col("_cum") - F.col("_c"))).alias("_r")))
+        targets = t if targets is None else targets.unionByName(t)
+    in_bin = (binned.join(targets, ["_g", "_bin"])
+              .groupBy("_g", "_rank", "_v", "_r").agg(F.count(F.lit(1)).alias("_vc")))
+    picked = (in_bin.withColumn(
+                  "_vcum", F.sum("_vc").over(Window.partitionBy("_g", "_rank").orderBy("_v")))
+              .filter((F.col("_vcum") >= F.col("_r"))
+                      & (F.col("_vcum") - F.col("_vc") < F.col("_r")))
+              .groupBy("_g").pivot("_rank", list(ranks)).agg(F.first("_v")))
+    out = sizes.join(picked, "_g", "left")
     return out.drop("_g")
