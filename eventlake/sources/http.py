@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +35,8 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
 
 
 def _fetcher(transport: Transport, timeout: float, attempt: int, in_flight: int):
+    import pandas as pd
+
     def one(request_id, url):
         start = time.monotonic()
         status = body = error = None
