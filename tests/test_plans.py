@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from eventlake.plans import analytics as A
+from eventlake.plans import blocks as B
 from eventlake.plans import delivery as D
 from eventlake.plans import events as E
 from eventlake.plans import log as L
@@ -32,6 +33,7 @@ def test_final_table_parses_once_and_pushes_topic_filter(spark, odd_dir):
     A.action_transitions, A.user_rolling_value_7d, L.hot_key_report, L.payload_field_census,
     L.duplicate_log_rows, L.key_rewrite_report, D.delivery_reconciliation,
     P.document_path_coverage, P.api_retry_outcomes, P.response_latency_summary,
+    B.strict_profiles, B.lenient_profiles, B.contacts, B.document_leaves,
 ], ids=lambda f: f.__name__)
 def test_reports_stay_in_the_jvm(spark, odd_dir, job):
     plan = _plan(job(spark, odd_dir))
