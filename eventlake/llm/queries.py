@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import read_table
-from . import (decontamination, exact_duplicates, main_text, near_duplicates, packing, quality,
-               sharding, token_counts, token_files)
+from . import (decontamination, exact_duplicates, language_model, main_text, near_duplicates,
+               packing, quality, sharding, token_counts, token_files)
 from .common import stored
 from .tokens import tokenizer_file
 
@@ -35,6 +35,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
 
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's text with a language model that a seventh of all ids is kept from."""
+    held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
+    return language_model.score_texts(read_table(spark, sf_dir, "documents"), held_out,
+                                      tokenizer_file("word_bpe_49k.json"))
+
+
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = read_table(spark, sf_dir, "pages")
