@@ -11,6 +11,7 @@ training documents.
 from __future__ import annotations
 
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .attention import BATCH, CLASSES, Network, group_ids, windows
 from .common import LOWER_BYTES, map_rows, stored
-from .tokens import Remembered, TextEncoder
+from .tokens import Remembered, text_encoder
 
 FREQUENT = 300_000  # words whose counts every task holds, 5 MB
 START_DOCUMENTS = 2000
@@ -45,6 +46,12 @@ class Words:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i8")
 
 
+@lru_cache(maxsize=1)
+def word_hashes() -> Words:
+    """The word hashes that this worker process has seen."""
+    return Words()
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n``: how often each word (by hash) and the end occur in ``texts``."""
     def run(batches):
@@ -73,7 +80,7 @@ def encode(rows: DataFrame, vocabulary: str, words: np.ndarray, counts: np.ndarr
     table = rows.sparkSession.sparkContext.broadcast((words, counts))
 
     def make():
-        encoder, hashes = TextEncoder(vocabulary), Words()
+        encoder, hashes = text_encoder(vocabulary), word_hashes()
         frequent, times = table.value
         logs = np.log10(times + 1.0)
 

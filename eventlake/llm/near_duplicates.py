@@ -19,6 +19,7 @@ documents it has found connected, so results stay as small as the input.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from math import ceil, comb
 
 import numpy as np
@@ -60,6 +61,12 @@ class Shingler:
         return np.unique(mixed)
 
 
+@lru_cache(maxsize=1)
+def shingler(words: int) -> Shingler:
+    """The shingler of this worker process, which later tasks use again."""
+    return Shingler(words)
+
+
 def least_shared(size: int, percent: int, k: int = SKETCH) -> int:
     """Sketch values that a set with ``size`` of them shares with any set this similar."""
     share = percent / 100
@@ -182,7 +189,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     gives an empty result.
     """
     def make():
-        shingles = Shingler(words)
+        shingles = shingler(words)
 
         def run(batch):
             sets = [shingles(text.as_py()) for text in batch.column(1)]
@@ -225,7 +232,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Full sets of clustered documents, compared exactly.
     def full_sets():
-        shingles = Shingler(words)
+        shingles = shingler(words)
         return lambda batch: [batch.column(0), batch.column(1),
                               [shingles(text.as_py()).tobytes() for text in batch.column(2)]]
 

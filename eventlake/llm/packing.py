@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
-from .tokens import TextEncoder
+from .tokens import text_encoder
 
 WINDOW = 4096
 END_ID = 2
@@ -86,7 +86,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW,
     end = end_id.to_bytes(4, "little")
 
     def run(batches):
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         for batch in batches:
             columns: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

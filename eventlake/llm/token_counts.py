@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -241,6 +242,12 @@ class TokenCounter:
             left[chunk] = state
 
 
+@lru_cache(maxsize=1)
+def token_counter(path: str) -> TokenCounter:
+    """The transducer of this worker process, which later tasks extend."""
+    return TokenCounter(path)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``docs``.
 
@@ -249,7 +256,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     an empty table gives an empty result; other columns are not read.
     """
     def make():
-        counter = TokenCounter(vocabulary)
+        counter = token_counter(vocabulary)
 
         def run(batch):
             doc_ids, sizes, counts = batch.column(0), [], []

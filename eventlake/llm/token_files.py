@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import ARROW
-from .tokens import TextEncoder
+from .tokens import text_encoder
 
 END_ID = 2
 BLOCK = 65_536
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         segment = TaskContext.get().partitionId()
         chunk = first = 0
         doc_ids: list = []

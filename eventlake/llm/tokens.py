@@ -15,6 +15,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -93,6 +94,12 @@ class Remembered(dict):
         return value
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this worker process, which later tasks use again."""
+    return TextEncoder(path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of vocabulary file ``name`` in ``folder``, by default ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
