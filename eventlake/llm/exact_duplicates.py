@@ -79,5 +79,7 @@ def mark_copies(rows: DataFrame, digest: str, order: str,
 
 def drop_copies(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
     """``docs`` with one row for each distinct text (A-Z lower-cased, null as empty)."""
-    marked = mark_copies(docs.withColumn("_text_digest", text_digest(text)), "_text_digest", order)
-    return marked.filter("kept").select(*docs.columns)
+    names = {column: f"_{n}" for n, column in enumerate(docs.columns)}  # none that marking adds
+    rows = docs.toDF(*names.values()).withColumn("_text_digest", text_digest(names[text]))
+    return mark_copies(rows, "_text_digest", names[order]).filter("kept").select(
+        *names.values()).toDF(*names)
