@@ -1,11 +1,14 @@
 """Run one job from the command line.
 
     python -m eventlake --list
-    python -m eventlake <job> <data_folder> [--output <folder>] [--master local[*]]
+    python -m eventlake <job> <data_folder> [--output <folder>] [--state <folder>]
+                                          [--master local[*]]
 
 The job's result is written as Parquet to ``--output`` (which must not exist
 yet) or, without it, its first rows are shown. Any scheduler can start jobs
-this way; state and checkpoints go under ``spark.checkpoint.dir``.
+this way. A job that takes ``--state`` keeps its table and checkpoint there and
+goes on from them when it is started again; other state goes under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_folder", nargs="?")
     parser.add_argument("--output")
+    parser.add_argument("--state")
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -48,9 +52,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.data_folder:
         parser.error("give a job from --list and the folder holding its input tables")
+    options = {"state": args.state} if args.state else {}
+    if not options.keys() <= inspect.signature(table[args.job]).parameters.keys():
+        parser.error(f"{args.job} keeps no state")
     from .session import build_session
     spark = build_session(f"eventlake-{args.job}", master=args.master)
-    result = table[args.job](spark, args.data_folder)
+    result = table[args.job](spark, args.data_folder, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -35,7 +35,11 @@ def with_document(responses: DataFrame, body: str = "body", name: str = "doc") -
     """
     text = F.col(body)
     read_repeated_keys_as_last(responses.sparkSession)
-    return responses.withColumn(name, F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(text)))
+    # In brackets, anything after the object breaks the list or makes it longer.
+    listed = F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    alone = F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    return responses.withColumn("_listed", listed).withColumn(
+        name, F.when(alone, F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed")
 
 
 def at(v: Column, path: str) -> Column:

@@ -9,6 +9,7 @@ MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 US_PER_DAY = 86_400_000_000
+MAX_MS = 9_000_000_000_000_000  # timestamps count microseconds in 64 bits
 
 
 def _col(c: Column | str) -> Column:
@@ -39,10 +40,15 @@ def floor_ts(ts: Column | str, unit_ms: int) -> Column:
     return F.timestamp_micros(micros.cast("long"))
 
 
+def ts_of_millis(ms: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; null where a timestamp can't hold them."""
+    return F.when(_col(ms).between(-MAX_MS, MAX_MS), F.timestamp_millis(_col(ms)))
+
+
 def ts_of_millis_floor(ms: Column | str, unit_ms: int) -> Column:
     """Epoch milliseconds floored to ``unit_ms``, as a timestamp."""
     floored = F.floor(_col(ms) / F.lit(unit_ms)) * F.lit(unit_ms)
-    return F.timestamp_millis(floored.cast("long"))
+    return ts_of_millis(floored.cast("long"))
 
 
 def month_of_millis(ms: Column | str) -> Column:

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str) -> DataFrame:
     """Return ``node, group_id``: the smallest node of each node's component.
 
     ``nodes`` holds every node once; ``links`` holds (node, key) pairs.
@@ -30,7 +29,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str
     checkpoint_root(nodes.sparkSession)
     edges = links.select(F.col(node).alias("_n"), F.col(key).alias("_k")).distinct()
     labels = nodes.select(F.col(node).alias("_n"), F.col(node).alias("_label"))
-    for _ in range(max_rounds):
+    while True:
         key_labels = (edges.join(labels, "_n").groupBy("_k")
                       .agg(F.min("_label").alias("_klabel")))
         offered = (edges.join(key_labels, "_k").groupBy("_n")
@@ -47,7 +46,4 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str
         changed = updated.filter(F.col("_new") != F.col("_label")).limit(1).count()
         labels = updated.select("_n", F.col("_new").alias("_label"))
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("group_id"))
+            return labels.select(F.col("_n").alias(node), F.col("_label").alias("group_id"))

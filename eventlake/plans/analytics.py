@@ -63,12 +63,12 @@ def daily_action_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_users_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: distinct users, rows, and distinct users with a purchase."""
-    rows = _with_day(final_event_table(spark, base_dir))
-    return (rows.groupBy("day")
-            .agg(F.count_distinct("user_id").alias("users"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.count_distinct(F.when(F.col("action") == "purchase", F.col("user_id")))
-                 .alias("purchasers")))
+    per_user = (_with_day(final_event_table(spark, base_dir)).groupBy("day", "user_id")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.coalesce(F.bool_or(F.col("action") == "purchase"), F.lit(False)).alias("p")))
+    return (per_user.groupBy("day")
+            .agg(F.count("user_id").alias("users"), F.sum("n").alias("events"),
+                 F.count_if("p").alias("purchasers")))
 
 
 def approx_distinct_users_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +160,8 @@ def session_starts(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per user: rows split where the gap exceeds 30 minutes."""
-    rows = session_starts(final_event_table(spark, base_dir))
+    rows = session_starts(final_event_table(spark, base_dir).select(
+        "user_id", "timestamp", "action", "value"))
     return (rows.groupBy("user_id", "session_start")
             .agg(F.max("timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("events"),
@@ -291,10 +292,7 @@ def user_features(rows: DataFrame) -> DataFrame:
                  (F.count_if(action == "click") / F.count(F.lit(1))).alias("click_share"),
                  (F.count_if(action == "view") / F.count(F.lit(1))).alias("view_share"),
                  (F.count_if(action == "purchase") / F.count(F.lit(1))).alias("purchase_share"),
-                 # Values are clipped to the producer's range [0, 100] so that a
-                 # stray huge value cannot dominate (or overflow) the mean.
-                 F.coalesce(F.avg(F.when(_not_nan(), F.least(F.greatest(F.col("value"), F.lit(0.0)),
-                                                             F.lit(100.0)))), F.lit(0.0))
+                 F.coalesce(F.avg(F.when(_not_nan(), F.col("value"))), F.lit(0.0))
                  .alias("mean_value")))
 
 
@@ -312,9 +310,12 @@ def user_activity_segments(spark: SparkSession, base_dir: str, k: int = 4,
     # One row per user, stored once: the scaler, the k-means passes and the
     # final assignment all read it.
     feats = materialize(user_features(final_event_table(spark, base_dir)).withColumn(
-        "log_events", F.log1p("events")).withColumn("log_days", F.log1p("active_days")))
+        "log_events", F.log1p("events")).withColumn("log_days", F.log1p("active_days"))
+        # On a log scale a stray huge value can't outweigh all other users.
+        .withColumn("log_value", F.signum("mean_value") * F.log1p(F.least(
+            F.abs("mean_value"), F.lit(1e300)))))
     inputs = ["log_events", "log_days", "click_share", "view_share", "purchase_share",
-              "mean_value"]
+              "log_value"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -13,7 +13,6 @@ from ..operators.decode import accepted, coerce_event_types
 from ..operators.profiles import first_result, navigate
 from ..schemas import EVENT_TABLE_COLUMNS, USER_PATHS
 from ..session import work_dir
-from ..sources.generate import events as generated_events
 from ..sources.tables import read_stored_events
 from ..sources.topic import read_topic, stream_topic
 from ..streaming.ingest import EVENT_ORDER
@@ -34,15 +33,6 @@ def topic_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{work}/messages")
 
 
-def generate_events(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Seeded synthetic events, one per stored row, starting at the stored
-    table's first timestamp (a load of the same size as the table)."""
-    stored = read_stored_events(spark, base_dir)
-    n = stored.count()
-    start = stored.agg(F.min("timestamp")).first()[0] or 0
-    return generated_events(spark, n, seed=seed, start_ms=start)
-
-
 def valid_event_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages that carry user_id, timestamp and value, with their write order."""
     return accepted(decoded_events(spark, base_dir)).select(

@@ -56,7 +56,9 @@ def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     positions = (read_topic(spark, log_path(base_dir)).select(*POSITION).distinct()
                  .withColumn("_found", F.lit(True)))
     delivered = F.col("error").isNull()
-    joined = reports.join(positions, POSITION, "left")
+    # Failed reports have no position; looked up, they would all meet on one key.
+    joined = reports.filter(delivered).join(positions, POSITION, "left").unionByName(
+        reports.filter(~delivered), allowMissingColumns=True)
     return (joined.groupBy("topic", "client_id")
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.count_if(~delivered).alias("failed"),

@@ -6,6 +6,8 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ..operators.sequence import row_sequence
 from ..schemas import EVENT_KEYS, EVENT_TABLE, EVENT_TABLE_COLUMNS, MESSAGE_ORDER
 from ..session import work_dir
 from ..sinks.catalog import create_event_table as ensure_event_table
+from ..sinks.catalog import point_event_table
 from ..sinks.external import BindingSession, write_rows
 from ..sinks.keyed import batch_folder
 from ..sinks.topic import write_topic
@@ -60,16 +63,16 @@ def event_batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_event_ingest(spark: SparkSession, base_dir: str, name: str,
-                     max_files_per_trigger: int | None = None) -> EventIngest:
-    """Run the streaming ingest over the whole events topic into a new table folder.
+                     max_files_per_trigger: int | None = None,
+                     state: str | None = None) -> EventIngest:
+    """Run the streaming ingest over the events topic until everything available is applied.
 
-    The table starts from ``stored_events`` (registered in the catalog if
-    missing, never rewritten) and the stream reads the log from its earliest
-    file with a new checkpoint; it stops once everything available is applied.
+    The table starts from ``stored_events``, which is never rewritten. Table
+    and checkpoint lie in folder ``state``: a later run with the same folder
+    goes on where the last one stopped. Without it the run starts afresh.
     """
-    work = work_dir(spark, name)
+    work = (state or work_dir(spark, name)).rstrip("/")
     stored = table_path(base_dir, "stored_events")
-    ensure_event_table(spark, EVENT_TABLE_NAME, stored)
     job = EventIngest(event_table(spark, f"{work}/table", base=stored),
                       output=work, checkpoint=f"{work}/checkpoint")
     source = stream_topic(spark, log_path(base_dir), EVENTS_TOPIC,
@@ -78,9 +81,16 @@ def run_event_ingest(spark: SparkSession, base_dir: str, name: str,
     return job
 
 
-def event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship: stream the events topic into the keyed table, last valid write wins."""
-    return run_event_ingest(spark, base_dir, "event_ingest").table_rows()
+def event_ingest(spark: SparkSession, base_dir: str, state: str | None = None,
+                 table: str = EVENT_TABLE_NAME) -> DataFrame:
+    """Flagship: stream the events topic into the keyed table, last valid write wins.
+
+    The table's rows after the run are published as a snapshot that catalog
+    table ``table`` shows.
+    """
+    job = run_event_ingest(spark, base_dir, "event_ingest", state=state)
+    return point_event_table(spark, table, job.table.compact(EVENT_TABLE, "ingest")).select(
+        *EVENT_TABLE_COLUMNS)
 
 
 def event_ingest_replay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,21 +112,16 @@ SELECT user_id, "timestamp", action, username, value FROM stored_events
 """
 
 
-def create_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def create_event_table(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Create namespace and keyed table if missing; an existing table keeps its rows.
 
     Here the table already exists as ``stored_events``; running the job again
-    changes nothing.
+    changes nothing. Unless ``table`` names it, each data folder has a table of
+    its own.
     """
     location = table_path(base_dir, "stored_events")
-    ensure_event_table(spark, EVENT_TABLE_NAME + "_created", location)
-    return ensure_event_table(spark, EVENT_TABLE_NAME + "_created", location).select(
-        *EVENT_TABLE_COLUMNS)
-
-
-def _same(a: str, b: str):
-    """Equality where null equals null and NaN equals NaN (Spark's <=>)."""
-    return F.col(a).eqNullSafe(F.col(b))
+    name = table or f"{EVENT_TABLE_NAME}_{hashlib.sha1(location.encode()).hexdigest()[:12]}"
+    return ensure_event_table(spark, name, location).select(*EVENT_TABLE_COLUMNS)
 
 
 def merge_outcomes(stored: DataFrame, writes: DataFrame) -> DataFrame:

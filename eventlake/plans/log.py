@@ -85,9 +85,11 @@ def strict_json_object(text: F.Column) -> F.Column:
     strict = F.from_json(text, "_corrupt string",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
                           "columnNameOfCorruptRecord": "_corrupt"})
-    keys = object_keys(text)
-    ends_clean = text.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    return keys.isNotNull() & strict["_corrupt"].isNull() & ends_clean
+    # In brackets, anything after the object breaks the list or makes it longer.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                               {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"})) == 1
+    return (object_keys(text).isNotNull() & strict["_corrupt"].isNull() & alone
+            & text.rlike(r"^\s*\{[\s\S]*\}\s*$"))
 
 
 def payload_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,8 +124,9 @@ def duplicate_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     map-side, so a position copied many times costs no single task more.
     """
     log = read_topic(spark, log_path(base_dir))
+    repeated = log.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
     whole = F.struct(*[F.col(c) for c in log.columns])
-    return (log.groupBy(*POSITION)
+    return (log.join(repeated.drop("copies"), POSITION, "left_semi").groupBy(*POSITION)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
             .filter(F.col("copies") > 1)
@@ -240,21 +243,22 @@ def hourly_valid_counts(valid: DataFrame) -> DataFrame:
                         .cast("int")))
 
 
-def forecast_next_day(counts: DataFrame, lookback_days: int = 7) -> DataFrame:
+def forecast_next_day(counts: DataFrame) -> DataFrame:
     """Seasonal forecast: per action and hour of day, the mean count at that
-    hour over the ``lookback_days`` days before the day to forecast (an hour
-    without messages counts as zero). Forecasts the day after the last day.
+    hour over the days of the whole history (an hour without messages counts as
+    zero). Forecasts the day after the last day.
     """
-    last_day = counts.select(F.max("day")).scalar()
-    recent = counts.filter(F.col("day") > F.date_sub(last_day, lookback_days))
-    per_slot = (recent.groupBy("action", "hour_of_day")
-                .agg((F.sum("messages") / F.lit(float(lookback_days))).alias("forecast_messages")))
+    span = counts.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    per_slot = counts.groupBy("action", "hour_of_day").agg(F.sum("messages").alias("messages"))
+    days = F.datediff("last_day", "first_day") + 1
     # Midnight UTC of the next day, plus the hour of day, as an instant.
-    next_day_us = (F.unix_date(F.date_add(last_day, 1)).cast("long") * F.lit(86_400_000_000))
+    next_day_us = F.unix_date(F.date_add("last_day", 1)).cast("long") * F.lit(86_400_000_000)
     hour = F.timestamp_micros(next_day_us + F.col("hour_of_day").cast("long") * F.lit(3_600_000_000))
-    return per_slot.select("action", hour.alias("hour"), "forecast_messages")
+    # One row of dates meets one row for each action and hour.
+    return per_slot.join(F.broadcast(span)).select(
+        "action", hour.alias("hour"), (F.col("messages") / days).alias("forecast_messages"))
 
 
-def event_volume_forecast(spark: SparkSession, base_dir: str, lookback_days: int = 7) -> DataFrame:
+def event_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast of valid writes per action and hour for the day after the log ends."""
-    return forecast_next_day(hourly_valid_counts(_valid(spark, base_dir)), lookback_days)
+    return forecast_next_day(hourly_valid_counts(_valid(spark, base_dir)))

@@ -7,6 +7,8 @@ reuse the same flatteners, so they count exactly what the flows emit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +58,16 @@ def ok_response(status: str = "status", error: str = "error") -> Column:
     return F.col(error).isNull() & ~F.coalesce(F.col(status).between(400, 599), F.lit(False))
 
 
-def flow_attempts(spark: SparkSession, base_dir: str, flow: str) -> DataFrame:
-    return attempts_with_flow(spark, base_dir, "inner").filter(F.col("flow") == flow)
+def flow_records(spark: SparkSession, base_dir: str, flow: str,
+                 flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``flatten`` makes of one flow's responses, each attempt once.
+
+    Bodies are flattened where they are read, so only the short records are
+    shuffled to pick the flow and to remove copies.
+    """
+    wanted = requests_table(spark, base_dir).filter(F.col("flow") == flow).select("request_id")
+    return (flatten(read_table(spark, base_dir, "api_responses"))
+            .join(wanted, "request_id", "left_semi").dropDuplicates(KEEP))
 
 
 # -- the three flows --------------------------------------------------------
@@ -78,14 +88,13 @@ def lenient_profiles_of(responses: DataFrame, extra: dict[str, str] | None = Non
                            extra=extra)
 
 
-def _published(spark: SparkSession, rows: DataFrame, name: str, topic: str,
+def _published(spark: SparkSession, rows: DataFrame, work: str, topic: str,
                payload: str) -> DataFrame:
     """Write the flow's rows as a table, publish their payloads, return the table.
 
     The rows are computed once: the topic is written from the stored table.
     """
-    work = work_dir(spark, name)
-    rows.write.mode("overwrite").parquet(f"{work}/records")
+    rows.write.parquet(f"{work}/records")
     stored = spark.read.parquet(f"{work}/records")
     order = F.col("request_id") * F.lit(100) + F.col("attempt")
     write_topic(stored, f"{work}/topic", topic, payload, order)
@@ -95,27 +104,27 @@ def _published(spark: SparkSession, rows: DataFrame, name: str, topic: str,
 def publish_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict profiles of the publish_profiles flow, published to users_created.
 
-    Records that fail the strict shape are written to a reject folder with
-    their reason; the job goes on.
+    Records that fail the strict shape are written beside the published ones,
+    with their reason; the job goes on.
     """
-    responses = flow_attempts(spark, base_dir, "publish_profiles")
-    rows = strict_profiles_of(responses).select(*KEEP, *STRICT_PROFILE_FIELDS, "payload")
-    stored = _published(spark, rows, "publish_profiles", USERS_TOPIC, "payload")
-    rejects = profile_rejects(with_document(responses.filter(F.col("body").isNotNull())),
-                              KEEP, "strict")
-    rejects.write.mode("overwrite").parquet(f"{work_dir(spark, 'publish_profiles')}/rejects")
-    return stored
+    work = work_dir(spark, "publish_profiles")
+    flow_records(spark, base_dir, "publish_profiles", lambda responses: profile_rejects(
+        with_document(responses.filter(F.col("body").isNotNull())), KEEP, "strict")
+    ).write.parquet(f"{work}/rejects")
+    rows = flow_records(spark, base_dir, "publish_profiles", strict_profiles_of).select(
+        *KEEP, *STRICT_PROFILE_FIELDS, "payload")
+    return _published(spark, rows, work, USERS_TOPIC, "payload")
 
 
 def publish_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contact records of the publish_contacts flow, published to topic events."""
-    rows = contacts_of(flow_attempts(spark, base_dir, "publish_contacts"))
-    return _published(spark, rows, "publish_contacts", "events", "payload")
+    rows = flow_records(spark, base_dir, "publish_contacts", contacts_of)
+    return _published(spark, rows, work_dir(spark, "publish_contacts"), "events", "payload")
 
 
 def export_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenient profiles of the export_profiles flow, written out as indented JSON text."""
-    rows = lenient_profiles_of(flow_attempts(spark, base_dir, "export_profiles")).select(
+    rows = flow_records(spark, base_dir, "export_profiles", lenient_profiles_of).select(
         *KEEP, *LENIENT_PROFILE_FIELDS, "text")
     work = work_dir(spark, "export_profiles")
     rows.write.mode("overwrite").parquet(f"{work}/records")
@@ -130,14 +139,13 @@ def profile_flow_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per flow and scheduled day: requests, attempts, requests without a
     response, and records each flow emits."""
     reqs = requests_table(spark, base_dir).select("request_id", "flow", "scheduled_for")
-    att = attempts(spark, base_dir)
+    att = read_table(spark, base_dir, "api_responses").select(*ATTEMPT).distinct()
     per_request = att.groupBy("request_id").agg(F.count(F.lit(1)).alias("_attempts"))
-    with_flow = att.join(reqs.select("request_id", "flow"), "request_id")
-    emitted = (strict_profiles_of(with_flow.filter(F.col("flow") == "publish_profiles"))
+    emitted = (flow_records(spark, base_dir, "publish_profiles", strict_profiles_of)
                .select("request_id")
-               .unionByName(contacts_of(with_flow.filter(F.col("flow") == "publish_contacts"))
+               .unionByName(flow_records(spark, base_dir, "publish_contacts", contacts_of)
                             .select("request_id"))
-               .unionByName(lenient_profiles_of(with_flow.filter(F.col("flow") == "export_profiles"))
+               .unionByName(flow_records(spark, base_dir, "export_profiles", lenient_profiles_of)
                             .select("request_id"))
                .groupBy("request_id").agg(F.count(F.lit(1)).alias("_emitted")))
     return (reqs.join(per_request, "request_id", "left").join(emitted, "request_id", "left")
@@ -167,9 +175,9 @@ def document_path_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_lenient_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenient profiles from the responses of every flow, with arrival time and country."""
-    att = attempts(spark, base_dir)
-    return lenient_profiles_of(att, extra={"country": "location.country"},
-                               keep=[*KEEP, "received_at"])
+    return lenient_profiles_of(
+        read_table(spark, base_dir, "api_responses"), extra={"country": "location.country"},
+        keep=[*KEEP, "received_at"]).dropDuplicates(KEEP)
 
 
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,7 +241,7 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("prev_valid_from").isNull().alias("is_current"))
 
 
-def profile_identity_groups(spark: SparkSession, base_dir: str, max_rounds: int = 1000) -> DataFrame:
+def profile_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usernames linked by a shared email (trimmed, lower-case) or phone, grouped
     into connected components; a group is named by its smallest username."""
     profiles = materialize(all_lenient_profiles(spark, base_dir)
@@ -243,7 +251,7 @@ def profile_identity_groups(spark: SparkSession, base_dir: str, max_rounds: int
              .unionByName(profiles.select("username", F.concat(F.lit("p:"), F.col("phone")).alias("key")))
              .filter(F.col("key").isNotNull()).distinct())
     nodes = profiles.select("username").distinct()
-    groups = connected_components(nodes, links, "username", "key", max_rounds=max_rounds)
+    groups = connected_components(nodes, links, "username", "key")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("username", "group_id", "group_size")
 
@@ -382,8 +390,13 @@ FROM api_requests q LEFT JOIN fin ON fin.request_id = q.request_id
 
 
 def fetch_user_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fetch every scheduled request's URL with a 5 s timeout (one attempt each)."""
-    return fetch_documents(requests_table(spark, base_dir), timeout=5.0)
+    """Fetch every scheduled request's URL with a 5 s timeout (one attempt each).
+
+    Responses are stored once, so reading the result sends no request again.
+    """
+    path = f"{work_dir(spark, 'fetch_user_documents')}/responses"
+    fetch_documents(requests_table(spark, base_dir), timeout=5.0).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def users_created_decode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import MS_PER_MINUTE, day_of_millis, floor_ts, ts_of_millis_floor
+from ..functions.time import (MS_PER_MINUTE, day_of_millis, floor_ts, ts_of_millis,
+                              ts_of_millis_floor)
 from ..operators.sequence import gap_sessions
 from ..session import work_dir
 from ..sources.topic import stream_topic
@@ -59,7 +60,7 @@ def stream_burst_users(spark: SparkSession, base_dir: str, files_per_batch: int
 def stream_sliding_action_value(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ten-minute event-time windows sliding every five minutes, per action."""
     rows = (valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch)
-            .withColumn("event_time", F.timestamp_millis("timestamp"))
+            .withColumn("event_time", ts_of_millis("timestamp"))
             .select(F.window("event_time", "10 minutes", "5 minutes").alias("w"),
                     "action", "value")
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -110,7 +111,7 @@ def stream_watermarked_counts(spark: SparkSession, base_dir: str, files_per_batc
     """
     work = work_dir(spark, "stream_watermarked_counts")
     counts = (valid_event_stream(spark, log_path(base_dir), max_files_per_trigger=files_per_batch)
-              .withColumn("event_time", F.timestamp_millis("timestamp"))
+              .withColumn("event_time", ts_of_millis("timestamp"))
               .withWatermark("event_time", watermark)
               .groupBy(F.window("event_time", "1 minute").alias("w"), "action")
               .agg(F.count(F.lit(1)).alias("writes"))

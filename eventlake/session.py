@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,9 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job run."""
+    """A new, unique path under the checkpoint root for one job run; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/eventlake/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/eventlake/{name}-{uuid.uuid4().hex[:12]}"

@@ -32,3 +32,12 @@ def create_event_table(spark: SparkSession, name: str, location: str,
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({EVENT_TABLE_DDL}) "
               f"USING parquet LOCATION '{escaped}'")
     return spark.table(name)
+
+
+def point_event_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Let table ``name`` show the rows at ``location``; the rows it showed stay where they are."""
+    create_event_table(spark, name, location)
+    escaped = location.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{escaped}'")
+    spark.catalog.refreshTable(_quote(name))
+    return spark.table(name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +25,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing it if present."""
-    p, fs = _fs(spark, path)
+    """Put a small marker file in place by a rename: readers see the old text or the new one."""
+    target, fs = _fs(spark, path)
+    p, _ = _fs(spark, f"{path}-{uuid.uuid4().hex}")
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(p, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

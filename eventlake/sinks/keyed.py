@@ -20,6 +20,7 @@ file that readers follow.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +103,7 @@ class KeyedTable:
         kept = [*self.columns, "_src", *order_names]
         parts = []
         snapshot = marker["snapshot"]
-        if snapshot and files.exists(spark, snapshot):
+        if snapshot:  # a snapshot that is named but missing is an error, never an empty table
             b = spark.read.parquet(snapshot)
             if marker.get("compacted"):
                 parts.append(b.select(*kept))
@@ -129,7 +130,11 @@ class KeyedTable:
                           [d for d in self.delta_folders() if d not in folded]).select(*self.columns)
 
     def compact(self, schema: T.StructType, version: str) -> str:
-        """Write the current rows as snapshot ``version`` and publish it.
+        """Write the current rows as a new snapshot of ``version`` and publish it.
+
+        Every call writes a folder of its own, so compacting again after a crash
+        never touches the snapshot that readers use. Rows are laid out by key, so
+        looking up a few keys skips most of the files.
 
         Readers switch to the snapshot only once it is complete: the marker
         file, naming the snapshot and the delta folders folded into it, is
@@ -140,9 +145,9 @@ class KeyedTable:
         marker = self._marker()
         folded = set(marker["folded"])
         deltas = self.delta_folders()
-        target = f"{self.path}/snapshot/v={version}"
+        target = f"{self.path}/snapshot/v={version}-{uuid.uuid4().hex[:12]}"
         rows = self._rows(schema, marker, [d for d in deltas if d not in folded])
-        rows.write.mode("overwrite").parquet(target)
+        rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(target)
         files.write_text(self.spark, f"{self.path}/_current",
                          json.dumps({"snapshot": target, "folded": deltas, "compacted": True}))
         return target

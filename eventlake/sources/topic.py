@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..schemas import ENVELOPE
 
 POSITION = ["topic", "partition", "offset"]
+BATCH_BYTES = 16_000_000_000
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
@@ -27,11 +28,11 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> Data
 
 def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
                  max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Streaming read of a file-backed topic from its earliest file.
 
-    ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the size of a
-    micro-batch, so the first batch of a long backlog stays bounded.
+    ``max_bytes_per_trigger`` bounds a micro-batch, so that a long backlog is
+    worked off in parts; ``max_files_per_trigger`` bounds it by files instead.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if is_file(spark, path):
@@ -41,7 +42,7 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_bytes_per_trigger:
+    else:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     log = reader.parquet(path)
     return log.filter(F.col("topic") == topic) if topic else log
@@ -72,15 +73,6 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str,
     return reader.load().select(*[f.name for f in ENVELOPE.fields])
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message position; copies from a repeated export count once.
-
-    Copies of one position are identical, so any copy may stand for it. This is
-    an aggregation on the full position, so no key can be hot.
-    """
-    return log.dropDuplicates(POSITION)
-
-
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes read as UTF-8 text; null stays null."""
     col = F.col(value) if isinstance(value, str) else value

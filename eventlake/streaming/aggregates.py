@@ -1,8 +1,8 @@
 """Streaming aggregations of the events topic into upsertable tables.
 
-Each job reads the topic as a stream, drops repeated log rows by message
-position (the seen positions are streaming state, kept across restarts in
-the checkpoint), decodes and validates the payload, and keeps a stateful
+Each job reads the topic as a stream, decodes and validates the payload, drops
+repeated log rows by message position (the seen positions are streaming state,
+kept across restarts in the checkpoint), and keeps a stateful
 aggregation in update mode. No watermark is set, so late events still update
 their old windows. Every micro-batch's updated rows are written to a keyed
 table (:mod:`eventlake.sinks.keyed`) ordered by batch id; the table's current
@@ -44,18 +44,20 @@ def deduplicated(messages: DataFrame) -> DataFrame:
 def valid_event_stream(spark: SparkSession, log_path: str, topic: str = "events",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming decoded events of ``topic``, each message once, valid only."""
-    prefer_rocksdb_state(spark)
-    messages = deduplicated(stream_topic(spark, log_path, topic,
-                                         max_files_per_trigger=max_files_per_trigger))
-    return decode_events(messages).filter("valid")
+    return decoded_event_stream(spark, log_path, topic, max_files_per_trigger).filter("valid")
 
 
 def decoded_event_stream(spark: SparkSession, log_path: str, topic: str = "events",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming decoded events of ``topic``, each message once, invalid ones included."""
+    """Streaming decoded events of ``topic``, each message once, invalid ones included.
+
+    Messages are decoded where they are read, so that no payload is shuffled to
+    find copies.
+    """
     prefer_rocksdb_state(spark)
-    return decode_events(deduplicated(stream_topic(
-        spark, log_path, topic, max_files_per_trigger=max_files_per_trigger)))
+    decoded = decode_events(stream_topic(spark, log_path, topic,
+                                         max_files_per_trigger=max_files_per_trigger))
+    return decoded.drop("payload").dropDuplicates(["partition", "offset"])
 
 
 class AggregateStream:

@@ -97,7 +97,34 @@ def test_skip_mode_records_failed_batch(spark, scratch):
     job = EventIngest(table, output=scratch, checkpoint=os.path.join(scratch, "ck"),
                       on_error="skip", after_write=boom)
     job.start(stream_topic(spark, folder, "events")).awaitTermination()
-    assert [r.status for r in job.statuses(spark).collect()] == ["failed"]
+    (row,) = job.statuses(spark).collect()
+    assert (row.status, row.row_count) == ("failed", 5) and row.inserted > 0
+    job.after_write = None
+    assert job.retry(spark) == 1 and job.retry(spark) == 0
+    assert [r.status for r in job.statuses(spark).collect()] == ["ok"]
+
+
+def test_compacting_again_after_a_crash_loses_nothing(spark, scratch):
+    folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 1)
+    table = event_table(spark, os.path.join(scratch, "table"))
+    job = _stream_into(spark, folder, table, os.path.join(scratch, "ck"), scratch)
+    want = rows_of(job.table_rows())
+    first = table.compact(EVENT_TABLE, "1")
+    assert table.compact(EVENT_TABLE, "1") != first  # the batch runs again, with the same version
+    assert rows_of(job.table_rows()) == want
+
+
+def test_ingest_resumes_from_its_state_folder(spark, odd_dir, scratch):
+    state = os.path.join(scratch, "state")
+    first = rows_of(E.event_ingest(spark, odd_dir, state=state))
+    again = E.event_ingest(spark, odd_dir, state=state)
+    assert rows_of(again) == first == rows_of(spark.table(E.EVENT_TABLE_NAME).select(*again.columns))
+
+
+def test_each_folder_has_its_own_created_table(spark, odd_dir, small_dir):
+    counts = [E.create_event_table(spark, d).count() for d in (odd_dir, small_dir)]
+    assert counts == [spark.read.parquet(f"{d}/stored_events.parquet").count()
+                      for d in (odd_dir, small_dir)]
 
 
 def test_duplicate_log_rows_count_once(spark, scratch):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import datetime as dt
 import json
 from collections import defaultdict
@@ -209,11 +210,27 @@ def test_forecast_beats_flat_baseline_on_held_out_day(spark, odd_dir):
     last = counts.agg({"day": "max"}).first()[0]
     history = counts.filter(counts.day < last)
     fc = {(r.action, r.hour): r.forecast_messages
-          for r in L.forecast_next_day(history, 7).collect()}
+          for r in L.forecast_next_day(history).collect()}
     actual = {(r.action, r.hour): r.messages for r in counts.filter(counts.day == last).collect()}
     keys = set(fc) | set(actual)
     err = sum(abs(fc.get(k, 0.0) - actual.get(k, 0)) for k in keys)
     mean = sum(actual.values()) / max(1, len(keys))
     flat = sum(abs(mean - actual.get(k, 0)) for k in keys)
-    assert err <= flat * 1.5
+    assert err < flat
     assert all(h.date() == last for _, h in fc)
+
+
+def test_forecast_of_a_steady_stream_is_steady(spark):
+    hours = [(action, h, d) for action in ("view",) for d in (1, 2) for h in range(24)]
+    counts = spark.createDataFrame(
+        [(a, datetime.date(2026, 3, d), h, 100) for a, h, d in hours],
+        "action string, day date, hour_of_day int, messages long")
+    assert {r.forecast_messages for r in L.forecast_next_day(counts).collect()} == {100.0}
+
+
+def test_payloads_with_text_after_the_object_are_not_counted(spark):
+    # Made-up payloads for the test.
+    texts = ['{"a":1}', '{"a":1} {"b":2}', '{"c":1} x}', '{"v":NaN}', "{'a':1}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    kept = rows.filter(L.strict_json_object(rows.t)).collect()
+    assert [r.t for r in kept] == ['{"a":1}', '{"v":NaN}']

@@ -105,8 +105,7 @@ def test_connected_components_long_chain(spark):
     # Each key joins two neighbours, so the items form one chain of 64 links.
     links = [(nodes[i], f"k{i}") for i in range(63)] + [(nodes[i + 1], f"k{i}") for i in range(63)]
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "n string"),
-                               spark.createDataFrame(links, "n string, k string"), "n", "k",
-                               max_rounds=20).collect()
+                               spark.createDataFrame(links, "n string, k string"), "n", "k").collect()
     assert {r.group_id for r in got} == {"n000"} and len(got) == 64
 
 

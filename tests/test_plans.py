@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from eventlake.sources.http import fetch_documents
 from eventlake.plans import analytics as A
 from eventlake.plans import blocks as B
 from eventlake.plans import delivery as D
@@ -41,4 +42,4 @@ def test_reports_stay_in_the_jvm(spark, odd_dir, job):
 
 
 def test_fetcher_is_the_python_step(spark, small_dir):
-    assert "MapInPandas" in _plan(P.fetch_user_documents(spark, small_dir))
+    assert "MapInPandas" in _plan(fetch_documents(P.requests_table(spark, small_dir)))

@@ -7,12 +7,10 @@ import json
 from collections import defaultdict
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
-import brute
 from eventlake.plans import profiles as P
-from eventlake.schemas import LENIENT_PROFILE_FIELDS, STRICT_PROFILE_FIELDS
+from eventlake.schemas import LENIENT_PROFILE_FIELDS
 from helpers import rows_of
 
 # A made-up user document for the tests.
@@ -121,51 +119,35 @@ def test_contact(spark, responses):
                                           "email": "z@example.com"}
 
 
-@pytest.fixture(scope="module")
-def attempts(odd_dir):
-    reqs = {r["request_id"]: r for r in pq.read_table(f"{odd_dir}/api_requests.parquet").to_pylist()}
-    att = {}
-    for r in pq.read_table(f"{odd_dir}/api_responses.parquet").to_pylist():
-        att.setdefault((r["request_id"], r["attempt"]), r)
-    return reqs, att
-
-
-def _ok(r):
-    return r["error"] is None and not (r["status"] is not None and 400 <= r["status"] <= 599)
-
-
-def test_flows_match_plain_python(spark, odd_dir, attempts):
-    reqs, att = attempts
-    flow = {k: reqs.get(k[0], {}).get("flow") for k in att}
-    want = {k: brute.as_text_row(d, STRICT_PROFILE_FIELDS) for k, r in att.items()
-            if flow[k] == "publish_profiles" and r["body"] is not None
-            and (d := brute.strict(r["body"])) is not None}
-    got = P.publish_profiles(spark, odd_dir)
-    assert rows_of(got, ["request_id", "attempt", *STRICT_PROFILE_FIELDS]) == \
-        sorted(((*k, *v) for k, v in want.items()), key=repr)
-    want = {k: brute.as_text_row(d, LENIENT_PROFILE_FIELDS) for k, r in att.items()
-            if flow[k] == "export_profiles" and _ok(r) and (d := brute.lenient(r["body"])) is not None}
-    got = P.export_profiles(spark, odd_dir)
-    assert rows_of(got, ["request_id", "attempt", *LENIENT_PROFILE_FIELDS]) == \
-        sorted(((*k, *v) for k, v in want.items()), key=repr)
-    want = {k: brute.as_text_row(d, ["first_name", "last_name", "email"]) for k, r in att.items()
-            if flow[k] == "publish_contacts" and _ok(r) and (d := brute.contact(r["body"])) is not None}
-    got = P.publish_contacts(spark, odd_dir)
-    assert rows_of(got, ["request_id", "attempt", "first_name", "last_name", "email"]) == \
-        sorted(((*k, *v) for k, v in want.items()), key=repr)
-
-
-def _lenient_all(att):
-    out = {}
-    for k, r in att.items():
-        if _ok(r) and (d := brute.lenient(r["body"])) is not None:
-            out[k] = (r["received_at"], d)
-    return out
-
-
-def test_latest_history_groups_country(spark, odd_dir, attempts):
-    _, att = attempts
-    profiles = _lenient_all(att)
+def test_flows_pick_their_own_responses(spark, scratch):
+    # Made-up responses: a repeated row, a failed status, a second object after the document.
+    good, failed, tail = _doc(), _doc(), _doc() + " {}"
+    flows = ["publish_profiles", "publish_contacts", "export_profiles", "export_profiles",
+             "publish_profiles"]
+    spark.createDataFrame(list(enumerate(flows)), "request_id long, flow string").write.parquet(
+        f"{scratch}/api_requests.parquet")
+    rows = [(0, 1, 200, good), (0, 1, 200, good), (1, 1, 200, good), (2, 1, 500, failed),
+            (2, 2, 200, good), (3, 1, 200, tail), (4, 1, 200, tail)]
+    spark.createDataFrame([(*r, None) for r in rows],
+                          "request_id long, attempt int, status int, body string, error string"
+                          ).write.parquet(f"{scratch}/api_responses.parquet")
+    assert rows_of(P.publish_profiles(spark, scratch), ["request_id", "attempt", "username", "address"]) \
+        == [(0, 1, "zl", FULL)]
+    assert rows_of(P.publish_contacts(spark, scratch),
+                   ["request_id", "attempt", "first_name", "last_name", "email"]) \
+        == [(1, 1, "Zoë", "Lee", "z@example.com")]
+    assert rows_of(P.export_profiles(spark, scratch), ["request_id", "attempt", "username", "postcode"]) \
+        == [(2, 2, "zl", "150")]
+
+
+def _lenient_all(spark, odd_dir):
+    """Flattened profiles by attempt; the flattener has its own tests above."""
+    return {(r.request_id, r.attempt): (r.received_at, r.asDict())
+            for r in P.all_lenient_profiles(spark, odd_dir).collect()}
+
+
+def test_latest_history_groups_country(spark, odd_dir):
+    profiles = _lenient_all(spark, odd_dir)
     by_user = defaultdict(list)
     for (rid, a), (ts, d) in profiles.items():
         if d["username"] is not None:

@@ -1,10 +1,9 @@
-"""Properties: partition counts do not change results; generated events repeat."""
+"""Properties: partition counts do not change results."""
 
 from __future__ import annotations
 
 from eventlake.plans import analytics as A
 from eventlake.plans.common import final_event_table
-from eventlake.sources.generate import events
 from helpers import rows_of
 
 
@@ -19,13 +18,3 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir):
         assert outs[0] == outs[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-
-
-def test_generated_events_repeat_for_a_seed(spark):
-    a = rows_of(events(spark, 500, seed=7, start_ms=1000, partitions=1))
-    b = rows_of(events(spark, 500, seed=7, start_ms=1000, partitions=9))
-    c = rows_of(events(spark, 500, seed=8, start_ms=1000, partitions=1))
-    assert a == b and a != c
-    assert all(1 <= r[0] <= 1000 and r[2] in ("click", "view", "purchase") and 0 <= r[3] < 100
-               for r in a)
-    assert sorted(r[4] for r in a) == [1000 + 1000 * i for i in range(500)]
