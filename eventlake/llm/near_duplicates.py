@@ -126,7 +126,8 @@ def grouped_links(rows: DataFrame, keys: list[str],
 
         def links() -> pa.RecordBatch:
             first, other = [], []
-            members = dict(held)
+            # In order of ids, so that blocks with the same documents give the same links.
+            members = dict(sorted(held))
             if len(members) > 1:
                 ids = list(members)
                 for part in connected(near([np.frombuffer(v, "<u8") for v in members.values()])):
