@@ -13,11 +13,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -47,7 +47,7 @@ class TextEncoder:
     ``remember`` bounds the pieces kept in memory; passing it only costs time.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 650_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
@@ -71,9 +71,11 @@ class TextEncoder:
         else:
             if self.drops_space:
                 text = lower_each(unicodedata.normalize("NFC", text))
-            ids = [token.id for part in self.split(text) for token in self.model.tokenize(
+            # Both kinds of vocabulary keep a run of letters, with a space before it, in one part.
+            parts = [text] if text.removeprefix(" ").isalpha() else self.split(text)
+            ids = [token.id for part in parts for token in self.model.tokenize(
                 part.encode().decode("latin-1").translate(self.characters))]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if len(self.known) > self.remember:
