@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from eventlake.operators.decode import decode_events, rejected
+from eventlake.operators.decode import coerce_event_types, decode_events, rejected
+from eventlake.schemas import EVENT_TABLE
 from helpers import envelope_rows, log_df
 
 BASE = '{"user_id":1,"username":"a","action":"click","value":1.5,"timestamp":1000}'
@@ -81,3 +82,13 @@ def test_payload_is_parsed_once(spark):
     df = decode_events(log_df(spark, envelope_rows([BASE]))).filter("valid")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_text_columns_take_the_table_types(spark):
+    rows = spark.createDataFrame(
+        [("7", "1700000000000", "login", "ann", "1.5"), ("x", "", None, "bob", "many")],
+        "user_id string, timestamp string, action string, username string, value string")
+    typed = coerce_event_types(rows)
+    assert [(f.name, f.dataType) for f in typed.schema] == [(f.name, f.dataType) for f in EVENT_TABLE]
+    assert [tuple(r) for r in typed.collect()] == [
+        (7, 1_700_000_000_000, "login", "ann", 1.5), (None, None, None, "bob", None)]
