@@ -17,6 +17,8 @@ CONTEXT = 32  # ids that a window holds
 FRESH = 24  # of these, ids that no window before has scored
 BATCH = 128
 NEIGHBOURS = 64
+AT_ONCE = 64  # windows scored together, so that their scores stay in the processor's cache
+BITS = np.float32(1 / np.log(2))
 
 
 def windows(classes: np.ndarray) -> np.ndarray:
@@ -60,8 +62,10 @@ def group_ids(documents: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
 
 
 def softmax(values: np.ndarray) -> np.ndarray:
-    values = np.exp(values - values.max(-1, keepdims=True))
-    return values / values.sum(-1, keepdims=True)
+    values = values - values.max(-1, keepdims=True)
+    np.exp(values, out=values)
+    values /= values.sum(-1, keepdims=True)
+    return values
 
 
 class Network:
@@ -130,8 +134,8 @@ class Network:
             slope[name] = over(x).T @ over(change)
             to_x = to_x + change @ w[name].T
         slope["place"] = to_x.sum(0)
-        slope["embed"] = np.zeros_like(w["embed"])
-        np.add.at(slope["embed"], inputs.ravel(), over(to_x))
+        chosen = (np.arange(CLASSES + 1)[:, None] == inputs.ravel()).astype(np.float32)
+        slope["embed"] = chosen @ over(to_x)
         self.steps += 1
         for name, value in slope.items():
             self.mean[name] += 0.1 * (value - self.mean[name])
@@ -146,13 +150,34 @@ class Network:
             self.train(rows[random.integers(0, len(rows), BATCH)], rate * (1 - 0.9 * step / steps))
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each fresh target; 0 where there is none."""
-        found = []
-        for at in range(0, len(rows), 2 * BATCH):
-            part = rows[at:at + 2 * BATCH]
-            hidden = self.forward(np.maximum(part[:, :-1], 0))[-1][:, -FRESH:]
-            targets = part[:, -FRESH:].reshape(-1, 1)
-            scores = hidden.reshape(-1, WIDTH) @ self.w["out"] + self.w["bias"]
-            own = np.take_along_axis(scores, np.maximum(targets, 0), 1)
-            found.append(np.where(targets < 0, 0, own - np.log(np.exp(scores).sum(1, keepdims=True))))
-        return np.concatenate(found).reshape(-1, FRESH)
+        """The natural log probability of each fresh target; 0 where there is none.
+
+        Classes and places are few, so they are projected once each, not at
+        every position. Powers of two are faster than those of e.
+        """
+        w = self.w
+        fresh = np.hstack([w["query"] * (self.SCALE * BITS), w["own"]])
+        seen = np.hstack([w["key"], w["value"] @ w["seen"]])
+        fresh_class, fresh_place = w["embed"] @ fresh, (w["place"] @ fresh)[-FRESH:]
+        seen_class, seen_place = w["embed"] @ seen, w["place"] @ seen
+        out, usual = w["out"] * BITS, np.exp(w["bias"])
+        past = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))[-FRESH:]
+        found = np.zeros((len(rows), FRESH), np.float32)
+        room = np.empty((AT_ONCE * FRESH, CLASSES), np.float32)
+        for at in range(0, len(rows), AT_ONCE):
+            part = rows[at:at + AT_ONCE]
+            inputs = np.maximum(part[:, :-1], 0)
+            own = fresh_class.take(inputs[:, -FRESH:], axis=0) + fresh_place
+            other = seen_class.take(inputs, axis=0) + seen_place
+            attention = own[..., :WIDTH] @ other[..., :WIDTH].transpose(0, 2, 1)
+            attention = np.exp2(np.clip(attention, -100, 100)) * past
+            hidden = attention @ other[..., WIDTH:] / attention.sum(-1, keepdims=True)
+            hidden = np.tanh(hidden + own[..., WIDTH:]).reshape(-1, WIDTH)
+            scores = np.matmul(hidden, out, out=room[:len(hidden)])
+            targets = part[:, -FRESH:].ravel()
+            real = np.flatnonzero(targets >= 0)
+            wanted = targets[real]
+            target_scores = scores[real, wanted] / BITS + w["bias"][wanted]
+            all_scores = np.exp2(scores, out=scores) @ usual
+            found[at:at + AT_ONCE].reshape(-1)[real] = target_scores - np.log(all_scores[real])
+        return found

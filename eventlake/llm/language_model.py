@@ -30,26 +30,32 @@ TASK_STEPS = 40
 IDS = 65_536
 END_ID = 49_407
 END_WORD = b"\n"  # no word holds white space
+END_HASH = xxhash.xxh3_64_digest(END_WORD)
 REMEMBER = 500_000
 
 
 class Words:
-    """64-bit hashes of a text's lower-cased words and its end."""
+    """Reads lower-cased words, each distinct one once: its 64-bit hash and its subword ids."""
 
-    def __init__(self) -> None:
-        self.known = Remembered(xxhash.xxh3_64_digest)
+    def __init__(self, vocabulary: str) -> None:
+        encode = text_encoder(vocabulary).encode_piece
+        self.known = Remembered(lambda word: (xxhash.xxh3_64_digest(word), encode(word)))
 
-    def __call__(self, text: str | None) -> np.ndarray:
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of a text's words and its end, and the ids of both."""
         if len(self.known) > REMEMBER:
             self.known.clear()
-        words = [*(text or "").encode().translate(LOWER_BYTES).split(), END_WORD]
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i8")
+        words = (text or "").encode().translate(LOWER_BYTES).split()
+        found = [self.known[word] for word in words]
+        hashes = b"".join([own for own, _ in found]) + END_HASH
+        ids = b"".join([own for _, own in found]) + END_ID.to_bytes(4, "little")
+        return np.frombuffer(hashes, "<i8"), np.frombuffer(ids, "<u4")
 
 
 @lru_cache(maxsize=1)
-def word_hashes() -> Words:
-    """The word hashes that this worker process has seen."""
-    return Words()
+def word_reader(vocabulary: str) -> Words:
+    """The words that this worker process has read, which later tasks use again."""
+    return Words(vocabulary)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -80,20 +86,19 @@ def encode(rows: DataFrame, vocabulary: str, words: np.ndarray, counts: np.ndarr
     table = rows.sparkSession.sparkContext.broadcast((words, counts))
 
     def make():
-        encoder, hashes = text_encoder(vocabulary), word_hashes()
+        read = word_reader(vocabulary)
         frequent, times = table.value
         logs = np.log10(times + 1.0)
 
         def run(batch):
             columns: list[list] = [[], [], [], [], []]
             for text in batch.column(3).to_pylist():
-                found = hashes(text)
+                found, ids = read(text)
                 at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
                 known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
-                ids = np.frombuffer(encoder.encode(text or ""), "<u4").astype("<u2").tobytes()
                 for column, value in zip(columns, (
                         len(found), int(known.sum()), float(logs[at[known]].sum()), found[~known],
-                        ids + END_ID.to_bytes(2, "little"))):
+                        ids.astype("<u2").tobytes())):
                     column.append(value)
             return [*(batch.column(n) for n in range(3)), *columns]
         return run
