@@ -48,3 +48,23 @@ def object_keys(text: Column | str) -> Column:
     numbers_as_null = F.regexp_replace(
         _col(text), r"(?<=[:\[,])(\s*)(NaN|[-+]?Infinity)(?=\s*[,}\]])", "$1null")
     return F.json_object_keys(numbers_as_null)
+
+
+# Everything up to the next number outside a string; possessive, so long texts need no stack.
+_BEFORE_NUMBER = r'\G((?:[^"0-9-]|-(?![0-9])|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+
+
+def decode_json_text(text: Column | str, names: list[str]) -> Column:
+    """Text -> struct of string fields, with numbers exactly as written.
+
+    A parser writes 12.50 as 12.5 and 1e3 as 1000.0. The text is therefore
+    parsed a second time with its numbers quoted, and fields that hold a number
+    are taken from there.
+    """
+    schema = ", ".join(f"`{name}` string" for name in names)
+    quoted = F.regexp_replace(_col(text), _BEFORE_NUMBER + "(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+    both = F.array(F.struct(decode_json(text, schema).alias("plain"),
+                            decode_json(quoted, schema).alias("written")))
+    return F.transform(both, lambda parsed: F.struct(*[
+        F.when(parsed["plain"][name].rlike("^-?[0-9][0-9.eE+-]*$"), parsed["written"][name])
+        .otherwise(parsed["plain"][name]).alias(name) for name in names]))[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.documents import NULL, OBJECT, with_document
-from ..functions.jsonfn import decode_json, object_keys
+from ..functions.jsonfn import decode_json_text, object_keys
 from ..functions.time import day_of_ts
 from ..operators.components import connected_components
 from ..operators.latest import latest_by_key
@@ -400,11 +400,13 @@ def fetch_user_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def users_created_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages of topic users_created back as flat strict-profile rows."""
-    schema = ", ".join(f"{c} string" for c in STRICT_PROFILE_FIELDS)
+    """Messages of topic users_created back as flat strict-profile rows.
+
+    Numbers keep the digits they were written with.
+    """
     text = payload_text("value")
     return (read_topic(spark, log_path(base_dir), USERS_TOPIC)
             .select("partition", "offset", object_keys(text).isNotNull().alias("is_object"),
-                    F.inline(F.array(decode_json(text, schema))))
+                    F.inline(F.array(decode_json_text(text, STRICT_PROFILE_FIELDS))))
             .dropDuplicates(["partition", "offset"]))
 

@@ -11,7 +11,7 @@ import pytest
 
 from eventlake.plans import profiles as P
 from eventlake.schemas import LENIENT_PROFILE_FIELDS
-from helpers import rows_of
+from helpers import envelope_rows, rows_of, write_log
 
 # A made-up user document for the tests.
 BASE = {"gender": "female", "name": {"first": "Zoë", "last": "Lee"},
@@ -257,3 +257,16 @@ def test_fetch_with_injected_transport(spark):
 def test_users_created_round_trip(spark, odd_dir):
     rows = P.users_created_decode(spark, odd_dir).collect()
     assert rows and all(r.is_object or r.first_name is None for r in rows)
+
+
+def test_users_created_keeps_numbers_as_written(spark, scratch):
+    # Made-up messages.
+    payloads = ['{"post_code": 12.50, "phone": -1e3, "email": "a 1.50 \\" 2.0", "dob": {"y": 1.50}}',
+                '{"post_code": "012.50", "phone": 7, "username": "' + "\\\\1" * 20_000 + '"}',
+                "[12.50]", "12.50", "", None]
+    write_log(spark, envelope_rows(payloads, topic="users_created"), f"{scratch}/event_messages.parquet")
+    rows = sorted(P.users_created_decode(spark, scratch).collect(), key=lambda r: r.offset)
+    assert [(r.is_object, r.post_code, r.phone) for r in rows] == [
+        (True, "12.50", "-1e3"), (True, "012.50", "7")] + [(False, None, None)] * 4
+    assert rows[0].email == 'a 1.50 " 2.0' and rows[0].dob == '{"y":1.5}'
+    assert rows[1].username == "\\1" * 20_000

@@ -168,3 +168,16 @@ def test_aggregation_restart_continues_counts(spark, scratch, valid):
     for _, ev in valid:
         want[ev["action"]] += 1
     assert rows_of(job.rows()) == sorted(want.items(), key=repr)
+
+
+def test_watermark_drops_events_that_come_too_late(spark, scratch):
+    # Made-up events: one batch each, the fourth an hour behind. Spark drops what is older
+    # than the watermark that the batch before it ran with.
+    hour = 3_600_000
+    times = [10 * hour, 12 * hour, 12 * hour, 11 * hour, 14 * hour]
+    for n, at in enumerate(times):
+        write_log(spark, envelope_rows([event(timestamp=at)], start_offset=n),
+                  os.path.join(scratch, "event_messages.parquet"))
+    got = S.stream_watermarked_counts(spark, scratch, files_per_batch=1).collect()
+    assert [(r.window_start, r.writes) for r in sorted(got)] == [
+        (_ts(10 * hour, 60_000), 1), (_ts(12 * hour, 60_000), 2)]
