@@ -1,9 +1,9 @@
 """Main text of web pages as the maximum-scoring run of words and tags.
 
 A page is read as a sequence of tags, which score negative, and words, which
-score positive unless a section around them is mostly boilerplate. One linear
-scan finds the contiguous region with the highest sum. How much a section
-counts is learned from labelled pages: those that mark their own content with
+score positive. Sections that are mostly boilerplate add nothing and are left
+out, wherever they stand. One linear scan finds the contiguous region with the
+highest sum. What counts as boilerplate is learned from labelled pages: those that mark their own content with
 ``article`` or ``main`` show which other sections lie outside of it.
 """
 
@@ -46,7 +46,10 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 @dataclass
 class Run:
-    """Text between two tags: its words' sections and the block it belongs to."""
+    """Text between two tags, its block, and the tags before it in the same sections.
+
+    Where a section begins or ends, a run without text holds the tags so far.
+    """
 
     text: str
     words: int
@@ -68,6 +71,10 @@ def runs(page: str) -> Iterator[Run]:
     """The page's text between tags, in order."""
     stack: list[tuple[str, str | None]] = []
     at = block = tags = 0
+
+    def edge() -> Run:
+        return Run("", 0, tuple(name for _, name in stack if name), False, block, tags)
+
     for match in [*TOKEN.finditer(page), None]:
         text = page[at:match.start() if match else len(page)]
         if text and not text.isspace():
@@ -83,6 +90,10 @@ def runs(page: str) -> Iterator[Run]:
         tag = (match[3] or "").lower()
         if not tag:
             continue
+        name = None if match[2] or tag in VOID or match[4].endswith("/") else section(tag, match[4])
+        if name and tags:
+            yield edge()
+            tags = 0
         tags += 1
         if tag == "br":
             yield Run(" ", 0, (), False, block, 0)
@@ -90,10 +101,13 @@ def runs(page: str) -> Iterator[Run]:
         if match[2]:
             for n in range(len(stack) - 1, -1, -1):
                 if stack[n][0] == tag:
+                    if any(name for _, name in stack[n:]):
+                        yield edge()
+                        tags = 0
                     del stack[n:]
                     break
         elif tag not in VOID and not match[4].endswith("/"):
-            stack.append((tag, section(tag, match[4])))
+            stack.append((tag, name))
 
 
 def learn(pages: Iterable[str]) -> dict[str, float]:
@@ -107,11 +121,11 @@ def learn(pages: Iterable[str]) -> dict[str, float]:
 
 
 def word_score(run: Run, weights: dict[str, float]) -> float:
-    """What one word of this run adds: negative if any section around it is boilerplate."""
+    """What one word of this run adds: nothing if any section around it is boilerplate."""
     for name in run.sections:
         tag, _, names = name.partition(" ")
         if weights.get(name, 0) < 0 or tag in BOILERPLATE or BOILERPLATE_NAME.search(names):
-            return -WORD_SCORE
+            return 0.0
     return WORD_SCORE
 
 
@@ -122,6 +136,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     best = total = 0.0
     start, region = 0, (0, 0)
     for n, (run, score) in enumerate(zip(found, scores)):
+        if not score:
+            continue
         total += TAG_COST * run.tags_before
         if total <= 0:
             total, start = 0.0, n

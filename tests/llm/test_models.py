@@ -77,6 +77,16 @@ def test_main_text(spark):
     assert main_text.extract(pages.limit(0), main_text.fit(pages.limit(0))).count() == 0
 
 
+def test_boilerplate_inside_an_article_cuts_nothing_off():
+    def words(name, count):
+        return " ".join([name] * count)
+
+    aside = "<aside>" + "<p><a href=x>advert</a></p>" * 60 + "</aside>"
+    for first, last in ((300, 40), (20, 300)):
+        page = f"<article><p>{words('first', first)}</p>{aside}<p>{words('last', last)}</p></article>"
+        assert main_text.main_text(page, {}) == f"{words('first', first)}\n{words('last', last)}"
+
+
 def test_sections_are_learned_from_marked_pages():
     page = "<div class=zone>{}</div><main><p>{}</p></main>".format("other words " * 9, "own words " * 9)
     weights = main_text.learn([page])
