@@ -44,6 +44,16 @@ TOKEN = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+@dataclass(eq=False)
+class Section:
+    """An element named like a section, and the words read in it so far."""
+
+    name: str
+    in_content: bool  # it stands inside an article or main element
+    words: int = 0
+    marked: int = 0  # words in article or main elements
+
+
 @dataclass
 class Run:
     """Text between two tags, its block, and the tags before it in the same sections.
@@ -53,14 +63,19 @@ class Run:
 
     text: str
     words: int
-    sections: tuple[str, ...]
+    sections: tuple[Section, ...]
     in_content: bool
     block: int
     tags_before: int
 
 
 def section(tag: str, attributes: str) -> str | None:
-    """What names an element as a section: its tag, with its class, id or role if any."""
+    """What names an element as a section: its tag, with its class, id or role if any.
+
+    ``html`` and ``body`` hold the whole page, so they are none.
+    """
+    if tag in ("html", "body"):
+        return None
     names = " ".join(" ".join(filter(None, m)) for m in NAMES.findall(attributes))
     if names:
         return f"{tag} {' '.join(names.lower().split())}"
@@ -69,18 +84,25 @@ def section(tag: str, attributes: str) -> str | None:
 
 def runs(page: str) -> Iterator[Run]:
     """The page's text between tags, in order."""
-    stack: list[tuple[str, str | None]] = []
+    stack: list[tuple[str, Section | None]] = []
     at = block = tags = 0
 
+    def in_content() -> bool:
+        return any(tag in CONTENT for tag, _ in stack)
+
     def edge() -> Run:
-        return Run("", 0, tuple(name for _, name in stack if name), False, block, tags)
+        return Run("", 0, tuple(own for _, own in stack if own), False, block, tags)
 
     for match in [*TOKEN.finditer(page), None]:
         text = page[at:match.start() if match else len(page)]
         if text and not text.isspace():
             text = html.unescape(text)
-            yield Run(text, len(text.split()), tuple(name for _, name in stack if name),
-                      any(tag in CONTENT for tag, _ in stack), block, tags)
+            run = Run(text, len(text.split()), tuple(own for _, own in stack if own), in_content(),
+                      block, tags)
+            for own in run.sections:
+                own.words += run.words
+                own.marked += run.words * run.in_content
+            yield run
             tags = 0
         elif text:
             yield Run(" ", 0, (), False, block, 0)
@@ -101,13 +123,13 @@ def runs(page: str) -> Iterator[Run]:
         if match[2]:
             for n in range(len(stack) - 1, -1, -1):
                 if stack[n][0] == tag:
-                    if any(name for _, name in stack[n:]):
+                    if any(own for _, own in stack[n:]):
                         yield edge()
                         tags = 0
                     del stack[n:]
                     break
         elif tag not in VOID and not match[4].endswith("/"):
-            stack.append((tag, name))
+            stack.append((tag, Section(name, in_content()) if name else None))
 
 
 def learn(pages: Iterable[str]) -> dict[str, float]:
@@ -115,24 +137,38 @@ def learn(pages: Iterable[str]) -> dict[str, float]:
     inside, outside = Counter(), Counter()
     for page in pages:
         for run in runs(page):
-            for name in set(run.sections):
+            for name in {own.name for own in run.sections}:
                 (inside if run.in_content else outside)[name] += run.words
     return {name: -WORD_SCORE for name in outside if outside[name] > 3 * inside[name]}
 
 
-def word_score(run: Run, weights: dict[str, float]) -> float:
-    """What one word of this run adds: nothing if any section around it is boilerplate."""
-    for name in run.sections:
-        tag, _, names = name.partition(" ")
-        if weights.get(name, 0) < 0 or tag in BOILERPLATE or BOILERPLATE_NAME.search(names):
-            return 0.0
-    return WORD_SCORE
+def boilerplate(name: str, weights: dict[str, float]) -> bool:
+    """Whether a section of this name is boilerplate on most pages."""
+    tag, _, names = name.partition(" ")
+    return weights.get(name, 0) < 0 or tag in BOILERPLATE or bool(BOILERPLATE_NAME.search(names))
+
+
+def word_scores(found: list[Run], weights: dict[str, float]) -> list[float]:
+    """What one word of each run adds: nothing if any section around it is boilerplate.
+
+    A section around most of the page's article or main element is a wrapper,
+    whatever its name; without such an element, one around most of the words.
+    """
+    words = sum(run.words for run in found)
+    marked = sum(run.words for run in found if run.in_content)
+    known: dict[Section, bool] = {}
+    for run in found:
+        for own in run.sections:
+            if own not in known:
+                most = 2 * own.marked > marked if marked else 2 * own.words > words
+                known[own] = boilerplate(own.name, weights) and (own.in_content or not most)
+    return [0.0 if any(known[own] for own in run.sections) else WORD_SCORE for run in found]
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the highest-scoring region: a line for each block, white space made single."""
     found = list(runs(page or ""))
-    scores = [word_score(run, weights) for run in found]
+    scores = word_scores(found, weights)
     best = total = 0.0
     start, region = 0, (0, 0)
     for n, (run, score) in enumerate(zip(found, scores)):

@@ -87,6 +87,15 @@ def test_boilerplate_inside_an_article_cuts_nothing_off():
         assert main_text.main_text(page, {}) == f"{words('first', first)}\n{words('last', last)}"
 
 
+def test_a_wrapper_named_like_boilerplate_keeps_its_text():
+    text = " ".join(["word"] * 50)
+    page = "{}<nav>Home</nav><{}><p>" + text + "</p><div class=share>Share this</div></{}>{}"
+    for before, after in (("<body class='no sidebar'>", "</body>"), ("<form>", "</form>"),
+                          ("<div class='page with-banner'>", "</div>")):
+        for tag in ("article", "div"):
+            assert main_text.main_text(page.format(before, tag, tag, after), {"form": -1.0}) == text
+
+
 def test_sections_are_learned_from_marked_pages():
     page = "<div class=zone>{}</div><main><p>{}</p></main>".format("other words " * 9, "own words " * 9)
     weights = main_text.learn([page])
