@@ -17,6 +17,7 @@ CONTEXT = 32  # ids that a window holds
 FRESH = 24  # of these, ids that no window before has scored
 BATCH = 128
 NEIGHBOURS = 64
+BESIDE = 2 * NEIGHBOURS + 2  # the frequent ids and all others, before and after an id
 AT_ONCE = 64  # windows scored together, so that their scores stay in the processor's cache
 BITS = np.float32(1 / np.log(2))
 
@@ -33,20 +34,27 @@ def windows(classes: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(line, CONTEXT + 1)[::FRESH]
 
 
-def group_ids(documents: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
-    """A class for each id, from all ids' ``counts`` and the neighbours in ``documents``."""
+def neighbour_columns(counts: np.ndarray) -> np.ndarray:
+    """Each id's column as a neighbour: one for each of the most frequent, one for the others."""
+    columns = np.full(len(counts), NEIGHBOURS)
+    columns[np.argsort(-counts, kind="stable")[:NEIGHBOURS]] = np.arange(NEIGHBOURS)
+    return columns
+
+
+def neighbours(ids: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Places in a flat table of ids by ``BESIDE`` columns, one for each neighbour of each id."""
+    return np.concatenate([ids[1:] * BESIDE + columns[ids[:-1]],
+                           ids[:-1] * BESIDE + NEIGHBOURS + 1 + columns[ids[1:]]])
+
+
+def group_ids(beside: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A class for each id, from all ids' ``counts`` and how often each neighbour is ``beside`` them."""
     order = np.argsort(-counts, kind="stable")
     single = CLASSES - GROUPED
     classes = np.zeros(len(counts), np.int64)
     classes[order[:single]] = np.arange(single)
     rest = order[single:]
-    known = np.full(len(counts), NEIGHBOURS)
-    known[order[:NEIGHBOURS]] = np.arange(NEIGHBOURS)
-    beside = np.zeros((len(counts), 2 * NEIGHBOURS + 2), np.float32)
-    for ids in documents:
-        np.add.at(beside, (ids[1:], known[ids[:-1]]), 1)
-        np.add.at(beside, (ids[:-1], NEIGHBOURS + 1 + known[ids[1:]]), 1)
-    usual = beside.sum(0) / max(1.0, float(beside.sum()))
+    usual = (beside.sum(0, dtype=np.float64) / max(1.0, beside.sum(dtype=np.float64))).astype(np.float32)
     points = np.sqrt((beside[rest] + 5 * usual) / (beside[rest].sum(1, keepdims=True) + 5))
     weight = (counts[rest] + 1e-3).astype(np.float32)
     random = np.random.default_rng(0)
@@ -149,6 +157,12 @@ class Network:
         for step in range(steps if len(rows) else 0):
             self.train(rows[random.integers(0, len(rows), BATCH)], rate * (1 - 0.9 * step / steps))
 
+    def read(self, rows: np.ndarray, rate: float) -> None:
+        """Train once on every row, in mixed order; the rate falls with the steps made so far."""
+        mixed = np.random.default_rng(self.steps).permutation(len(rows))
+        for part in np.array_split(mixed, -(-len(rows) // BATCH)) if len(rows) else []:
+            self.train(rows[part], rate / (1 + self.steps / 100) ** 0.5)
+
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural log probability of each fresh target; 0 where there is none.
 

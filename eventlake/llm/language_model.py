@@ -2,15 +2,16 @@
 
 The corpus is read twice: once to count its words, once to look up frequent
 words and turn texts into subword ids, which are stored. Counts of the other
-words are joined in. The network starts from a bounded sample of documents and
-is then trained further by every task on its own training documents; the mean
-of the results is used. How ids divide their class is counted over all
-training documents.
+words are joined in. The network starts from a bounded sample of documents; then
+every task trains it further on all of its own training documents, and the mean
+of the results is used. Which ids form a class, and how they divide it, is
+counted over all training documents.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -19,14 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .attention import BATCH, CLASSES, Network, group_ids, windows
+from .attention import (BATCH, BESIDE, CLASSES, Network, group_ids, neighbour_columns, neighbours,
+                        windows)
 from .common import LOWER_BYTES, map_rows, stored
 from .tokens import Remembered, text_encoder
 
 FREQUENT = 300_000  # words whose counts every task holds, 5 MB
 START_DOCUMENTS = 2000
 START_STEPS = 1200
-TASK_STEPS = 40
+MIXED = 64 * BATCH  # windows that a task holds, to train on them in mixed order
 IDS = 65_536
 END_ID = 49_407
 END_WORD = b"\n"  # no word holds white space
@@ -111,53 +113,66 @@ def as_ids(column) -> list[np.ndarray]:
     return [np.frombuffer(value, "<u2").astype(np.int64) for value in column.to_pylist()]
 
 
-def fit(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The network's weights, each id's class and each id's log share of its class."""
-    training = encoded.filter("not held_out").select("ids", "row")
+def count_places(rows: DataFrame, places, size: int) -> np.ndarray:
+    """How often ``places(ids)`` names each of ``size`` places, over the ids of all ``rows``.
 
-    def count(batches):
-        total = np.zeros(IDS, np.int64)
+    At most ``size`` sums reach the driver, however many rows there are.
+    """
+    def run(batches):
+        total = np.zeros(size, np.int64)
         for batch in batches:
             for ids in as_ids(batch.column(0)):
-                total += np.bincount(ids, minlength=IDS)
+                np.add.at(total, places(ids), 1)
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
 
-    # At most as many rows as the vocabulary has ids.
-    totals = training.mapInArrow(count, "id long, n long").groupBy("id").agg(
+    sums = rows.select("ids").mapInArrow(run, "place long, n long").groupBy("place").agg(
         F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(IDS, np.int64)
-    counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
+    counts = np.zeros(size, np.int64)
+    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def refine(network: Network, documents: Iterable[np.ndarray]) -> int:
+    """Train on every window of the ``documents``' classes; returns how many there were."""
+    held: list[np.ndarray] = []
+    waiting = seen = 0
+    for classes in documents:
+        held.append(windows(classes))
+        waiting += len(held[-1])
+        if waiting >= MIXED:
+            network.read(np.concatenate(held), 0.001)
+            seen, waiting, held = seen + waiting, 0, []
+    if held:
+        network.read(np.concatenate(held), 0.001)
+    return seen + waiting
+
+
+def fit(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The network's weights, each id's class and each id's log share of its class."""
+    training = encoded.filter("not held_out").select("ids", "row")
+
+    counts = count_places(training, lambda ids: ids, IDS)
+    columns = neighbour_columns(counts)
+    beside = count_places(training, lambda ids: neighbours(ids, columns), IDS * BESIDE)
+    classes = group_ids(beside.reshape(IDS, BESIDE).astype(np.float32), counts)
     sample = as_ids(training.orderBy(F.xxhash64("row"), "row").limit(START_DOCUMENTS).toArrow()["ids"])
-    classes = group_ids(sample, counts)
     sizes = np.bincount(classes, weights=counts + 1, minlength=CLASSES)
     network = Network(shares=sizes / sizes.sum())
     if sample:
         network.fit(np.concatenate([windows(classes[ids]) for ids in sample]), START_STEPS, 0.01)
     start = network.flat()
 
-    def refine(batches):
+    def further(batches):
         own = Network(start)
-        held: list[np.ndarray] = []
-        room = TASK_STEPS * BATCH
-        random = np.random.default_rng(0)
-        seen = 0
-        for batch in batches:  # an even choice of the task's windows, of bounded size
-            for ids in as_ids(batch.column(0)):
-                for row in windows(classes[ids]):
-                    seen += 1
-                    if len(held) < room:
-                        held.append(row)
-                    elif (place := int(random.random() * seen)) < room:
-                        held[place] = row
-        if held:
-            own.fit(np.array(held), TASK_STEPS, 0.001)
+        seen = refine(own, (classes[ids] for batch in batches for ids in as_ids(batch.column(0))))
+        if seen:
             values = own.flat().astype(np.float64) * seen
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(values) + 1)), pa.array(np.append(values, seen))],
                 names=["place", "value"])
 
-    means = training.mapInArrow(refine, "place long, value double").groupBy("place").agg(
+    means = training.mapInArrow(further, "place long, value double").groupBy("place").agg(
         F.sum("value").alias("value")).toArrow()
     weights = start
     if len(means):

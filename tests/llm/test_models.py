@@ -60,6 +60,27 @@ def test_network_learns_an_order_and_scores_each_id_once():
     assert network.log_probabilities(rows).sum() > 0.2 * before
 
 
+def test_every_window_is_trained_on_once(monkeypatch):
+    trained = []
+    monkeypatch.setattr(attention.Network, "train", lambda self, rows, rate: trained.append(rows))
+    documents = [np.arange(n, n + 5000) % 250 for n in range(60)]
+    network = attention.Network(shares=np.full(attention.CLASSES, 1 / attention.CLASSES))
+    seen = language_model.refine(network, documents)
+    want = np.concatenate([attention.windows(classes) for classes in documents])
+    assert seen == len(want) > 10_000
+    assert Counter(map(bytes, np.concatenate(trained))) == Counter(map(bytes, want))
+
+
+def test_neighbours_are_counted_in_all_documents(spark):
+    texts = [np.array([n, n + 1, 5, n], "<u2") for n in range(2500)]
+    rows = spark.createDataFrame([(bytearray(ids.tobytes()),) for ids in texts], "ids binary").repartition(3)
+    columns = np.arange(3000) % attention.NEIGHBOURS
+    got = language_model.count_places(
+        rows, lambda ids: attention.neighbours(ids, columns), 3000 * attention.BESIDE)
+    assert got.sum() == 6 * len(texts)
+    assert (got.reshape(3000, -1)[:2501].sum(1) > 0).all()
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <nav><a href="/">Home</a> <a href="/x">More</a></nav><div class="ad">Buy now, buy very cheap things here</div>
 <article><h1>A &amp; B</h1><p>First  <b>bold</b>\nline of the text.<p>Second one,<br>still the same.
