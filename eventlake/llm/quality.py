@@ -35,6 +35,7 @@ class Model:
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    learned: bool = True  # false without labelled texts of both kinds
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -99,7 +100,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         texts[chosen[row["doc_id"]]].append(row["text"].encode())
     texts = {quality: list(dict.fromkeys(found)) for quality, found in texts.items()}
     if not (len(texts[0]) > 1 and len(texts[1]) > 1):
-        return Model(b"", b"", np.zeros(4), np.ones(4), np.zeros(5))
+        return Model(b"", b"", np.zeros(4), np.ones(4), np.zeros(5), learned=False)
     good, bad = (build_dictionary(texts[quality][::2]) for quality in (1, 0))
     tools = compressor(good), compressor(bad)
     points = [(measures(text, *tools), quality) for quality in (0, 1) for text in texts[quality][1::2]]
@@ -130,7 +131,13 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """Rows of ``docs`` whose text scores at least ``threshold``, decided where they are read."""
+    """Rows of ``docs`` whose text scores at least ``threshold``, decided where they are read.
+
+    A model that learned nothing can't tell bad text, so all rows stay.
+    """
+    if not model.learned:
+        return docs
+
     def run(batches):
         tools = compressor(model.good), compressor(model.bad)
         for batch in batches:

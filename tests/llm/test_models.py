@@ -33,6 +33,13 @@ def test_quality_tells_unseen_texts_apart(spark, docs):
     assert {r.score for r in quality.score_documents(docs, nothing).collect()} == {0.5}
 
 
+def test_without_labels_of_both_kinds_all_rows_stay(spark, docs):
+    ids = docs.filter("doc_id < 40").select("doc_id")
+    for labels in (ids.limit(0), ids):
+        model = quality.fit(docs, labels.withColumn("quality", F.lit(1)))
+        assert quality.keep_good(docs, model).count() == docs.count()
+
+
 def test_baseline_equals_word_counts(docs, word_vocabulary, monkeypatch):
     monkeypatch.setattr(language_model, "START_STEPS", 20)
     monkeypatch.setattr(language_model, "FREQUENT", 5)
