@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from ..sources.tables import read_table
 from . import (decontamination, exact_duplicates, language_model, main_text, near_duplicates,
-               packing, quality, sharding, token_counts, token_files)
+               packing, quality, sharding, token_counts, token_files, url_filter, whitening)
 from .common import stored
 from .tokens import tokenizer_file
 
@@ -96,3 +96,20 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = token_counts.count_tokens(read_table(spark, sf_dir, "documents"),
                                        tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > LONG_TEXT)
+
+
+# Where pages are fetched from: a host with its subdomains, and the start of a path.
+PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page's address; the addresses that rules decide teach the trees."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    model = url_filter.fit(url_filter.ruled_addresses(pages, PAGE_RULES))
+    return url_filter.judge(pages, PAGE_RULES, model).select(
+        "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the four leading components, each with variance 1."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", 4)
