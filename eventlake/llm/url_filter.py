@@ -147,7 +147,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> UrlModel:
     trees = (GBTClassifier(featuresCol="_features", labelCol="_label", predictionCol="_predicted",
                            maxIter=TREES, maxDepth=DEPTH, seed=7)
              .setProbabilityCol("_probability").setRawPredictionCol("_raw"))
-    return UrlModel(trees.fit(with_features(rows, "url", shares, average)), shares, average)
+    examples = with_features(rows, "url", shares, average).select("_features", "_label")
+    return UrlModel(trees.fit(stored(examples, "address_features")), shares, average)
 
 
 def block_score(addresses: DataFrame, model: UrlModel) -> DataFrame:
