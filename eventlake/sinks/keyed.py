@@ -40,6 +40,17 @@ def write_batch(df: DataFrame, root: str, run: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, run, batch_id))
 
 
+def keep_batch(df: DataFrame, root: str, run: str, batch_id: int) -> DataFrame:
+    """Write a batch unless it is already complete; return the stored rows.
+
+    For steps that a restarted job must not redo with a newer input.
+    """
+    spark, folder = df.sparkSession, batch_folder(root, run, batch_id)
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch` under ``root`` (empty if none)."""
     if not files.glob(spark, f"{root}/run=*/batch=*/_SUCCESS"):

@@ -22,7 +22,7 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> Data
     The topic filter reaches the Parquet scan, and a log written with
     ``partitionBy("topic")`` is pruned to that folder.
     """
-    log = spark.read.schema(ENVELOPE).parquet(path)
+    log = spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE.names)
     return log.filter(F.col("topic") == topic) if topic else log
 
 
@@ -44,7 +44,7 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    log = reader.parquet(path)
+    log = reader.parquet(path).select(*ENVELOPE.names)
     return log.filter(F.col("topic") == topic) if topic else log
 
 

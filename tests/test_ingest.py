@@ -99,9 +99,13 @@ def test_skip_mode_records_failed_batch(spark, scratch):
     job.start(stream_topic(spark, folder, "events")).awaitTermination()
     (row,) = job.statuses(spark).collect()
     assert (row.status, row.row_count) == ("failed", 5) and row.inserted > 0
+    assert job.retry(spark) == 1  # fails again, and must lose nothing
+    (row,) = job.statuses(spark).collect()
+    assert (row.status, row.row_count) == ("failed", 5)
     job.after_write = None
     assert job.retry(spark) == 1 and job.retry(spark) == 0
-    assert [r.status for r in job.statuses(spark).collect()] == ["ok"]
+    assert [(r.status, r.row_count) for r in job.statuses(spark).collect()] == [("ok", 5)]
+    assert rows_of(job.table_rows(), COLS) == sorted(EXPECTED, key=repr)
 
 
 def test_compacting_again_after_a_crash_loses_nothing(spark, scratch):
