@@ -17,9 +17,9 @@ import argparse
 import inspect
 import sys
 
-from .plans import analytics, blocks, delivery, events, log, profiles, streams
+from .plans import analytics, blocks, delivery, events, flows, log, profiles, streams
 
-MODULES = [events, analytics, log, delivery, profiles, streams, blocks]
+MODULES = [events, analytics, log, delivery, profiles, flows, streams, blocks]
 
 
 def jobs() -> dict:

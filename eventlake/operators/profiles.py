@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.documents import ARRAY, OBJECT, at, display, kind, text, truthy
 from ..functions.jsonfn import encode_json
-from ..schemas import USER_PATHS
+from ..schemas import CONTACT_FIELDS, USER_PATHS
 
 # Output field -> document path, shared by the strict and lenient profiles.
 PROFILE_PATHS = [
@@ -135,6 +135,16 @@ def strict_address() -> Column:
     return F.format_string("%s %s, %s, %s, %s", *parts)
 
 
+def _strict_columns(address: Column) -> tuple[list[Column], Column]:
+    """The eleven fields as text, and the published JSON with the postcode in its JSON type."""
+    fields, payload = [], []
+    for name, path in PROFILE_PATHS:
+        out = "post_code" if name == "postcode" else name
+        fields.append((address if path is None else _leaf_text(path)).alias(out))
+        payload.append((address if path is None else _l(path)).alias(out))
+    return fields, encode_json(F.struct(*payload))
+
+
 def strict_profile(df: DataFrame, keep: list[str]) -> DataFrame:
     """Strict profiles of records that pass :func:`strict_ok`.
 
@@ -144,16 +154,18 @@ def strict_profile(df: DataFrame, keep: list[str]) -> DataFrame:
     rows = navigate(df)
     rows = keep_where(rows, strict_ok(), [*map(F.col, keep), *map(F.col, _staged(rows)),
                                          strict_address().alias("_address")])
-    fields, payload = [], []
-    for name, path in PROFILE_PATHS:
-        out = "post_code" if name == "postcode" else name
-        if path is None:
-            fields.append(F.col("_address").alias(out))
-            payload.append(F.col("_address").alias(out))
-        else:
-            fields.append(_leaf_text(path).alias(out))
-            payload.append(_l(path).alias(out))
-    return rows.select(*keep, *fields, encode_json(F.struct(*payload)).alias("payload"))
+    fields, payload = _strict_columns(F.col("_address"))
+    return rows.select(*keep, *fields, payload.alias("payload"))
+
+
+def strict_outcome(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Every record once: its strict ``profile`` (fields and payload), or null and the ``reason``."""
+    rows = navigate(df)
+    rows = rows.select("*", reject_reason(strict_ok()).alias("reason"),
+                       strict_address().alias("_address"))
+    fields, payload = _strict_columns(F.col("_address"))
+    return rows.select(*keep, "reason", F.when(
+        F.col("reason").isNull(), F.struct(*fields, payload.alias("payload"))).alias("profile"))
 
 
 # -- lenient --------------------------------------------------------------
@@ -225,11 +237,25 @@ def contact_profile(df: DataFrame, keep: list[str]) -> DataFrame:
                              _l(email).alias("email"))).alias("payload")])
 
 
-def profile_rejects(df: DataFrame, keep: list[str], mode: str) -> DataFrame:
-    """Records a flattener does not emit, with the reason."""
-    shape_ok = {"strict": strict_ok, "lenient": lenient_ok, "contact": contact_ok}[mode]()
-    reason = (F.when(F.col("doc").isNull(), "not_json_object")
-              .when(~F.col("_results_ok"), "no_results")
-              .when(F.col("_uk") != OBJECT, "result_not_object")
-              .when(~shape_ok, "bad_shape"))
-    return keep_where(navigate(df), reason.isNotNull(), [*map(F.col, keep), reason.alias("reason")])
+# -- what a flow sends --------------------------------------------------------
+
+def sent_record(kind: str) -> tuple[Column, Column]:
+    """For navigated records: whether a flow of ``kind`` (strict, contact or lenient) sends
+    one, and its JSON text."""
+    if kind == "strict":
+        return strict_ok(), _strict_columns(strict_address())[1]
+    if kind == "contact":
+        return contact_ok(), encode_json(F.struct(*[
+            _l(path).alias(name) for name, path in PROFILE_PATHS if name in CONTACT_FIELDS]))
+    return lenient_ok(), encode_json(F.struct(*[
+        (lenient_address() if path is None else _l(path)).alias(name)
+        for name, path in PROFILE_PATHS]), pretty=True)
+
+
+def reject_reason(shape_ok: Column) -> Column:
+    """Why a navigated record is not emitted; null if it is."""
+    return (F.when(F.col("doc").isNull(), "not_json_object")
+            .when(~F.coalesce(F.col("_results_ok"), F.lit(False)), "no_results")
+            .when(F.col("_uk") != OBJECT, "result_not_object")
+            .when(~F.coalesce(shape_ok, F.lit(False)), "bad_shape"))
+

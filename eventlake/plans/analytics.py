@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import MS_PER_MINUTE, day_of_millis, monday_of, month_of_millis
+from ..functions.time import MS_PER_DAY, MS_PER_MINUTE, day_of_millis, monday_of, month_of_millis
 from ..operators.quantiles import kth_smallest
-from ..operators.sequence import gap_sessions, with_previous
+from ..operators.sequence import gap_sessions, next_marked, with_previous
 from ..operators.stage import materialize
 from ..session import work_dir
 from ..sources.tables import read_stored_events
@@ -325,3 +325,22 @@ def user_activity_segments(spark: SparkSession, base_dir: str, k: int = 4,
         "user_id", F.col("segment").cast("int").alias("segment"), "events", "active_days",
         "click_share", "view_share", "purchase_share", "mean_value")
 
+
+def purchase_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each purchase with the clicks and views that led to it since the user's previous one.
+
+    Every click or view belongs to its user's next purchase; those after the last one
+    belong to none.
+    """
+    bought = F.col("action") == "purchase"
+    rows = final_event_table(spark, base_dir).filter(
+        F.col("action").isin("click", "view", "purchase")).select(
+        "user_id", "timestamp", "action", "value")
+    steps = next_marked(rows, "user_id", "timestamp", bought, MS_PER_DAY, name="purchase")
+    started = F.min(F.when(~bought, F.col("timestamp")))
+    return (steps.filter("purchase IS NOT NULL").groupBy("user_id", "purchase")
+            .agg(F.max(F.when(bought, F.col("value"))).alias("value"),
+                 F.count_if(F.col("action") == "click").alias("clicks"),
+                 F.count_if(F.col("action") == "view").alias("views"), started.alias("started_at"))
+            .select("user_id", F.col("purchase").alias("timestamp"), "value", "clicks", "views", "started_at",
+                    (F.col("purchase") - F.col("started_at")).alias("duration_ms")))

@@ -6,13 +6,14 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.jsonfn import encode_json
-from ..functions.time import MS_PER_HOUR, floor_ts
+from ..functions.time import MS_PER_HOUR, day_of_ts, floor_ts
 from ..operators.decode import rejected
 from ..operators.latest import latest_by_key
 from ..operators.metrics import batch_counts
@@ -23,10 +24,12 @@ from ..sinks.catalog import create_event_table as ensure_event_table
 from ..sinks.catalog import point_event_table
 from ..sinks.external import BindingSession, write_rows
 from ..sinks.keyed import batch_folder
-from ..sinks.topic import write_topic
+from ..sinks.topic import read_forwarded, write_topic
 from ..sources.tables import read_stored_events, table_path
-from ..sources.topic import stream_topic
+from ..sources.topic import read_topic, stream_topic
+from ..streaming.daily import DailyIngest
 from ..streaming.ingest import EventIngest, event_table
+from ..streaming.routing import Routes, TopicRouter
 from .common import (EVENTS_TOPIC, decoded_events, decoded_log, final_event_table,
                      log_path, valid_writes)
 
@@ -51,7 +54,18 @@ def event_rejects_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     Invalid rows are picked before copies are removed, so only rejected
     payloads take part in the shuffle.
     """
-    return rejected(decoded_log(spark, base_dir)).dropDuplicates(["partition", "offset"])
+    return rejected(decoded_log(spark, base_dir)).drop("msg_ts").dropDuplicates(["partition", "offset"])
+
+
+def replay_rejected_events(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Repair rejected messages whose fields only have the wrong type, and write them to the table.
+
+    The log is ingested first (see :func:`run_event_ingest`). A repaired message takes its
+    old place in the write order, so it never undoes a newer write.
+    """
+    job = run_event_ingest(spark, base_dir, "replay_rejected_events", state=state)
+    return job.replay_rejects(spark).select(
+        "partition", "offset", "outcome", "user_id", "timestamp", "value")
 
 
 def event_batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,6 +107,40 @@ def event_ingest(spark: SparkSession, base_dir: str, state: str | None = None,
         *EVENT_TABLE_COLUMNS)
 
 
+def ingest_daily_runs(spark: SparkSession, base_dir: str, state: str | None = None,
+                      table: str = "eventlake.daily_events") -> DataFrame:
+    """Ingest the events topic in one run for each day of arrival, and report what each run did.
+
+    Only days without a finished run in folder ``state`` are run. Catalog table ``table``
+    shows the rows as of the last run.
+    """
+    log = read_topic(spark, log_path(base_dir), EVENTS_TOPIC)
+    job = DailyIngest(spark, state or work_dir(spark, "ingest_daily_runs"),
+                      table_path(base_dir, "stored_events"), table)
+    days = log.select(day_of_ts("timestamp").alias("run_day")).distinct().join(
+        job.runs(), "run_day", "left_anti")
+    for (day,) in days.orderBy("run_day").collect():  # one row for each day not run yet
+        start = F.lit(f"{day} 00:00:00+00:00").cast("timestamp")
+        end = F.lit(f"{day + dt.timedelta(days=1)} 00:00:00+00:00").cast("timestamp")
+        job.run(log.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end)), day)
+    return job.runs().drop("snapshot")
+
+
+def route_events_topic(spark: SparkSession, base_dir: str, log: str | None = None,
+                       state: str | None = None, routes: Routes = Routes()) -> DataFrame:
+    """Split the events topic into topics for valid events, contact records and rejects.
+
+    The topics are part of the log folder ``log``; progress is kept in ``state``. Returns the
+    messages as they lie in the new topics, with the position each came from.
+    """
+    state = (state or work_dir(spark, "route_events_topic")).rstrip("/")
+    log = log or f"{state}/topics"
+    router = TopicRouter(log, f"{state}/checkpoint", routes)
+    router.start(stream_topic(spark, log_path(base_dir), EVENTS_TOPIC)).awaitTermination()
+    return read_forwarded(spark, log).filter("source_offset IS NOT NULL").select(
+        "source_partition", "source_offset", "topic", "partition", "offset", "value")
+
+
 def event_ingest_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest, then replay the whole topic with a fresh checkpoint into the same table.
 

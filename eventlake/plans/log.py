@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsonfn import decode_json, object_keys
@@ -199,18 +199,22 @@ def value_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 CONTACT_SCHEMA = "first_name string, last_name string, email string"
 
 
-def misrouted_contacts_of(messages: DataFrame) -> DataFrame:
-    """Contact records among events-topic messages: objects with no event key field
-    (user_id, timestamp, value) and at least one contact field."""
-    text = payload_text("value")
+def is_contact(text: Column) -> Column:
+    """Whether a payload is a contact record: an object with no event key field (user_id,
+    timestamp, value) and at least one contact field."""
     keys = object_keys(text)
 
-    def has(name: str) -> F.Column:
+    def has(name: str) -> Column:
         return F.array_contains(keys, name)
 
-    is_contact = (keys.isNotNull() & ~has("user_id") & ~has("timestamp") & ~has("value")
-                  & (has("first_name") | has("last_name") | has("email")))
-    return (messages.filter(is_contact)
+    return (keys.isNotNull() & ~has("user_id") & ~has("timestamp") & ~has("value")
+            & (has("first_name") | has("last_name") | has("email")))
+
+
+def misrouted_contacts_of(messages: DataFrame) -> DataFrame:
+    """Contact records among events-topic messages, with their fields."""
+    text = payload_text("value")
+    return (messages.filter(is_contact(text))
             .select("partition", "offset", F.inline(F.array(decode_json(text, CONTACT_SCHEMA))))
             .select("partition", "offset", *CONTACT_FIELDS))
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.documents import NULL, OBJECT, with_document
-from ..functions.jsonfn import decode_json_text, object_keys
 from ..functions.time import day_of_ts
 from ..operators.components import connected_components
+from ..operators.decode import decode_profiles
 from ..operators.latest import latest_by_key
 from ..operators.profiles import (contact_profile, lenient_profile, navigate,
-                                  profile_rejects, strict_profile)
+                                  strict_outcome, strict_profile)
 from ..operators.quantiles import kth_smallest
 from ..operators.sequence import with_previous
 from ..operators.stage import materialize
@@ -29,8 +29,8 @@ from ..sinks.keyed import KeyedTable
 from ..sinks.topic import write_topic
 from ..sources.http import fetch_documents
 from ..sources.tables import read_table
-from ..sources.topic import payload_text, read_topic
-from .common import USERS_TOPIC, log_path
+from ..sources.topic import read_topic
+from .common import EVENTS_TOPIC, USERS_TOPIC, log_path
 from .log import misrouted_contacts_of
 
 ATTEMPT = ["request_id", "attempt"]
@@ -62,20 +62,23 @@ def flow_records(spark: SparkSession, base_dir: str, flow: str,
                  flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``flatten`` makes of one flow's responses, each attempt once.
 
-    Bodies are flattened where they are read, so only the short records are
-    shuffled to pick the flow and to remove copies.
+    Only the flow's own bodies are parsed; copies are removed from the short records.
     """
+    return flatten(flow_responses(spark, base_dir, flow)).dropDuplicates(KEEP)
+
+
+def flow_responses(spark: SparkSession, base_dir: str, flow: str) -> DataFrame:
+    """Response rows of one flow's requests, copies included."""
     wanted = requests_table(spark, base_dir).filter(F.col("flow") == flow).select("request_id")
-    return (flatten(read_table(spark, base_dir, "api_responses"))
-            .join(wanted, "request_id", "left_semi").dropDuplicates(KEEP))
+    return read_table(spark, base_dir, "api_responses").join(wanted, "request_id", "left_semi")
 
 
 # -- the three flows --------------------------------------------------------
 
-def strict_profiles_of(responses: DataFrame) -> DataFrame:
+def strict_profiles_of(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Strict profiles of responses with a body (the status is not looked at)."""
     docs = with_document(responses.filter(F.col("body").isNotNull()))
-    return strict_profile(docs, KEEP)
+    return strict_profile(docs, keep or KEEP)
 
 
 def contacts_of(responses: DataFrame) -> DataFrame:
@@ -88,38 +91,39 @@ def lenient_profiles_of(responses: DataFrame, extra: dict[str, str] | None = Non
                            extra=extra)
 
 
-def _published(spark: SparkSession, rows: DataFrame, work: str, topic: str,
-               payload: str) -> DataFrame:
-    """Write the flow's rows as a table, publish their payloads, return the table.
-
-    The rows are computed once: the topic is written from the stored table.
-    """
-    rows.write.parquet(f"{work}/records")
-    stored = spark.read.parquet(f"{work}/records")
+def _published(stored: DataFrame, log: str, topic: str) -> DataFrame:
+    """Append the stored rows' payloads to ``topic`` of the file-backed log, return the rows."""
     order = F.col("request_id") * F.lit(100) + F.col("attempt")
-    write_topic(stored, f"{work}/topic", topic, payload, order)
+    write_topic(stored, log, topic, "payload", order)
     return stored
 
 
-def publish_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_profiles(spark: SparkSession, base_dir: str, log: str | None = None,
+                     topic: str = USERS_TOPIC) -> DataFrame:
     """Strict profiles of the publish_profiles flow, published to users_created.
 
-    Records that fail the strict shape are written beside the published ones,
-    with their reason; the job goes on.
+    ``log`` is the folder of a topic log to append to, by default a new one. Every body is
+    parsed once: profiles and the records that fail the strict shape, which lie beside them
+    with their reason, come from one stored result.
     """
     work = work_dir(spark, "publish_profiles")
-    flow_records(spark, base_dir, "publish_profiles", lambda responses: profile_rejects(
-        with_document(responses.filter(F.col("body").isNotNull())), KEEP, "strict")
-    ).write.parquet(f"{work}/rejects")
-    rows = flow_records(spark, base_dir, "publish_profiles", strict_profiles_of).select(
-        *KEEP, *STRICT_PROFILE_FIELDS, "payload")
-    return _published(spark, rows, work, USERS_TOPIC, "payload")
+    flow_records(spark, base_dir, "publish_profiles", lambda responses: strict_outcome(
+        with_document(responses.filter(F.col("body").isNotNull())), KEEP)
+    ).write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    rows = outcomes.filter("reason IS NULL").select(*KEEP, "profile.*")
+    return _published(rows, log or f"{work}/topic", topic)
+
 
+def publish_contacts(spark: SparkSession, base_dir: str, log: str | None = None,
+                     topic: str = EVENTS_TOPIC) -> DataFrame:
+    """Contact records of the publish_contacts flow, published to topic events.
 
-def publish_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contact records of the publish_contacts flow, published to topic events."""
-    rows = flow_records(spark, base_dir, "publish_contacts", contacts_of)
-    return _published(spark, rows, work_dir(spark, "publish_contacts"), "events", "payload")
+    ``log`` is the folder of a topic log to append to, by default a new one.
+    """
+    work = work_dir(spark, "publish_contacts")
+    flow_records(spark, base_dir, "publish_contacts", contacts_of).write.parquet(f"{work}/records")
+    return _published(spark.read.parquet(f"{work}/records"), log or f"{work}/topic", topic)
 
 
 def export_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,9 +408,6 @@ def users_created_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Numbers keep the digits they were written with.
     """
-    text = payload_text("value")
-    return (read_topic(spark, log_path(base_dir), USERS_TOPIC)
-            .select("partition", "offset", object_keys(text).isNotNull().alias("is_object"),
-                    F.inline(F.array(decode_json_text(text, STRICT_PROFILE_FIELDS))))
-            .dropDuplicates(["partition", "offset"]))
+    return (decode_profiles(read_topic(spark, log_path(base_dir), USERS_TOPIC))
+            .drop("msg_ts", "payload").dropDuplicates(["partition", "offset"]))
 

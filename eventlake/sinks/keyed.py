@@ -40,6 +40,14 @@ def write_batch(df: DataFrame, root: str, run: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, run, batch_id))
 
 
+def write_row(spark: SparkSession, values: Sequence, schema: T.StructType, root: str, run: str,
+              batch_id: int) -> None:
+    """Write one row as a batch; it is made in the JVM, so no Python worker starts for it."""
+    row = spark.range(0, 1, 1, 1).select(*[
+        F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(values, schema.fields)])
+    write_batch(row, root, run, batch_id)
+
+
 def keep_batch(df: DataFrame, root: str, run: str, batch_id: int) -> DataFrame:
     """Write a batch unless it is already complete; return the stored rows.
 
@@ -140,6 +148,10 @@ class KeyedTable:
         return self._rows(schema, marker,
                           [d for d in self.delta_folders() if d not in folded]).select(*self.columns)
 
+    def last_writes(self, schema: T.StructType) -> DataFrame:
+        """Current rows with the order columns of the write they come from (null for starting rows)."""
+        return self._rows(schema, self._marker(), self.delta_folders()).drop("_src")
+
     def compact(self, schema: T.StructType, version: str) -> str:
         """Write the current rows as a new snapshot of ``version`` and publish it.
 
