@@ -18,6 +18,7 @@ RUNS = T.StructType([
     *[T.StructField(name, T.LongType()) for name in (
         "messages", "rejected", "inserted", "updated", "unchanged", "table_rows")],
     T.StructField("snapshot", T.StringType()),
+    T.StructField("number", T.IntegerType()),
 ])
 
 
@@ -49,25 +50,31 @@ class DailyIngest:
         self.spark, self.state, self.base, self.name = spark, state.rstrip("/"), base, name
         self.table = event_table(spark, f"{self.state}/table", base=base)
         self.ingest = EventIngest(self.table, output=self.state, checkpoint=f"{self.state}/daily")
+        # One entry for each day run so far, in the order of the runs.
+        self.finished = {row["run_day"]: (row["snapshot"], row["table_rows"])
+                         for row in sorted(self.runs().collect(), key=lambda row: row["number"])}
 
     def runs(self) -> DataFrame:
         """One row for each finished run."""
         return read_batches(self.spark, f"{self.state}/runs", RUNS)
 
     def run(self, messages: DataFrame, day: dt.date) -> None:
-        """Apply the messages of ``day``; does nothing if that day's run is finished."""
-        finished = self.runs().orderBy(F.desc("run_day")).select("run_day", "snapshot").collect()
-        if day in {row["run_day"] for row in finished}:
+        """Apply the messages of ``day``; does nothing if that day's run is finished.
+
+        All of the day's messages must have arrived.
+        """
+        if day in self.finished:
             return
-        number = int(day.strftime("%Y%m%d"))
-        before = finished[0]["snapshot"] if finished else self.base
-        self.ingest.process(messages, number)
+        batch = int(day.strftime("%Y%m%d"))
+        before, rows = list(self.finished.values())[-1] if self.finished else (
+            self.base, self.spark.read.parquet(self.base).count())
+        seen, valid = self.ingest.process(messages, batch)
         snapshot = self.table.compact(EVENT_TABLE, str(day))
-        written = self.spark.read.parquet(batch_folder(self.table.delta_root, self.ingest.run, number))
-        after = self.spark.read.parquet(snapshot)
-        changes = table_changes(written.select(*EVENT_KEYS).distinct(), self.spark.read.parquet(before), after)
-        counts = self.ingest.statuses(self.spark).filter(F.col("batch_id") == number).select(
-            F.col("row_count").alias("messages"), (F.col("row_count") - F.col("inserted")).alias("rejected"))
-        row = counts.first() + changes.first() + (after.count(), snapshot)
+        written = self.spark.read.parquet(batch_folder(self.table.delta_root, self.ingest.run, batch))
+        changes = table_changes(written.select(*EVENT_KEYS).distinct(), self.spark.read.parquet(before),
+                                self.spark.read.parquet(snapshot)).first()
+        rows += changes["inserted"]
         point_event_table(self.spark, self.name, snapshot)
-        write_row(self.spark, (day, *row), RUNS, f"{self.state}/runs", self.ingest.run, number)
+        write_row(self.spark, (day, seen, seen - valid, *changes, rows, snapshot, len(self.finished)),
+                  RUNS, f"{self.state}/runs", self.ingest.run, batch)
+        self.finished[day] = (snapshot, rows)
