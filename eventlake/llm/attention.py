@@ -4,6 +4,9 @@ An id's probability is that of its class after the classes before it, times the
 id's share of its class. Frequent ids are classes of their own; the others are
 grouped by the ids they occur next to, which brings those of one language or
 one place in a word together.
+
+Classes with like neighbours form a section. The network first tells the section, then the
+class inside it, so a step works out 2 * 16 values instead of 256.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import numpy as np
 
 CLASSES = 256
+SECTION = 16  # classes in a section, and sections
 GROUPED = 160  # classes of more than one id
 WIDTH = 32
 CONTEXT = 32  # ids that a window holds
@@ -18,20 +22,19 @@ FRESH = 24  # of these, ids that no window before has scored
 BATCH = 128
 NEIGHBOURS = 64
 BESIDE = 2 * NEIGHBOURS + 2  # the frequent ids and all others, before and after an id
-AT_ONCE = 64  # windows scored together, so that their scores stay in the processor's cache
-BITS = np.float32(1 / np.log(2))
+AT_ONCE = 128  # windows scored together, so that their scores stay in the processor's cache
 
 
-def windows(classes: np.ndarray) -> np.ndarray:
-    """Overlapping windows in which every id of one document is the fresh one once.
+def windows(classes: np.ndarray, fresh: int = FRESH) -> np.ndarray:
+    """Windows in which every id of one document is among the last ``fresh`` ones once.
 
     A row holds the inputs (the class before each id, ``CLASSES`` ahead of the
     text) and, one place further, the targets; -1 fills the last row.
     """
-    count = -(-len(classes) // FRESH)
-    line = np.concatenate([np.full(CONTEXT - FRESH + 1, CLASSES), classes,
-                           np.full(count * FRESH - len(classes), -1)])
-    return np.lib.stride_tricks.sliding_window_view(line, CONTEXT + 1)[::FRESH]
+    count = -(-len(classes) // fresh)
+    line = np.concatenate([np.full(CONTEXT - fresh + 1, CLASSES), classes,
+                           np.full(count * fresh - len(classes), -1)]).astype(np.int16)
+    return np.lib.stride_tricks.sliding_window_view(line, CONTEXT + 1)[::fresh]
 
 
 def neighbour_columns(counts: np.ndarray) -> np.ndarray:
@@ -66,24 +69,59 @@ def group_ids(beside: np.ndarray, counts: np.ndarray) -> np.ndarray:
             own = nearest == group
             centres[group] = np.average(points[own], axis=0, weights=weight[own])
     classes[rest] = single + nearest
-    return classes
+    return in_sections(classes, beside, usual)
+
+
+def in_sections(classes: np.ndarray, beside: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The same classes, numbered so that those with like neighbours follow each other."""
+    profiles = np.zeros((CLASSES, beside.shape[1]), np.float64)
+    np.add.at(profiles, classes, beside)
+    profiles = np.sqrt((profiles + 5 * usual) / (profiles.sum(1, keepdims=True) + 5))
+    profiles -= profiles.mean(0)
+    main = np.linalg.svd(profiles, full_matrices=False)[0]
+    # Cut into 4 parts by the main direction, and each into 4 sections by the next one.
+    part = np.argsort(np.argsort(main[:, 0], kind="stable")) // (CLASSES // 4)
+    number = np.empty(CLASSES, np.int64)
+    number[np.lexsort((main[:, 1], part))] = np.arange(CLASSES)
+    return number[classes]
+
+
+ONES = np.ones((SECTION, 1), np.float32)
+NUMBERS = np.arange(SECTION, dtype=np.int16)[:, None]
 
 
 def softmax(values: np.ndarray) -> np.ndarray:
-    values = values - values.max(-1, keepdims=True)
+    """Shares of :data:`SECTION` values a row, in place; scores stay small, so none is taken off first."""
+    np.clip(values, -60, 60, out=values)
     np.exp(values, out=values)
-    values /= values.sum(-1, keepdims=True)
+    values /= values @ ONES
     return values
 
 
+def sums_by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum of the rows of ``values`` for each class, a section at a time."""
+    order = np.argsort(classes, kind="stable")
+    own = classes[order]
+    bounds = np.searchsorted(own, np.arange(0, CLASSES + SECTION + 1, SECTION))
+    sums = np.zeros((CLASSES + SECTION, values.shape[1]), np.float32)
+    for n, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
+        chosen = NUMBERS == own[start:stop] - n * SECTION
+        np.matmul(chosen.astype(np.float32), values.take(order[start:stop], axis=0),
+                  out=sums[n * SECTION:(n + 1) * SECTION])
+    return sums[:CLASSES + 1]
+
+
 class Network:
-    """One attention head and one hidden layer; ``weights`` may come from ``flat()``."""
+    """One attention head and one hidden layer; ``weights`` may come from ``flat()``.
+
+    ``mix`` turns a class and its place into what it asks, adds, answers to and passes on:
+    four vectors side by side. Classes and places are few, so they are turned once each.
+    """
 
-    SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH),
-              "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "own": (WIDTH, WIDTH),
-              "seen": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-    FUTURE = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
-    SCALE = np.float32(WIDTH ** -0.5)
+    SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (CONTEXT, WIDTH), "mix": (WIDTH, 4 * WIDTH),
+              "section": (WIDTH, SECTION), "section_bias": (SECTION,),
+              "inside": (SECTION, WIDTH, SECTION), "inside_bias": (SECTION, SECTION)}
+    PAST = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
 
     def __init__(self, weights: np.ndarray | None = None, shares: np.ndarray | None = None):
         random = np.random.default_rng(0)
@@ -99,8 +137,12 @@ class Network:
             at += size
         if weights is None:
             self.w["embed"] *= 2.5
-            self.w["out"] *= 0.1
-            self.w["bias"] = np.log(shares).astype(np.float32)
+            self.w["mix"][:, :WIDTH] *= WIDTH ** -0.5
+            self.w["section"] *= 0.1
+            self.w["inside"] *= 0.1
+            shares = np.maximum(shares, 1e-12).reshape(SECTION, SECTION)
+            self.w["section_bias"] = np.log(shares.sum(1)).astype(np.float32)
+            self.w["inside_bias"] = np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)
         self.mean = {name: np.zeros_like(v) for name, v in self.w.items()}
         self.square = {name: np.zeros_like(v) for name, v in self.w.items()}
         self.steps = 0
@@ -108,42 +150,71 @@ class Network:
     def flat(self) -> np.ndarray:
         return np.concatenate([self.w[name].ravel() for name in self.SHAPES])
 
-    def forward(self, inputs: np.ndarray) -> tuple:
-        w = self.w
-        x = w["embed"][inputs] + w["place"]
-        query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
-        attention = softmax(query @ key.transpose(0, 2, 1) * self.SCALE + self.FUTURE)
-        seen = attention @ value
-        return x, query, key, value, attention, seen, np.tanh(x @ w["own"] + seen @ w["seen"])
+    def hidden(self, inputs: np.ndarray, fresh: int = CONTEXT) -> tuple:
+        """The hidden layer at the last ``fresh`` places of each window, and what led to it."""
+        by_class, by_place = self.w["embed"] @ self.w["mix"], self.w["place"] @ self.w["mix"]
+        every = by_class[:, 2 * WIDTH:].take(inputs, axis=0)
+        every += by_place[:, 2 * WIDTH:]
+        last = by_class[:, :2 * WIDTH].take(inputs[:, -fresh:], axis=0)
+        last += by_place[-fresh:, :2 * WIDTH]
+        attention = last[..., :WIDTH] @ every[..., :WIDTH].transpose(0, 2, 1)
+        np.clip(attention, -60, 60, out=attention)
+        np.exp(attention, out=attention)
+        attention *= self.PAST[-fresh:]
+        attention /= attention.sum(-1, keepdims=True)
+        layer = attention @ every[..., WIDTH:]
+        layer += last[..., WIDTH:]
+        return np.tanh(layer, out=layer), attention, last, every
+
+    def outputs(self, hidden: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of the sections, and of the classes in each row's own section.
+
+        Rows are ordered by their target's section; ``bounds`` says where each one begins.
+        """
+        inside = np.empty((len(hidden), SECTION), np.float32)
+        for n, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
+            np.matmul(hidden[start:stop], self.w["inside"][n], out=inside[start:stop])
+            inside[start:stop] += self.w["inside_bias"][n]
+        return hidden @ self.w["section"] + self.w["section_bias"], inside
 
     def train(self, rows: np.ndarray, rate: float) -> None:
         """One Adam step on windows; places without a target don't count."""
         w = self.w
-        inputs, targets = np.maximum(rows[:, :-1], 0), rows[:, 1:]
-        real = (targets >= 0) & (targets < CLASSES)
-        x, query, key, value, attention, seen, hidden = self.forward(inputs)
-        error = softmax(hidden @ w["out"] + w["bias"])
-        place = np.where(real, targets, 0)[..., None]
-        np.put_along_axis(error, place, np.take_along_axis(error, place, -1) - 1, -1)
-        error *= real[..., None] / np.float32(max(1, real.sum()))
-
-        def over(values: np.ndarray) -> np.ndarray:
-            return values.reshape(-1, values.shape[-1])
-
-        slope = {"out": over(hidden).T @ over(error), "bias": over(error).sum(0)}
-        inner = (error @ w["out"].T) * (1 - hidden * hidden)
-        slope["own"], slope["seen"] = over(x).T @ over(inner), over(seen).T @ over(inner)
-        to_x, to_seen = inner @ w["own"].T, inner @ w["seen"].T
-        to_attention = to_seen @ value.transpose(0, 2, 1)
-        to_score = attention * (to_attention - (to_attention * attention).sum(-1, keepdims=True))
-        to_score *= self.SCALE
-        for name, change in (("query", to_score @ key), ("key", to_score.transpose(0, 2, 1) @ query),
-                             ("value", attention.transpose(0, 2, 1) @ to_seen)):
-            slope[name] = over(x).T @ over(change)
-            to_x = to_x + change @ w[name].T
-        slope["place"] = to_x.sum(0)
-        chosen = (np.arange(CLASSES + 1)[:, None] == inputs.ravel()).astype(np.float32)
-        slope["embed"] = chosen @ over(to_x)
+        inputs, targets = np.maximum(rows[:, :-1], 0), rows[:, 1:].ravel()
+        layer, attention, last, every = self.hidden(inputs)
+        real, bounds = by_section(targets)
+        rows_of = np.arange(len(real))
+        hidden = layer.reshape(-1, WIDTH).take(real, axis=0)
+        section, inside = map(softmax, self.outputs(hidden, bounds))
+        wanted = targets[real]
+        section[rows_of, wanted // SECTION] -= 1
+        inside[rows_of, wanted % SECTION] -= 1
+        share = np.float32(1 / max(1, len(real)))
+        section *= share
+        inside *= share
+        slope = {"section": hidden.T @ section, "section_bias": section.sum(0),
+                 "inside": np.zeros_like(w["inside"]), "inside_bias": np.zeros_like(w["inside_bias"])}
+        back = section @ w["section"].T
+        for n, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
+            own = inside[start:stop]
+            slope["inside"][n] = hidden[start:stop].T @ own
+            slope["inside_bias"][n] = own.sum(0)
+            back[start:stop] += own @ w["inside"][n].T
+        back *= 1 - hidden * hidden
+        change = np.zeros((*inputs.shape, 4 * WIDTH), np.float32)
+        inner = np.zeros_like(layer)
+        inner.reshape(-1, WIDTH)[real] = back
+        to_score = inner @ every[..., WIDTH:].transpose(0, 2, 1)
+        to_score -= np.einsum("bij,bij->bi", to_score, attention)[..., None]
+        to_score *= attention
+        change[..., :WIDTH] = to_score @ every[..., :WIDTH]
+        change[..., WIDTH:2 * WIDTH] = inner
+        change[..., 2 * WIDTH:3 * WIDTH] = to_score.transpose(0, 2, 1) @ last[..., :WIDTH]
+        change[..., 3 * WIDTH:] = attention.transpose(0, 2, 1) @ inner
+        to_class = sums_by_class(inputs.ravel(), change.reshape(-1, 4 * WIDTH))
+        to_place = change.sum(0)
+        slope["embed"], slope["place"] = to_class @ w["mix"].T, to_place @ w["mix"].T
+        slope["mix"] = w["embed"].T @ to_class + w["place"].T @ to_place
         self.steps += 1
         for name, value in slope.items():
             self.mean[name] += 0.1 * (value - self.mean[name])
@@ -164,34 +235,25 @@ class Network:
             self.train(rows[part], rate / (1 + self.steps / 100) ** 0.5)
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each fresh target; 0 where there is none.
-
-        Classes and places are few, so they are projected once each, not at
-        every position. Powers of two are faster than those of e.
-        """
-        w = self.w
-        fresh = np.hstack([w["query"] * (self.SCALE * BITS), w["own"]])
-        seen = np.hstack([w["key"], w["value"] @ w["seen"]])
-        fresh_class, fresh_place = w["embed"] @ fresh, (w["place"] @ fresh)[-FRESH:]
-        seen_class, seen_place = w["embed"] @ seen, w["place"] @ seen
-        out, usual = w["out"] * BITS, np.exp(w["bias"])
-        past = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))[-FRESH:]
+        """The natural log probability of each fresh target; 0 where there is none."""
         found = np.zeros((len(rows), FRESH), np.float32)
-        room = np.empty((AT_ONCE * FRESH, CLASSES), np.float32)
         for at in range(0, len(rows), AT_ONCE):
             part = rows[at:at + AT_ONCE]
-            inputs = np.maximum(part[:, :-1], 0)
-            own = fresh_class.take(inputs[:, -FRESH:], axis=0) + fresh_place
-            other = seen_class.take(inputs, axis=0) + seen_place
-            attention = own[..., :WIDTH] @ other[..., :WIDTH].transpose(0, 2, 1)
-            attention = np.exp2(np.clip(attention, -100, 100)) * past
-            hidden = attention @ other[..., WIDTH:] / attention.sum(-1, keepdims=True)
-            hidden = np.tanh(hidden + own[..., WIDTH:]).reshape(-1, WIDTH)
-            scores = np.matmul(hidden, out, out=room[:len(hidden)])
+            layer = self.hidden(np.maximum(part[:, :-1], 0), FRESH)[0]
             targets = part[:, -FRESH:].ravel()
-            real = np.flatnonzero(targets >= 0)
-            wanted = targets[real]
-            target_scores = scores[real, wanted] / BITS + w["bias"][wanted]
-            all_scores = np.exp2(scores, out=scores) @ usual
-            found[at:at + AT_ONCE].reshape(-1)[real] = target_scores - np.log(all_scores[real])
+            real, bounds = by_section(targets)
+            wanted, rows_of = targets[real], np.arange(len(real))
+            total = np.zeros(len(real), np.float32)
+            for scores, place in zip(self.outputs(layer.reshape(-1, WIDTH).take(real, axis=0), bounds),
+                                     (wanted // SECTION, wanted % SECTION)):
+                total += np.log(softmax(scores)[rows_of, place])
+            found[at:at + AT_ONCE].reshape(-1)[real] = total
         return found
+
+
+def by_section(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places with a class as target, ordered by its section, and where each section begins."""
+    section = np.where((targets >= 0) & (targets < CLASSES), targets // SECTION, SECTION).astype(np.uint8)
+    order = np.argsort(section, kind="stable")
+    bounds = np.searchsorted(section[order], np.arange(SECTION + 1))
+    return order[:bounds[-1]], bounds

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .attention import (BATCH, BESIDE, CLASSES, Network, group_ids, neighbour_columns, neighbours,
+from .attention import (BATCH, BESIDE, CLASSES, CONTEXT, Network, group_ids, neighbour_columns, neighbours,
                         windows)
 from .common import LOWER_BYTES, map_rows, stored
 from .tokens import Remembered, text_encoder
@@ -138,7 +138,7 @@ def refine(network: Network, documents: Iterable[np.ndarray]) -> int:
     held: list[np.ndarray] = []
     waiting = seen = 0
     for classes in documents:
-        held.append(windows(classes))
+        held.append(windows(classes, CONTEXT))
         waiting += len(held[-1])
         if waiting >= MIXED:
             network.read(np.concatenate(held), 0.001)
@@ -160,7 +160,7 @@ def fit(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.bincount(classes, weights=counts + 1, minlength=CLASSES)
     network = Network(shares=sizes / sizes.sum())
     if sample:
-        network.fit(np.concatenate([windows(classes[ids]) for ids in sample]), START_STEPS, 0.01)
+        network.fit(np.concatenate([windows(classes[ids], CONTEXT) for ids in sample]), START_STEPS, 0.01)
     start = network.flat()
 
     def further(batches):

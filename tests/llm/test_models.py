@@ -67,15 +67,74 @@ def test_network_learns_an_order_and_scores_each_id_once():
     assert network.log_probabilities(rows).sum() > 0.2 * before
 
 
-def test_every_window_is_trained_on_once(monkeypatch):
+def test_every_id_is_trained_on_once(monkeypatch):
     trained = []
     monkeypatch.setattr(attention.Network, "train", lambda self, rows, rate: trained.append(rows))
     documents = [np.arange(n, n + 5000) % 250 for n in range(60)]
     network = attention.Network(shares=np.full(attention.CLASSES, 1 / attention.CLASSES))
     seen = language_model.refine(network, documents)
-    want = np.concatenate([attention.windows(classes) for classes in documents])
-    assert seen == len(want) > 10_000
-    assert Counter(map(bytes, np.concatenate(trained))) == Counter(map(bytes, want))
+    rows = np.concatenate(trained)
+    assert seen == len(rows) > 64 * attention.BATCH
+    targets, want = rows[:, 1:], np.concatenate(documents)
+    assert np.bincount(targets[targets >= 0]).tolist() == np.bincount(want).tolist()
+    pairs = Counter(zip(rows[:, :-1][targets >= 0].tolist(), targets[targets >= 0].tolist()))
+    assert pairs == Counter(pair for classes in documents for pair in zip(
+        [attention.CLASSES, *classes.tolist()], classes.tolist()))
+
+
+def made_up_network():
+    random = np.random.default_rng(3)
+    network = attention.Network(shares=np.full(attention.CLASSES, 1 / attention.CLASSES))
+    for values in network.w.values():
+        values += random.standard_normal(values.shape).astype(np.float32) / 5
+    return network, random.integers(0, attention.CLASSES, 1000)
+
+
+def plain_log_probability(network, window):
+    """The last target's natural log probability, place by place in double precision."""
+    w = {name: values.astype(float) for name, values in network.w.items()}
+    parts = [((w["embed"][c] + w["place"][n]) @ w["mix"]).reshape(4, -1) for n, c in enumerate(window[:-1])]
+    ask, own = parts[-1][:2]
+    weights = np.array([math.exp(ask @ answer) for _, _, answer, _ in parts])
+    hidden = np.tanh(own + sum(share * part[3] for share, part in zip(weights / weights.sum(), parts)))
+    section, inside = divmod(int(window[-1]), attention.SECTION)
+    first = hidden @ w["section"] + w["section_bias"]
+    second = hidden @ w["inside"][section] + w["inside_bias"][section]
+    return first[section] - math.log(np.exp(first).sum()) + second[inside] - math.log(np.exp(second).sum())
+
+
+def test_scores_equal_the_plain_network():
+    network, classes = made_up_network()
+    rows = attention.windows(classes)
+    found = network.log_probabilities(rows)
+    assert np.allclose(found[:, -1], [
+        plain_log_probability(network, row) if row[-1] >= 0 else 0 for row in rows], atol=1e-4)
+
+
+def test_probabilities_of_all_classes_add_up_to_one():
+    network, classes = made_up_network()
+    rows = np.repeat(attention.windows(classes)[3:4], attention.CLASSES, axis=0)
+    rows[:, -1] = np.arange(attention.CLASSES)
+    assert math.isclose(np.exp(network.log_probabilities(rows)[:, -1].astype(float)).sum(), 1, rel_tol=1e-4)
+
+
+def test_steps_follow_the_slope_of_the_plain_network():
+    network, classes = made_up_network()
+    row = attention.windows(classes, attention.CONTEXT)[0]
+
+    def loss():
+        return -np.mean([plain_log_probability(network, row[:n + 2]) for n in range(attention.CONTEXT)])
+
+    trained = attention.Network(network.flat())
+    trained.train(row[None], 0.0)
+    for name in trained.w:
+        at = np.unravel_index(np.abs(trained.mean[name]).argmax(), trained.mean[name].shape)
+        step = []
+        for change in (0.02, -0.04):
+            network.w[name][at] += change
+            step.append(loss())
+        network.w[name][at] += 0.02
+        assert math.isclose((step[0] - step[1]) / 0.04, trained.mean[name][at] * 10, rel_tol=0.02)
 
 
 def test_neighbours_are_counted_in_all_documents(spark):
