@@ -83,6 +83,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most :data:`FREQUENT`: all above a count found from a histogram."""
+    size = F.floor(16 * F.log2("n"))
+    bins = counts.groupBy(size.alias("size")).count().collect()  # at most 16 for each doubling
+    held, least = 0, None
+    for row in sorted(bins, reverse=True):
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        least = row["size"]
+    return counts.filter(size >= least) if least is not None else counts.limit(0)
+
+
 def encode(rows: DataFrame, vocabulary: str, words: np.ndarray, counts: np.ndarray) -> DataFrame:
     """Each row's subword ids, with what the frequent ``words`` add to its word statistics."""
     table = rows.sparkSession.sparkContext.broadcast((words, counts))
@@ -196,7 +209,7 @@ def score_texts(docs: DataFrame, held_out, vocabulary: str) -> DataFrame:
                        held_out.alias("held_out"), "text")
     counts = stored(word_counts(rows.filter(~F.col("held_out"))), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().sort_by("word")
+    frequent = frequent_words(counts).toArrow().sort_by("word")
     encoded = stored(encode(rows, vocabulary, frequent["word"].to_numpy(), frequent["n"].to_numpy()),
                      "encoded")
     # Other words are spread evenly: none occurs more than 1 / FREQUENT of the time.

@@ -3,8 +3,11 @@
 A page is read as a sequence of tags, which score negative, and words, which
 score positive. Sections that are mostly boilerplate add nothing and are left
 out, wherever they stand. One linear scan finds the contiguous region with the
-highest sum. What counts as boilerplate is learned from labelled pages: those that mark their own content with
-``article`` or ``main`` show which other sections lie outside of it.
+highest sum.
+
+Both scores are learned from labelled pages, those that mark their own content with
+``article`` or ``main``: a tag costs the more the oftener it stands outside of the
+content, and sections whose words mostly lie outside are boilerplate.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from pyspark.sql import functions as F
 from .common import map_rows
 
 LABELLED = 1000  # pages that weights are learned from, chosen by a hash of their id
-TAG_COST = -0.25
+TAG_COST = -0.25  # of a tag that no labelled page has
+HABIT = 20  # uses of each tag, at that cost, that are added to the counted ones
 WORD_SCORE = 1.0
+HARDLY = 0.05  # share of an article's words that boilerplate inside it must leave
 
 CONTENT = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that carry no text of a page.
 SILENT = "script|style|noscript|template|title|svg|iframe|select|button|textarea"
 # Sections that are boilerplate on most sites; labelled pages can add to this, not remove.
@@ -66,7 +72,8 @@ class Run:
     sections: tuple[Section, ...]
     in_content: bool
     block: int
-    tags_before: int
+    tags_before: tuple[str, ...]
+    heading: bool = False
 
 
 def section(tag: str, attributes: str) -> str | None:
@@ -85,7 +92,8 @@ def section(tag: str, attributes: str) -> str | None:
 def runs(page: str) -> Iterator[Run]:
     """The page's text between tags, in order."""
     stack: list[tuple[str, Section | None]] = []
-    at = block = tags = 0
+    at = block = 0
+    tags: tuple[str, ...] = ()
 
     def in_content() -> bool:
         return any(tag in CONTENT for tag, _ in stack)
@@ -98,14 +106,14 @@ def runs(page: str) -> Iterator[Run]:
         if text and not text.isspace():
             text = html.unescape(text)
             run = Run(text, len(text.split()), tuple(own for _, own in stack if own), in_content(),
-                      block, tags)
+                      block, tags, any(tag in HEADINGS for tag, _ in stack))
             for own in run.sections:
                 own.words += run.words
                 own.marked += run.words * run.in_content
             yield run
-            tags = 0
+            tags = ()
         elif text:
-            yield Run(" ", 0, (), False, block, 0)
+            yield Run(" ", 0, (), False, block, ())
         if match is None:
             return
         at = match.end()
@@ -115,17 +123,17 @@ def runs(page: str) -> Iterator[Run]:
         name = None if match[2] or tag in VOID or match[4].endswith("/") else section(tag, match[4])
         if name and tags:
             yield edge()
-            tags = 0
-        tags += 1
+            tags = ()
+        tags += (tag,)
         if tag == "br":
-            yield Run(" ", 0, (), False, block, 0)
+            yield Run(" ", 0, (), False, block, ())
         block += tag not in INLINE
         if match[2]:
             for n in range(len(stack) - 1, -1, -1):
                 if stack[n][0] == tag:
                     if any(own for _, own in stack[n:]):
                         yield edge()
-                        tags = 0
+                        tags = ()
                     del stack[n:]
                     break
         elif tag not in VOID and not match[4].endswith("/"):
@@ -133,13 +141,22 @@ def runs(page: str) -> Iterator[Run]:
 
 
 def learn(pages: Iterable[str]) -> dict[str, float]:
-    """Word scores of sections, from pages that mark their own content."""
+    """Scores of tags, such as ``<p>``, and of words in sections, from pages that mark their content."""
     inside, outside = Counter(), Counter()
     for page in pages:
         for run in runs(page):
+            side = inside if run.in_content else outside
+            if run.words:
+                side.update(f"<{tag}>" for tag in run.tags_before)
             for name in {own.name for own in run.sections}:
-                (inside if run.in_content else outside)[name] += run.words
-    return {name: -WORD_SCORE for name in outside if outside[name] > 3 * inside[name]}
+                side[name] += run.words
+    weights = {}
+    for name in {*inside, *outside}:
+        if name.startswith("<"):
+            weights[name] = (HABIT * TAG_COST - outside[name]) / (HABIT + inside[name] + outside[name])
+        elif outside[name] > 3 * inside[name]:
+            weights[name] = -WORD_SCORE
+    return weights
 
 
 def boilerplate(name: str, weights: dict[str, float]) -> bool:
@@ -152,17 +169,30 @@ def word_scores(found: list[Run], weights: dict[str, float]) -> list[float]:
     """What one word of each run adds: nothing if any section around it is boilerplate.
 
     A section around most of the page's article or main element is a wrapper,
-    whatever its name; without such an element, one around most of the words.
+    whatever its name; without such an element, one around most of the words. Inside the
+    element, a section is one if hardly a word would be left without it. Headings
+    in an article's own header stay.
     """
     words = sum(run.words for run in found)
     marked = sum(run.words for run in found if run.in_content)
-    known: dict[Section, bool] = {}
+    left_out: dict[Section, bool] = {}
     for run in found:
         for own in run.sections:
-            if own not in known:
+            if own not in left_out:
                 most = 2 * own.marked > marked if marked else 2 * own.words > words
-                known[own] = boilerplate(own.name, weights) and (own.in_content or not most)
-    return [0.0 if any(known[own] for own in run.sections) else WORD_SCORE for run in found]
+                left_out[own] = boilerplate(own.name, weights) and (own.in_content or not most)
+
+    def kept(run: Run) -> bool:
+        around = [own for own in run.sections if left_out[own]]
+        return not around or run.heading and all(
+            own.in_content and own.name.split()[0] == "header" for own in around)
+
+    while sum(run.words for run in found if run.in_content and kept(run)) < marked * HARDLY:
+        inner = [own for own, out in left_out.items() if out and own.in_content]
+        if not inner:
+            break
+        left_out[max(inner, key=lambda own: own.words)] = False
+    return [WORD_SCORE if kept(run) else 0.0 for run in found]
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
@@ -174,7 +204,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     for n, (run, score) in enumerate(zip(found, scores)):
         if not score:
             continue
-        total += TAG_COST * run.tags_before
+        total += sum(weights.get(f"<{tag}>", TAG_COST) for tag in run.tags_before)
         if total <= 0:
             total, start = 0.0, n
         total += score * run.words
@@ -189,7 +219,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def fit(pages: DataFrame, labelled: int = LABELLED) -> dict[str, float]:
-    """Learn section weights from at most ``labelled`` pages that mark their content."""
+    """Learn the scores from at most ``labelled`` pages that mark their content."""
     marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html")
     chosen = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(labelled)
     ids = [row[0] for row in chosen.collect() if row[0] is not None]

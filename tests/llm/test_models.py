@@ -186,5 +186,30 @@ def test_a_wrapper_named_like_boilerplate_keeps_its_text():
 def test_sections_are_learned_from_marked_pages():
     page = "<div class=zone>{}</div><main><p>{}</p></main>".format("other words " * 9, "own words " * 9)
     weights = main_text.learn([page])
-    assert weights == {"div zone": -1.0}
+    assert {name: score for name, score in weights.items() if "<" not in name} == {"div zone": -1.0}
     assert main_text.main_text(page.replace("main>", "div>"), weights) == " ".join(["own words"] * 9)
+
+
+def test_tags_cost_what_labelled_pages_show():
+    weights = main_text.learn(["<ul><li><i>a</i></ul><main><p>one two<p>three</main>"] * 100)
+    assert weights["<li>"] < -0.8 and -0.1 < weights["<p>"] < 0
+    menu, text = "<li>x y" * 3, "<p>" + "word " * 20
+    assert main_text.main_text(menu + text, weights) == ("word " * 20).strip()
+    assert main_text.main_text(menu + text, {}) != ("word " * 20).strip()
+
+
+def test_text_in_wrappers_inside_an_article_stays():
+    text, own = "<p>" + "word " * 200 + "</p>", ("word " * 200).strip()
+    small = "<div class=share>Share this now</div>"
+    for page in ("<main><div class='row with-sidebar'>{}</div></main>", "<main><form>{}</form></main>",
+                 "<article><div class='post widget'>{}</div></article>",
+                 "<article><form><div class='post widget'>{}</div></form></article>"):
+        assert main_text.main_text(page.format(text + small), {}) == own
+    titled = "<article><header><h1>A title</h1><p>By me</p></header><div class='post widget'>{}</div></article>"
+    assert main_text.main_text(titled.format(text + small), {}) == "A title\n" + own
+
+
+def test_comments_longer_than_their_article_go():
+    comments = "<div class=comments>" + "<p>I say so too</p>" * 200 + "</div>"
+    page = "<article><h1>A title</h1><p>" + "word " * 80 + "</p>" + comments + "</article>"
+    assert main_text.main_text(page, {}) == "A title\n" + ("word " * 80).strip()
