@@ -56,16 +56,48 @@ def test_every_id_is_packed_once(docs, word_vocabulary):
         assert r.offset == filled[r.sequence_id]
         filled[r.sequence_id] += r.length
     assert max(filled.values()) <= packing.WINDOW
-    want = Counter()
+    texts = {}
     for r in docs.collect():
         ids = np.array([*library_ids(word_vocabulary, r.text), packing.END_ID], "<u4")
-        for at in range(0, len(ids), packing.WINDOW):
-            piece = ids[at:at + packing.WINDOW]
-            want[r.doc_id, at, len(piece), zlib.crc32(piece.tobytes()), len(ids)] += 1
-    assert Counter(tuple(r)[:5] for r in got) == want
+        texts.setdefault((r.doc_id, len(ids)), []).append(ids)
+    packed = {key: np.zeros(key[1], int) for key in texts}
+    for r in got:
+        key, piece = (r.doc_id, r.doc_tokens), slice(r.start, r.start + r.length)
+        assert r.ids_crc32 in {zlib.crc32(ids[piece].tobytes()) for ids in texts[key]}
+        packed[key][piece] += 1
+    assert packed.keys() == texts.keys()
+    assert all((times == len(texts[key])).all() for key, times in packed.items())
     assert packing.pack(docs.limit(0), word_vocabulary).count() == 0
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 4096), max_size=60))
+def test_every_place_of_every_piece_is_packed(lengths):
+    check_places(lengths)
+
+
+def check_places(lengths):
+    """Each place of each piece lies in one window, without gaps; returns the share of padding."""
+    packed = [np.zeros(length, int) for length in lengths]
+    filled = Counter()
+    places = packing.pack_lengths(lengths)
+    for n, part, sequence, offset in places:
+        start, size = (0, lengths[n]) if part < 0 else packing.cuts(lengths[n])[part]
+        packed[n][start:start + size] += 1
+        assert offset == filled[sequence]
+        filled[sequence] += size
+    assert all((times == 1).all() for times in packed) and max(filled.values(), default=0) <= 4096
+    assert sorted(filled) == list(range(len(filled)))
+    return 1 - sum(lengths) / (4096 * max(1, len(filled)))
+
+
+def test_awkward_lengths_leave_little_padding():
+    for lengths in ([2100] * 3000 + [50] * 3000, [2100] * 500, [1500] * 999, [4000, 2049, 1366] * 300):
+        assert check_places(lengths) < 0.02
+    places = packing.pack_lengths([2048, 1024] * 400)
+    assert {part for _, part, _, _ in places} == {-1}  # nothing is cut without need
+
+
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=7), st.integers(0, 60))
 def test_fullest_equals_trying_everything(counts, room):
     sums = {0}
