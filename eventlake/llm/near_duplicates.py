@@ -11,9 +11,11 @@
    estimate from the sketch of the union. Candidates form clusters.
 4. Inside a cluster, full sets are compared in blocks, with exact similarity.
 
-Lists and clusters of any size are cut into blocks that meet in pairs, each
-pair in a task of its own. A block returns no pairs, only a tree over the
-documents it has found connected, so results stay as small as the input.
+Lists and clusters of any size are cut into blocks. First every block meets the
+group's first one, which joins nearly all of a group of near copies; then only documents that are
+still apart meet the rest. So the work grows with a group's size, not with its square,
+and yet no two documents in different parts stay uncompared. Blocks return no pairs, only a tree over the
+documents found connected, so results stay as small as the input.
 """
 
 from __future__ import annotations
@@ -118,7 +120,7 @@ def grouped_links(rows: DataFrame, keys: list[str],
                   near: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
     """Links ``a, b`` that connect what ``near`` finds similar among rows of equal ``keys``.
 
-    ``rows`` hold ``keys``, ``rep`` and ``values`` (64-bit hashes as bytes).
+    ``rows`` hold ``keys`` (numbers), ``rep`` and ``values`` (64-bit hashes as bytes).
     """
     def run(batches):
         held: list = []
@@ -160,13 +162,67 @@ def grouped_links(rows: DataFrame, keys: list[str],
             .mapInArrow(run, "a long, b long"))
 
 
-def in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
-    """Give each row a place in every pair of its group's ``blocks`` that its own block is in."""
-    own = F.pmod(F.xxhash64("rep"), F.col("_blocks")).cast("int")
-    return (rows.withColumn("_blocks", blocks.cast("int")).withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-            .withColumn("low", F.least("_own", "_other")).withColumn("high", F.greatest("_own", "_other"))
-            .drop("_blocks", "_own", "_other"))
+def pairs_of(first: Column, others: Column, low: str = "low", high: str = "high") -> Column:
+    """The block ``first`` paired with each of ``others``, smaller one first."""
+    return F.transform(others, lambda other: F.struct(
+        F.least(first, other).alias(low), F.greatest(first, other).alias(high)))
+
+
+def numbers(start: Column | int, stop: Column) -> Column:
+    """Whole numbers from ``start`` up to ``stop``, without it."""
+    start = F.lit(start).cast("int") if isinstance(start, int) else start
+    return F.when(stop > start, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def with_first_block(groups: DataFrame) -> DataFrame:
+    """Rows of ``groups`` in the pairs of their own block with the group's first one."""
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    return groups.withColumn("_own", own).withColumn("_pair", F.explode(F.when(
+        F.col("_own") == 0, pairs_of(F.col("_own"), numbers(0, F.col("blocks")))).otherwise(
+        pairs_of(F.col("_own"), F.array(F.lit(0)))))).select("group", "rep", "_pair.*")
+
+
+def still_apart(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``groups`` in the pairs of blocks that may still join different parts.
+
+    ``found`` holds the part (``group_id``) of each document joined so far. A group's largest
+    part is not compared with itself again; every other document meets the whole group.
+    """
+    part = F.coalesce("group_id", "rep")
+    rows = stored(groups.filter("blocks > 2").join(found, "rep", "left").select(
+        "group", "rep", "blocks", part.alias("part")), "parts")
+    largest = rows.groupBy("group", "part").agg(F.count("*").alias("n"), F.max("blocks").alias("blocks")).groupBy(
+        "group").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.max("n").alias("inner"),
+                     F.sum("n").alias("all"), F.max("blocks").alias("blocks"))
+    # As many documents to a block as before: first the blocks of the largest part, then the others.
+    inner = F.ceil(F.col("blocks") * F.col("inner") / F.col("all")).cast("int")
+    outer = F.ceil(F.col("blocks") * (F.col("all") - F.col("inner")) / F.col("all")).cast("int")
+    sizes = largest.filter("inner < all").select("group", "largest", inner.alias("inner"), (
+        inner + outer).alias("end"))
+    placed = rows.drop("blocks").join(sizes, "group")
+    hashed, inside = F.xxhash64("rep"), F.col("part") == F.col("largest")
+    own = F.when(inside, F.pmod(hashed, F.col("inner"))).otherwise(
+        F.col("inner") + F.pmod(hashed, F.col("end") - F.col("inner"))).cast("int")
+    return placed.withColumn("_own", own).withColumn("_pair", F.explode(pairs_of(F.col("_own"), numbers(
+        F.when(inside, F.col("inner")).otherwise(0).cast("int"), F.col("end"))))).select(
+        "group", "rep", "_pair.*")
+
+
+def connected_parts(groups: DataFrame, values: Callable[[DataFrame], DataFrame],
+                    near: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """``rep, group_id`` of all documents that ``near`` connects with others of their groups.
+
+    ``groups`` hold ``group``, ``rep`` and the number of ``blocks`` of the group; ``values`` adds the
+    hashes that ``near`` compares to rows with a ``rep``.
+    """
+    keys = ["group", "low", "high"]
+    groups = stored(groups, "groups")
+    links = stored(grouped_links(values(with_first_block(groups)), keys, near), "first_links")
+    found = parts(links)
+    if groups.filter("blocks > 2").isEmpty():
+        return found
+    more = grouped_links(values(still_apart(groups, found)), keys, near)
+    return parts(links.union(more))
 
 
 def parts(links: DataFrame) -> DataFrame:
@@ -220,36 +276,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .select("rep", "value"))
     rare = stored(rare, "rare")
     lists = rare.groupBy("value").agg(F.count("*").alias("times")).filter("times > 1")
-    sketched = classes.select("rep", "values")
-    listed = rare.join(lists, "value").join(sketched, "rep")
-    listed = in_blocks(listed, F.ceil(F.col("times") / BLOCK))
+    listed = rare.join(lists, "value").select(
+        F.col("value").alias("group"), "rep", F.ceil(F.col("times") / BLOCK).cast("int").alias("blocks"))
 
     def alike(sets: list[np.ndarray]) -> np.ndarray:
         least = np.array([least_shared(n, percent) for n in range(1, SKETCH + 1)])
         least = least[[len(s) - 1 for s in sets]]
         return shared_counts(sets) >= np.minimum(least[:, None], least)
 
-    clusters = stored(parts(grouped_links(listed, ["value", "low", "high"], alike)), "clusters")
+    clusters = stored(connected_parts(
+        listed, lambda rows: rows.join(classes.select("rep", "values"), "rep"), alike), "clusters")
 
     # Full sets of clustered documents, compared exactly.
-    def full_sets():
+    def shingle_sets():
         shingles = shingler(words)
-        return lambda batch: [batch.column(0), batch.column(1),
-                              [shingles(text.as_py()).tobytes() for text in batch.column(2)]]
+        return lambda batch: [batch.column(0), [shingles(text.as_py()).tobytes() for text in batch.column(1)]]
+
+    def full_sets(rows: DataFrame) -> DataFrame:
+        wanted = rows.select(F.col("rep").alias("doc_id")).distinct()
+        return rows.join(map_rows(texts.join(wanted, "doc_id"), "rep long, values binary", shingle_sets), "rep")
 
-    members = texts.join(clusters, F.col("doc_id") == F.col("rep")).select("group_id", "rep", "text")
     weights = clusters.join(classes.select("rep", "n_shingles"), "rep").groupBy("group_id").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-        .alias("blocks"))
-    sets = map_rows(members, "group_id long, rep long, values binary", full_sets)
-    sets = in_blocks(sets.join(weights, "group_id"), F.col("blocks"))
+        .cast("int").alias("blocks"))
+    clustered = clusters.join(weights, "group_id").select(F.col("group_id").alias("group"), "rep", "blocks")
 
     def similar(sets: list[np.ndarray]) -> np.ndarray:
         sizes = np.array([len(s) for s in sets])
         shared = shared_counts(sets).astype(np.int64)
         return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
 
-    groups = parts(grouped_links(sets, ["group_id", "low", "high"], similar))
+    groups = connected_parts(clustered, full_sets, similar)
     found = classes.select("same", "rep").join(groups, "rep", "left").select(
         "same", F.coalesce("group_id", "rep").alias("_component"))
     result = linkable.join(found, "same").select("doc_id", "n_shingles", F.col("_component").alias("component_id"))
