@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,27 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER_BYTES = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 
 
+HELD: dict = {}
+
+
+def held_by_worker(make: Callable) -> Callable:
+    """Keep what ``make`` returned for the later tasks of this worker process, one object at a time.
+
+    Such objects remember what they have read and grow large; those of an earlier step would
+    fill the executor's memory, so the old one goes before a new one is made.
+    """
+    @wraps(make)
+    def get(*key):
+        name = (make.__module__, make.__name__, *key)
+        if name not in HELD:
+            HELD.clear()
+            value = make(*key)
+            HELD.clear()  # what ``make`` itself may have asked for
+            HELD[name] = value
+        return HELD[name]
+    return get
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

@@ -13,7 +13,6 @@ import pickle
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 from math import isqrt
 from tempfile import TemporaryFile
@@ -25,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import ARROW, LOWER_BYTES
+from .common import ARROW, LOWER_BYTES, held_by_worker
 
 WINDOW = 10
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -97,7 +96,7 @@ class Machine:
         return ranges, items
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def machine(packed: bytes, window: int) -> Machine:
     """The automaton of a packed slice, which a worker keeps for its next task."""
     return Machine(pickle.loads(zlib.decompress(packed)), window)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .attention import (BATCH, BESIDE, CLASSES, CONTEXT, Network, group_ids, neighbour_columns, neighbours,
                         windows)
-from .common import LOWER_BYTES, map_rows, stored
+from .common import LOWER_BYTES, held_by_worker, map_rows, stored
 from .tokens import Remembered, text_encoder
 
 FREQUENT = 300_000  # words whose counts every task holds, 5 MB
@@ -54,7 +53,7 @@ class Words:
         return np.frombuffer(hashes, "<i8"), np.frombuffer(ids, "<u4")
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def word_reader(vocabulary: str) -> Words:
     """The words that this worker process has read, which later tasks use again."""
     return Words(vocabulary)

@@ -21,7 +21,6 @@ documents found connected, so results stay as small as the input.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from math import ceil, comb
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .common import LOWER_BYTES, map_rows, stored
+from .common import LOWER_BYTES, held_by_worker, map_rows, stored
 from .tokens import Remembered
 
 SKETCH = 32
@@ -63,7 +62,7 @@ class Shingler:
         return np.unique(mixed)
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def shingler(words: int) -> Shingler:
     """The shingler of this worker process, which later tasks use again."""
     return Shingler(words)

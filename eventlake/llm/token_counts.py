@@ -20,7 +20,6 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from .common import map_rows
+from .common import held_by_worker, map_rows
 from .tokens import SPACE, byte_characters, lower_each
 
 CHUNK = 128
@@ -242,7 +241,7 @@ class TokenCounter:
             left[chunk] = state
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def token_counter(path: str) -> TokenCounter:
     """The transducer of this worker process, which later tasks extend."""
     return TokenCounter(path)

@@ -16,11 +16,12 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
+from .common import held_by_worker
+
 # How byte-level vocabularies that carry no pattern of their own split text.
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
@@ -96,7 +97,7 @@ class Remembered(dict):
         return value
 
 
-@lru_cache(maxsize=2)
+@held_by_worker
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of this worker process, which later tasks use again."""
     return TextEncoder(path)

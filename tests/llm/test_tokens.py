@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from eventlake.llm import packing, token_counts, token_files
-from eventlake.llm.tokens import text_encoder, tokenizer_file
+from eventlake.llm.common import HELD, held_by_worker
+from eventlake.llm.tokens import TextEncoder, tokenizer_file
 
 TEXTS = st.text(st.sampled_from("aeTHst'\"., \n\t12éÉΣİ好\u0301\x1c\xa0<|>"), max_size=60)
 
@@ -24,16 +25,35 @@ def library_ids(path, text):
 def test_ids_and_counts_equal_the_library(text):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path = tokenizer_file(name)
-        want = LIBRARY.setdefault(name, Tokenizer.from_file(path)).encode(
-            text, add_special_tokens=False).ids
-        assert np.frombuffer(text_encoder(path).encode(text), "<u4").tolist() == want
-        if name.startswith("word"):
-            assert token_counts.token_counter(path).count(["x", text, "y"])[1] == len(want)
+        if name not in LIBRARY:
+            LIBRARY[name] = (Tokenizer.from_file(path), TextEncoder(path),
+                             token_counts.TokenCounter(path) if name.startswith("word") else None)
+        library, encoder, counter = LIBRARY[name]
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+        assert counter is None or counter.count(["x", text, "y"])[1] == len(want)
 
 
 LIBRARY: dict = {}
 
 
+def test_a_worker_holds_one_large_object_at_a_time():
+    made = []
+
+    @held_by_worker
+    def first(key):
+        made.append(key)
+        return [key]
+
+    @held_by_worker
+    def second(key):
+        return first(key) + [second]
+
+    assert first(1) is first(1) and made == [1]
+    assert second(2) is second(2) and made == [1, 2] and len(HELD) == 1
+    assert first(1) == [1] and made == [1, 2, 1]
+
+
 def test_counts_of_all_rows(docs, word_vocabulary):
     rows = {(r.doc_id, r.text) for r in docs.collect()}
     got = Counter(tuple(r) for r in token_counts.count_tokens(docs, word_vocabulary).collect())
