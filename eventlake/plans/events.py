@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,13 @@ from ..schemas import EVENT_KEYS, EVENT_TABLE, EVENT_TABLE_COLUMNS, MESSAGE_ORDE
 from ..session import work_dir
 from ..sinks.catalog import create_event_table as ensure_event_table
 from ..sinks.catalog import point_event_table
-from ..sinks.external import BindingSession, write_rows
+from ..sinks.external import Session
 from ..sinks.keyed import batch_folder
 from ..sinks.topic import read_forwarded, write_topic
 from ..sources.tables import read_stored_events, table_path
 from ..sources.topic import read_topic, stream_topic
 from ..streaming.daily import DailyIngest
+from ..streaming.external import StoreWriter, send_events
 from ..streaming.ingest import EventIngest, event_table
 from ..streaming.routing import Routes, TopicRouter
 from .common import (EVENTS_TOPIC, decoded_events, decoded_log, final_event_table,
@@ -255,24 +257,28 @@ def event_payload():
                             r',"value":$1,')
 
 
-EVENT_INSERT = ("INSERT INTO events (user_id, timestamp, action, username, value) "
-                "VALUES (?, ?, ?, ?, ?)")
-
-
-def binding_session():
-    """Store client that binds each row to the insert's column types."""
-    return BindingSession([int, int, str, str, float])
-
-
-def external_row_sink(spark: SparkSession, base_dir: str, factory=None) -> DataFrame:
+def external_row_sink(spark: SparkSession, base_dir: str,
+                      factory: Callable[[], Session] | None = None) -> DataFrame:
     """Write the last valid write of every key to an outside keyed store.
 
-    One client per task, one prepared insert, one outcome per row; a failing
-    row is reported and the rest go on. ``factory`` makes a store client (for
-    example a CQL session); by default rows are only bound to the insert's
-    types, since no store is reachable from here.
+    One client per task, one prepared insert, one outcome per row; a failing row is
+    reported and the rest go on. ``factory`` makes a store client (for example a CQL
+    session). Without one nothing is written, and the outcomes say which rows the
+    store's column types would refuse.
     """
     writes = latest_by_key(valid_writes(spark, base_dir), EVENT_KEYS, MESSAGE_ORDER,
                            EVENT_TABLE_COLUMNS)
-    return write_rows(writes, factory or binding_session, EVENT_INSERT,
-                      EVENT_TABLE_COLUMNS, EVENT_KEYS)
+    return send_events(writes, factory)
+
+
+def stream_external_store(spark: SparkSession, base_dir: str, factory: Callable[[], Session] | None = None,
+                          state: str | None = None) -> DataFrame:
+    """Write valid events from the stream into an outside keyed store, as they arrive.
+
+    One outcome per row and micro-batch; see :class:`StoreWriter` for restarts and
+    :func:`external_row_sink` for ``factory``.
+    """
+    state = (state or work_dir(spark, "stream_external_store")).rstrip("/")
+    job = StoreWriter(f"{state}/outcomes", f"{state}/checkpoint", factory)
+    job.start(stream_topic(spark, log_path(base_dir), EVENTS_TOPIC)).awaitTermination()
+    return job.outcomes(spark)

@@ -193,23 +193,23 @@ def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
                          ["username", *cols])
 
 
-def profile_latest_by_username(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest lenient profile per username, merged into a keyed profile table.
+def profile_latest_by_username(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Latest lenient profile per username, merged into the profile table in folder ``table``.
 
-    The merge writes the batch under a fixed id, so a rerun replaces its own
-    output and the table does not change.
+    Each run writes a batch of its own. The profile received last wins, whatever the
+    order of the runs, so a rerun changes nothing. Without ``table`` a new one is made.
     """
     profiles = all_lenient_profiles(spark, base_dir).filter(F.col("username").isNotNull())
     cols = [c for c in LENIENT_PROFILE_FIELDS if c != "username"] + ["received_at"]
-    table = KeyedTable(spark, f"{work_dir(spark, 'profile_latest_by_username')}/table",
-                       ["username"], ["username", *cols],
-                       [("_received", T.TimestampType()), ("_request", T.LongType()),
-                        ("_attempt", T.IntegerType())])
+    merged = KeyedTable(spark, table or f"{work_dir(spark, 'profile_latest_by_username')}/table",
+                        ["username"], ["username", *cols],
+                        [("_received", T.TimestampType()), ("_request", T.LongType()),
+                         ("_attempt", T.IntegerType())])
     batch = profiles.select("username", *cols, F.col("received_at").alias("_received"),
                             F.col("request_id").alias("_request"),
                             F.col("attempt").alias("_attempt"))
-    table.write_batch(batch, "profiles", 0)
-    return table.rows(batch.schema).select("username", *cols)
+    merged.write_batch(batch, "profiles", len(merged.delta_folders()))
+    return merged.rows(batch.schema).select("username", *cols)
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:

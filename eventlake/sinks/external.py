@@ -5,11 +5,14 @@ through one task, in write order; each task opens one client, prepares the
 statement once, executes it per row and records the row's outcome. A row
 that fails is reported and the task goes on; the client is closed in every
 case. The result is a table of outcomes, one per row.
+
+:func:`check_rows` tells beforehand, without a client, which rows a store's column
+types would refuse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import TYPE_CHECKING, Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -31,31 +34,6 @@ class Session(Protocol):
     def shutdown(self) -> None: ...
 
 
-class BindingSession:
-    """A client that only binds values to the statement's column types.
-
-    It converts every row as a driver would before sending it (integers for
-    the key, a float for the value) and reports the rows that cannot be
-    bound; nothing leaves the task. Use it to check a table of writes, or as
-    the stand-in where no store is reachable.
-    """
-
-    def __init__(self, types: Sequence[Callable[[Any], Any]]):
-        self.types = list(types)
-
-    def prepare(self, statement: str) -> str:
-        return statement
-
-    def execute(self, prepared: str, values: tuple) -> tuple:
-        if len(values) != len(self.types):
-            raise ValueError(f"{len(values)} values for {len(self.types)} markers")
-        return tuple(None if (v is None and t is str) else t(v)
-                     for t, v in zip(self.types, values))
-
-    def shutdown(self) -> None:
-        return None
-
-
 def _writer(factory: Callable[[], Session], statement: str, columns: list[str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = factory()
@@ -91,3 +69,16 @@ def write_rows(df: DataFrame, factory: Callable[[], Session], statement: str,
         spread = spread.sortWithinPartitions(*keys, *order)
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in df.schema.fields)}, {OUTCOME_FIELDS}"
     return spread.mapInPandas(_writer(factory, statement, columns), schema)
+
+
+def check_rows(df: DataFrame, types: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    """Add ``ok`` and ``error``: whether every column of ``types`` fits its type and no key is null."""
+    problem = F
+    for name, kind in types.items():
+        value = F.col(name)
+        if name in keys:
+            problem = problem.when(value.isNull(), f"{name} is null")
+        problem = problem.when(value.isNotNull() & value.try_cast(kind).isNull(), f"{name} is no {kind}")
+    error = problem.otherwise(F.lit(None).cast("string"))
+    return df.withColumn("error", error).withColumn("ok", F.col("error").isNull()).select(
+        *df.columns, "ok", "error")

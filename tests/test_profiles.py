@@ -270,3 +270,15 @@ def test_users_created_keeps_numbers_as_written(spark, scratch):
         (True, "12.50", "-1e3"), (True, "012.50", "7")] + [(False, None, None)] * 4
     assert rows[0].email == 'a 1.50 " 2.0' and rows[0].dob == '{"y":1.5}'
     assert rows[1].username == "\\1" * 20_000
+
+
+def test_profiles_are_merged_into_a_lasting_table(spark, odd_dir, small_dir, scratch):
+    table = f"{scratch}/profiles"
+    first = rows_of(P.profile_latest_by_username(spark, odd_dir, table=table))
+    assert first == rows_of(P.profile_latest_by_username(spark, odd_dir, table=table))
+    both = P.profile_latest_by_username(spark, small_dir, table=table)
+    alone = P.profile_latest_by_username(spark, small_dir)
+    newest = {}
+    for r in [*P.latest_profiles(spark, odd_dir).collect(), *alone.collect()]:
+        newest[r.username] = max(newest.get(r.username, r.received_at), r.received_at)
+    assert {r.username: r.received_at for r in both.collect()} == newest
