@@ -138,7 +138,6 @@ def search(batches: Iterator[pa.RecordBatch], parts: list[Broadcast],
 
         hits: dict[tuple[int, int], tuple[set, set]] = {}
         for part in parts:
-            machine.cache_clear()  # before the next one is built
             for n, batch in enumerate(again()):
                 for row, text in enumerate(batch.column("text")):
                     ranges, items = machine(part.value, window).find(text.as_py())

@@ -191,9 +191,10 @@ def test_sections_are_learned_from_marked_pages():
 
 
 def test_tags_cost_what_labelled_pages_show():
-    weights = main_text.learn(["<ul><li><i>a</i></ul><main><p>one two<p>three</main>"] * 100)
+    weights = main_text.learn(["<ul><li><i>a</i></ul>b<main><p>one two<p>three</main>"] * 100)
+    assert weights["<i>"] < -0.8
     assert weights["<li>"] < -0.8 and -0.1 < weights["<p>"] < 0
-    menu, text = "<li>x y" * 3, "<p>" + "word " * 20
+    menu, text = "<li><i>x</i>" * 3, "<p>" + "word " * 20
     assert main_text.main_text(menu + text, weights) == ("word " * 20).strip()
     assert main_text.main_text(menu + text, {}) != ("word " * 20).strip()
 
