@@ -25,7 +25,7 @@ from .common import LOWER_BYTES, held_by_worker, map_rows, stored
 from .tokens import Remembered, text_encoder
 
 FREQUENT = 300_000  # words whose counts every task holds, 5 MB
-START_DOCUMENTS = 2000
+START_DOCUMENTS = 2000  # about; all, if there are fewer
 START_STEPS = 1200
 MIXED = 64 * BATCH  # windows that a task holds, to train on them in mixed order
 IDS = 65_536
@@ -168,7 +168,10 @@ def fit(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     columns = neighbour_columns(counts)
     beside = count_places(training, lambda ids: neighbours(ids, columns), IDS * BESIDE)
     classes = group_ids(beside.reshape(IDS, BESIDE).astype(np.float32), counts)
-    sample = as_ids(training.orderBy(F.xxhash64("row"), "row").limit(START_DOCUMENTS).toArrow()["ids"])
+    # About so many documents, each task picking its own by hash: no task sees those of all others.
+    share = START_DOCUMENTS / max(START_DOCUMENTS, training.count())
+    picked = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = as_ids(training.filter(picked).toArrow()["ids"])
     sizes = np.bincount(classes, weights=counts + 1, minlength=CLASSES)
     network = Network(shares=sizes / sizes.sum())
     if sample:
