@@ -191,7 +191,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Rows of ``docs`` without any window of a benchmark text, decided where they are read."""
+    """Rows of ``docs`` without any window of a benchmark text, decided where they are read.
+
+    Null and empty texts stay, repeated rows are judged one by one; columns stay as they are,
+    whatever their names, and an empty table on either side drops nothing.
+    """
     parts = benchmark_slices(benchmark, window)
 
     def run(batches):

@@ -78,7 +78,11 @@ def mark_copies(rows: DataFrame, digest: str, order: str,
 
 
 def drop_copies(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
-    """``docs`` with one row for each distinct text (A-Z lower-cased, null as empty)."""
+    """``docs`` with one row for each distinct text (A-Z lower-cased, null as empty).
+
+    The row with the greatest ``order`` stays; of rows that repeat it, one. Columns stay as they
+    are, whatever their names, and an empty table stays empty.
+    """
     names = {column: f"_{n}" for n, column in enumerate(docs.columns)}  # none that marking adds
     rows = docs.toDF(*names.values()).withColumn("_text_digest", text_digest(names[text]))
     return mark_copies(rows, "_text_digest", names[order]).filter("kept").select(

@@ -315,7 +315,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Ids must tell different texts apart. Null and empty texts and rows without an id stay, so do
+    repeated rows of a document that stays. Columns keep their names, and an empty table stays empty.
+    """
     gone = near_duplicates(docs, words, percent).filter("not kept").select(
         F.col("doc_id").alias("_gone")).distinct()
     return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")

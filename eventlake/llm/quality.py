@@ -84,14 +84,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     At most ``sample`` labelled documents of each class are read to the
     driver, chosen by a hash of their id; which share of labels is good is
-    counted over all of them. Without labels of both kinds every text scores
-    one half.
+    counted over all of them. A document labelled both good and bad teaches
+    nothing. Without labels of both kinds every text scores one half.
     """
-    marked = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter(
-        "doc_id is not null and quality in (0, 1)")
+    marked = (labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
+              .filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
+              .agg(F.min("quality").alias("quality"), F.max("quality").alias("_other"))
+              .filter("quality = _other").drop("_other"))
     counts = dict(marked.groupBy("quality").count().collect())
     chosen = {row["doc_id"]: row["quality"] for quality in counts for row in (
-        marked.filter(F.col("quality") == quality).distinct()
+        marked.filter(F.col("quality") == quality)
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())}
     rows = (docs.filter(F.col("doc_id").isin(list(chosen))).select("doc_id", "text")
             .filter("text != ''").collect() if chosen else [])
@@ -133,7 +135,9 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 def keep_good(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """Rows of ``docs`` whose text scores at least ``threshold``, decided where they are read.
 
-    A model that learned nothing can't tell bad text, so all rows stay.
+    A model that learned nothing can't tell bad text, so all rows stay. A null text is
+    judged as an empty one, repeated rows one by one; columns stay as they are, whatever
+    their names, and an empty table stays empty.
     """
     if not model.learned:
         return docs

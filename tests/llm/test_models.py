@@ -40,6 +40,12 @@ def test_without_labels_of_both_kinds_all_rows_stay(spark, docs):
         assert quality.keep_good(docs, model).count() == docs.count()
 
 
+def test_contradicting_labels_teach_nothing(spark, docs):
+    labels = docs.filter("doc_id < 40").select("doc_id")
+    both = labels.withColumn("quality", F.lit(1)).union(labels.withColumn("quality", F.lit(0)))
+    assert not quality.fit(docs, both).learned
+
+
 def test_baseline_equals_word_counts(docs, word_vocabulary, monkeypatch):
     monkeypatch.setattr(language_model, "START_STEPS", 20)
     monkeypatch.setattr(language_model, "FREQUENT", 5)
