@@ -48,7 +48,7 @@ class TextEncoder:
     ``remember`` bounds the pieces kept in memory; passing it only costs time.
     """
 
-    def __init__(self, path: str, remember: int = 650_000):
+    def __init__(self, path: str, remember: int = 450_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
