@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventlake.operators.decode import accepted, decode_events
 from eventlake.operators.latest import apply_event_writes
@@ -209,6 +210,23 @@ def test_compaction_keeps_rows_and_folds_deltas(spark, scratch):
     assert dict(((r[0], r[1]), r) for r in rows_of(job.table_rows(), COLS)) == after
 
 
+def test_compaction_moves_every_row_once(spark, scratch, monkeypatch):
+    base = stored_table(spark, [(3, 7, "keep", "me", 1.0)], scratch)
+    folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 3)
+    table = event_table(spark, os.path.join(scratch, "table"), base=base)
+    _stream_into(spark, folder, table, os.path.join(scratch, "ck"), scratch)
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def seen(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    table.compact(EVENT_TABLE, "1")
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
 def test_replay_after_compaction_does_not_undo_newer_writes(spark, scratch):
     folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 5)
     table = event_table(spark, os.path.join(scratch, "table"))
