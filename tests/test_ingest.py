@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from eventlake.operators.decode import accepted, decode_events
 from eventlake.operators.latest import apply_event_writes
@@ -238,6 +239,15 @@ def test_replay_after_compaction_does_not_undo_newer_writes(spark, scratch):
     assert rows_of(replay.table_rows(), COLS) == sorted(EXPECTED, key=repr)
 
 
+def test_messages_of_one_file_are_spread_over_tasks(spark, scratch):
+    folder = write_log(spark, envelope_rows(SEQUENCE * 8), os.path.join(scratch, "log"), 1)
+    tasks = []
+    (stream_topic(spark, folder, "events", max_files_per_trigger=1).writeStream.trigger(availableNow=True)
+     .foreachBatch(lambda batch, _: tasks.append(batch.select(F.spark_partition_id()).distinct().count()))
+     .option("checkpointLocation", os.path.join(scratch, "ck")).start().awaitTermination())
+    assert len(tasks) == 1 and tasks[0] > 1
+
+
 def test_compacting_while_streaming(spark, scratch):
     folder = write_log(spark, envelope_rows(SEQUENCE), os.path.join(scratch, "log"), 5)
     table = event_table(spark, os.path.join(scratch, "table"))
