@@ -12,6 +12,14 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
+    if "." in name:
+        location = location or f"{checkpoint_root(spark)}/eventlake/namespaces"
+        db = name.rsplit(".", 1)[0]
+        where = f"{location}/{db}.db".replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{where}'")
+
+
 def create_event_table(spark: SparkSession, name: str, location: str,
                        namespace_location: str | None = None) -> DataFrame:
     """Ensure namespace and table ``name`` exist at ``location``; return its rows.
@@ -22,12 +30,7 @@ def create_event_table(spark: SparkSession, name: str, location: str,
     at ``namespace_location`` (by default under the session's checkpoint
     folder) rather than in a warehouse folder relative to the process.
     """
-    if "." in name:
-        if namespace_location is None:
-            namespace_location = f"{checkpoint_root(spark)}/eventlake/namespaces"
-        db = name.rsplit(".", 1)[0]
-        where = f"{namespace_location}/{db}.db".replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{where}'")
+    _ensure_namespace(spark, name, namespace_location)
     escaped = location.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({EVENT_TABLE_DDL}) "
               f"USING parquet LOCATION '{escaped}'")
@@ -41,3 +44,14 @@ def point_event_table(spark: SparkSession, name: str, location: str) -> DataFram
     spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{escaped}'")
     spark.catalog.refreshTable(_quote(name))
     return spark.table(name)
+
+
+def show_rows(spark: SparkSession, name: str, statement: str) -> None:
+    """Let ``name`` show what ``statement`` selects.
+
+    A table that only pointed to files elsewhere gives way to the view; its files stay.
+    """
+    _ensure_namespace(spark, name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {statement}")

@@ -15,6 +15,7 @@ from eventlake.plans.common import final_event_table, log_path
 from eventlake.schemas import EVENT_TABLE
 from eventlake.sinks import topic as topics
 from eventlake.sources.topic import read_topic, stream_topic
+from eventlake.streaming.daily import DailyIngest
 from eventlake.streaming.ingest import EventIngest, event_table
 from eventlake.streaming.routing import Routes, TopicRouter
 from helpers import T0, envelope_rows, event, rows_of, stored_table, write_log
@@ -60,6 +61,23 @@ def test_a_daily_run_that_stopped_counts_the_same(spark, scratch, monkeypatch):
     assert rows_of(runs) == [(T0.date(), 2, 0, 1, 0, 1, 2)]
 
 
+def test_a_backlog_of_days_is_folded_once_and_shown_after_every_run(spark, scratch, monkeypatch):
+    sent = [event(1, value=1.0), event(2, value=2.0), event(1, value=3.0), event(1, value=3.0)]
+    folder = data_folder(spark, scratch, envelope_rows(sent, step_s=86_400), [(2, 1000, "click", "a", 2.0)])
+    name, shown = "eventlake.made_up_backlog", []
+    run = DailyIngest.run
+
+    def run_and_look(job, *args):
+        run(job, *args)
+        shown.append(sorted((r.user_id, r.value) for r in spark.table(name).collect()))
+
+    monkeypatch.setattr(DailyIngest, "run", run_and_look)
+    runs = events.ingest_daily_runs(spark, folder, state=f"{scratch}/state", table=name)
+    assert [row[3:] for row in rows_of(runs)] == [(1, 0, 0, 2), (0, 0, 1, 2), (0, 1, 0, 2), (0, 0, 1, 2)]
+    assert shown == [[(1, 1.0), (2, 2.0)]] * 2 + [[(1, 3.0), (2, 2.0)]] * 2
+    assert len(os.listdir(f"{scratch}/state/table/snapshot")) == 1
+
+
 # -- routing --------------------------------------------------------------------
 
 def test_each_message_goes_to_the_topic_of_its_kind(spark, odd_dir):
