@@ -20,7 +20,8 @@ documents found connected, so results stay as small as the input.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil, comb
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..operators.stage import materialize
 from .common import LOWER_BYTES, held_by_worker, map_rows, stored
 from .tokens import Remembered
 
@@ -38,6 +40,7 @@ BLOCK = 512  # documents of a block
 BLOCK_SHINGLES = 1_000_000
 MISSED = 1e-6
 REMEMBER = 500_000
+TOGETHER = 500_000  # links that one task follows in memory
 
 
 class Shingler:
@@ -188,8 +191,8 @@ def still_apart(groups: DataFrame, found: DataFrame) -> DataFrame:
     part is not compared with itself again; every other document meets the whole group.
     """
     part = F.coalesce("group_id", "rep")
-    rows = stored(groups.filter("blocks > 2").join(found, "rep", "left").select(
-        "group", "rep", "blocks", part.alias("part")), "parts")
+    rows = materialize(groups.filter("blocks > 2").join(found, "rep", "left").select(
+        "group", "rep", "blocks", part.alias("part")))
     largest = rows.groupBy("group", "part").agg(F.count("*").alias("n"), F.max("blocks").alias("blocks")).groupBy(
         "group").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.max("n").alias("inner"),
                      F.sum("n").alias("all"), F.max("blocks").alias("blocks"))
@@ -215,21 +218,82 @@ def connected_parts(groups: DataFrame, values: Callable[[DataFrame], DataFrame],
     hashes that ``near`` compares to rows with a ``rep``.
     """
     keys = ["group", "low", "high"]
-    groups = stored(groups, "groups")
-    links = stored(grouped_links(values(with_first_block(groups)), keys, near), "first_links")
-    found = parts(links)
+    groups = materialize(groups)
+    stars = stored(contracted(grouped_links(values(with_first_block(groups)), keys, near)), "stars")
+    found = parts(stars)
     if groups.filter("blocks > 2").isEmpty():
         return found
     more = grouped_links(values(still_apart(groups, found)), keys, near)
-    return parts(links.union(more))
+    return parts(stored(contracted(stars.select("a", "b").union(more)), "stars"))
 
 
-def parts(links: DataFrame) -> DataFrame:
-    """``rep, group_id`` of every document in ``links``: the smallest one it is connected with."""
-    links = stored(links.distinct(), "links")
-    ends = links.select(F.col("a").alias("rep"), F.col("a").alias("key")).union(
-        links.select(F.col("b").alias("rep"), F.col("a").alias("key")))
-    return connected_components(ends.select("rep").distinct(), ends, "rep", "key")
+def smallest_linked(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each number in ``pairs``, the smallest one that they connect it with."""
+    above: dict[int, int] = {}
+
+    def top(n: int) -> int:
+        while (up := above.setdefault(n, n)) != n:
+            above[n] = n = above[up]
+        return n
+
+    for a, b in pairs:
+        low, high = sorted((top(a), top(b)))
+        above[high] = low
+    return {n: top(n) for n in above}
+
+
+def contracted(links: DataFrame) -> DataFrame:
+    """``a, b, own``: links that connect the same documents as ``links`` do, mostly in stars.
+
+    A link's ``a`` is smaller than its ``b``, here and in ``links``.
+    Each document that was the ``b`` of a link has exactly one row with ``own``. The other
+    rows connect documents that were only the ``a`` of the links read together.
+    """
+    def run(batches):
+        first, other = [], []
+
+        def stars(count: int) -> pa.RecordBatch:
+            own = set(other[:count])
+            found = [(a, b, b in own) for b, a in smallest_linked(zip(first[:count], other)).items() if a != b]
+            del first[:count], other[:count]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([row[n] for row in found], kind) for n, kind in enumerate(
+                    (pa.int64(), pa.int64(), pa.bool_()))], names=["a", "b", "own"])
+
+        for batch in batches:
+            first += batch.column(0).to_pylist()
+            other += batch.column(1).to_pylist()
+            if len(other) > TOGETHER:  # all links of the last document must stay together
+                yield stars(bisect_left(other, other[-1]))
+        yield stars(len(other))
+
+    return links.repartition("b").sortWithinPartitions("b").mapInArrow(run, "a long, b long, own boolean")
+
+
+def parts(stars: DataFrame) -> DataFrame:
+    """``rep, group_id`` of every document in ``stars``: the smallest one it is connected with.
+
+    Most documents hang on one other that nothing else connects further, so only the few links
+    between those others have to be followed.
+    """
+    tops = stars.select("a").distinct()
+    inner = stars.filter("own").join(tops.withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b")
+    further = materialize(inner.union(stars.filter("not own").select("a", "b")).distinct())
+    if further.count() <= TOGETHER:
+        def run(batches):
+            pairs = (pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns)))
+            found = smallest_linked(pairs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), pa.int64()) for c in (found.keys(), found.values())], names=["a", "group_id"])
+
+        joined = further.coalesce(1).mapInArrow(run, "a long, group_id long")
+    else:
+        ends = further.select(F.col("a").alias("rep"), F.col("a").alias("key")).union(
+            further.select(F.col("b").alias("rep"), F.col("a").alias("key")))
+        joined = connected_components(ends.select("rep").distinct(), ends, "rep", "key").withColumnRenamed("rep", "a")
+    members = stars.filter("own").select("a", F.col("b").alias("rep")).union(tops.select("a", F.col("a").alias("rep")))
+    return members.join(joined, "a", "left").select("rep", F.coalesce("group_id", "a").alias("group_id")).union(
+        joined.select("a", "group_id")).groupBy("rep").agg(F.min("group_id").alias("group_id"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -273,7 +337,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("alone", F.col("size") - F.count("*").over(mine))
             .filter(F.col("alone") + F.col("rank") <= F.col("size") - needed[F.col("size") - 1] + 1)
             .select("rep", "value"))
-    rare = stored(rare, "rare")
+    rare = materialize(rare)
     lists = rare.groupBy("value").agg(F.count("*").alias("times")).filter("times > 1")
     listed = rare.join(lists, "value").select(
         F.col("value").alias("group"), "rep", F.ceil(F.col("times") / BLOCK).cast("int").alias("blocks"))
@@ -283,8 +347,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         least = least[[len(s) - 1 for s in sets]]
         return shared_counts(sets) >= np.minimum(least[:, None], least)
 
-    clusters = stored(connected_parts(
-        listed, lambda rows: rows.join(classes.select("rep", "values"), "rep"), alike), "clusters")
+    clusters = materialize(connected_parts(
+        listed, lambda rows: rows.join(classes.select("rep", "values"), "rep"), alike))
 
     # Full sets of clustered documents, compared exactly.
     def shingle_sets():
