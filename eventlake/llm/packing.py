@@ -17,6 +17,7 @@ with its like.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import lru_cache
 
@@ -37,11 +38,16 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 PARTS_SCHEMA = f"{PIECE_SCHEMA}, parts_crc32 array<bigint>"
 
 
-def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
-    """The multiset of lengths, within ``counts``, whose sum comes closest to ``room``."""
+def fullest(counts: dict[int, int], room: int, lengths: list[int] | None = None) -> dict[int, int]:
+    """The multiset of lengths, within ``counts``, whose sum comes closest to ``room``.
+
+    ``lengths`` are those of ``counts`` in ascending order, if the caller has them.
+    """
     reach, steps = 1, []
     full = (1 << (room + 1)) - 1
-    for length in sorted((n for n in counts if n <= room), reverse=True):
+    lengths = sorted(counts) if lengths is None else lengths
+    for at in range(bisect_right(lengths, room) - 1, -1, -1):
+        length = lengths[at]
         left, take = min(counts[length], room // length), 1
         while left and not reach >> room & 1:
             take = min(take, left)
@@ -82,16 +88,26 @@ def pack_lengths(lengths: list[int], window: int = WINDOW) -> list[tuple[int, in
     for n, length in enumerate(lengths):
         (whole if SMALL < length < window else fixed)[length].append((n, -1))
     counts = Counter(lengths)
+    order = sorted(counts)  # the lengths that are left, and those of them that can be cut
+    divisible = sorted(whole)
     places = []
     sequence, left = 0, sum(lengths)
-    while counts:
-        first = max(counts)
+
+    def add(length: int, held: list[int]) -> None:
+        at = bisect_left(held, length)
+        if held[at:at + 1] != [length]:
+            held.insert(at, length)
+
+    while order:
+        first = order[-1]
         counts[first] -= 1
-        pattern = fullest({n: c for n, c in counts.items() if c}, window - first)
+        pattern = fullest(counts, window - first, order)
         counts[first] += 1
         pattern[first] = pattern.get(first, 0) + 1
         fill = sum(length * used for length, used in pattern.items())
-        longest = max((length for length, rows in whole.items() if rows), default=0)
+        while divisible and not whole.get(divisible[-1]):
+            divisible.pop()
+        longest = divisible[-1] if divisible else 0
         if window - fill > SMALL and left > window and longest:
             for n, part in whole.pop(longest):
                 (_, head), (_, rest) = cuts(lengths[n])[part + 1:part + 3]
@@ -100,7 +116,12 @@ def pack_lengths(lengths: list[int], window: int = WINDOW) -> list[tuple[int, in
                 counts[longest] -= 1
                 counts[head] += 1
                 counts[rest] += 1
-            counts = +counts
+                add(head, order)
+                add(rest, order)
+                if rest > SMALL:
+                    add(rest, divisible)
+            if not counts[longest]:
+                order.remove(longest)
             continue
         for _ in range(min(counts[n] // used for n, used in pattern.items())):
             offset = 0
@@ -111,7 +132,9 @@ def pack_lengths(lengths: list[int], window: int = WINDOW) -> list[tuple[int, in
                 counts[length] -= used
             sequence += 1
             left -= fill
-        counts = +counts
+        for length in pattern:
+            if not counts[length]:
+                del order[bisect_left(order, length)]
     return places
 
 

@@ -79,8 +79,9 @@ class TextEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        if len(self.known) > self.remember:
-            self.known.clear()
+        if len(self.known) > self.remember:  # frequent pieces came first, so those stay
+            for piece in list(self.known)[self.remember // 2:]:
+                del self.known[piece]
         pieces = text.encode().split() if self.drops_space else SPACED_PIECES.findall(text)
         return b"".join(map(self.known.__getitem__, pieces))
 

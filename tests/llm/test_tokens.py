@@ -54,6 +54,19 @@ def test_a_worker_holds_one_large_object_at_a_time():
     assert first(1) == [1] and made == [1, 2, 1]
 
 
+def test_a_full_memory_keeps_frequent_pieces(word_vocabulary):
+    encoder = TextEncoder(word_vocabulary, remember=100)
+    frequent = [f"often{n}" for n in range(40)]
+    read = []
+    encoder.known.compute = lambda piece, encode=encoder.encode_piece: read.append(piece) or encode(piece)
+    whole = TextEncoder(word_vocabulary)
+    for part in range(30):
+        text = " ".join(frequent + [f"once{part}x{n}" for n in range(20)])
+        assert encoder.encode(text) == whole.encode(text)
+        assert len(encoder.known) <= 160
+    assert len(read) == 40 + 30 * 20
+
+
 def test_counts_of_all_rows(docs, word_vocabulary):
     rows = {(r.doc_id, r.text) for r in docs.collect()}
     got = Counter(tuple(r) for r in token_counts.count_tokens(docs, word_vocabulary).collect())
