@@ -11,6 +11,8 @@ class inside it, so a step works out 2 * 16 values instead of 256.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 CLASSES = 256
@@ -86,19 +88,40 @@ def in_sections(classes: np.ndarray, beside: np.ndarray, usual: np.ndarray) -> n
     return number[classes]
 
 
-ONES = np.ones((SECTION, 1), np.float32)
+ONES = np.ones((CONTEXT, 1), np.float32)
 NUMBERS = np.arange(SECTION, dtype=np.int16)[:, None]
 
 
-def softmax(values: np.ndarray) -> np.ndarray:
-    """Shares of :data:`SECTION` values a row, in place; scores stay small, so none is taken off first."""
+class Room:
+    """Arrays that are used again at every step, since fresh memory costs more than the work on it."""
+
+    def __init__(self) -> None:
+        self.held: dict[str, np.ndarray] = {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        size = math.prod(shape)
+        if name not in self.held or len(self.held[name]) < size:
+            self.held[name] = np.empty(size, np.float32)
+        return self.held[name][:size].reshape(shape)
+
+    def take(self, name: str, table: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rows of ``table`` at ``places``, all of which exist."""
+        return table.take(places, axis=0, out=self(name, *places.shape, table.shape[1]), mode="clip")
+
+    def products(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Inner products of the rows of both, window by window; faster with ``right`` turned first."""
+        turned = self("turned", len(right), WIDTH, CONTEXT)
+        turned[:] = right.transpose(0, 2, 1)
+        return np.matmul(left, turned, out=self(name, *left.shape[:2], CONTEXT))
+
+
+def exponents(values: np.ndarray) -> np.ndarray:
+    """Exponentials in place; scores stay small, so no row's greatest is taken off first."""
     np.clip(values, -60, 60, out=values)
-    np.exp(values, out=values)
-    values /= values @ ONES
-    return values
+    return np.exp(values, out=values)
 
 
-def sums_by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
+def sums_by_class(classes: np.ndarray, values: np.ndarray, room: Room) -> np.ndarray:
     """Sum of the rows of ``values`` for each class, a section at a time."""
     order = np.argsort(classes, kind="stable")
     own = classes[order]
@@ -106,7 +129,7 @@ def sums_by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
     sums = np.zeros((CLASSES + SECTION, values.shape[1]), np.float32)
     for n, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
         chosen = NUMBERS == own[start:stop] - n * SECTION
-        np.matmul(chosen.astype(np.float32), values.take(order[start:stop], axis=0),
+        np.matmul(chosen.astype(np.float32), room.take("of section", values, order[start:stop]),
                   out=sums[n * SECTION:(n + 1) * SECTION])
     return sums[:CLASSES + 1]
 
@@ -146,72 +169,86 @@ class Network:
         self.mean = {name: np.zeros_like(v) for name, v in self.w.items()}
         self.square = {name: np.zeros_like(v) for name, v in self.w.items()}
         self.steps = 0
+        self.room = Room()
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.w[name].ravel() for name in self.SHAPES])
 
-    def hidden(self, inputs: np.ndarray, fresh: int = CONTEXT) -> tuple:
+    def turned(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each class and each place asks, adds, answers to and passes on: four tables of each."""
+        return tuple(np.ascontiguousarray((self.w[name] @ self.w["mix"]).reshape(-1, 4, WIDTH).swapaxes(0, 1))
+                     for name in ("embed", "place"))
+
+    def hidden(self, turned: tuple, inputs: np.ndarray, fresh: int = CONTEXT) -> tuple:
         """The hidden layer at the last ``fresh`` places of each window, and what led to it."""
-        by_class, by_place = self.w["embed"] @ self.w["mix"], self.w["place"] @ self.w["mix"]
-        every = by_class[:, 2 * WIDTH:].take(inputs, axis=0)
-        every += by_place[:, 2 * WIDTH:]
-        last = by_class[:, :2 * WIDTH].take(inputs[:, -fresh:], axis=0)
-        last += by_place[-fresh:, :2 * WIDTH]
-        attention = last[..., :WIDTH] @ every[..., :WIDTH].transpose(0, 2, 1)
-        np.clip(attention, -60, 60, out=attention)
-        np.exp(attention, out=attention)
+        room, last = self.room, np.ascontiguousarray(inputs[:, -fresh:])
+        ask, layer, answer, passed = (
+            room.take(name, by_class, chosen) for name, by_class, chosen in zip(
+                ("ask", "layer", "answer", "passed"), turned[0], (last, last, inputs, inputs)))
+        for values, by_place in zip((ask, layer, answer, passed), turned[1]):
+            values += by_place[-values.shape[1]:]
+        attention = room.products("attention", ask, answer)
+        exponents(attention)
         attention *= self.PAST[-fresh:]
-        attention /= attention.sum(-1, keepdims=True)
-        layer = attention @ every[..., WIDTH:]
-        layer += last[..., WIDTH:]
-        return np.tanh(layer, out=layer), attention, last, every
+        attention /= (attention.reshape(-1, CONTEXT) @ ONES).reshape(*last.shape, 1)
+        layer += np.matmul(attention, passed, out=room("attended", *layer.shape))
+        return np.tanh(layer, out=layer), attention, ask, answer, passed
+
+    def choices(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each section, the weights and biases that score all sections and then its own classes."""
+        w = self.w
+        return (np.concatenate([np.broadcast_to(w["section"], w["inside"].shape), w["inside"]], 2),
+                np.concatenate([np.broadcast_to(w["section_bias"], w["inside_bias"].shape), w["inside_bias"]], 1))
 
-    def outputs(self, hidden: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of the sections, and of the classes in each row's own section.
+    def outputs(self, choices: tuple, hidden: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Scores of the sections, and beside them of the classes in each row's own section.
 
         Rows are ordered by their target's section; ``bounds`` says where each one begins.
         """
-        inside = np.empty((len(hidden), SECTION), np.float32)
-        for n, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
-            np.matmul(hidden[start:stop], self.w["inside"][n], out=inside[start:stop])
-            inside[start:stop] += self.w["inside_bias"][n]
-        return hidden @ self.w["section"] + self.w["section_bias"], inside
+        scores = self.room("scores", len(hidden), 2 * SECTION)
+        for weights, bias, start, stop in zip(*choices, bounds[:-1], bounds[1:]):
+            own = np.matmul(hidden[start:stop], weights, out=scores[start:stop])
+            own += bias
+        return scores.reshape(-1, SECTION)
 
     def train(self, rows: np.ndarray, rate: float) -> None:
         """One Adam step on windows; places without a target don't count."""
-        w = self.w
+        w, room = self.w, self.room
         inputs, targets = np.maximum(rows[:, :-1], 0), rows[:, 1:].ravel()
-        layer, attention, last, every = self.hidden(inputs)
+        layer, attention, ask, answer, passed = self.hidden(self.turned(), inputs.astype(np.intp))
         real, bounds = by_section(targets)
-        rows_of = np.arange(len(real))
-        hidden = layer.reshape(-1, WIDTH).take(real, axis=0)
-        section, inside = map(softmax, self.outputs(hidden, bounds))
-        wanted = targets[real]
-        section[rows_of, wanted // SECTION] -= 1
-        inside[rows_of, wanted % SECTION] -= 1
-        share = np.float32(1 / max(1, len(real)))
-        section *= share
-        inside *= share
-        slope = {"section": hidden.T @ section, "section_bias": section.sum(0),
-                 "inside": np.zeros_like(w["inside"]), "inside_bias": np.zeros_like(w["inside_bias"])}
-        back = section @ w["section"].T
+        hidden = room.take("hidden", layer.reshape(-1, WIDTH), real)
+        choices = self.choices()
+        shares = exponents(self.outputs(choices, hidden, bounds))
+        count = np.float32(max(1, len(real)))
+        shares /= (shares @ ONES[:SECTION]) * count
+        shares.reshape(-1)[wanted_places(targets[real])] -= 1 / count
+        shares = shares.reshape(-1, 2 * SECTION)
+        to_choices = np.zeros_like(choices[0])
+        to_bias = np.zeros_like(choices[1])
+        back = room("back", *hidden.shape)
         for n, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
-            own = inside[start:stop]
-            slope["inside"][n] = hidden[start:stop].T @ own
-            slope["inside_bias"][n] = own.sum(0)
-            back[start:stop] += own @ w["inside"][n].T
-        back *= 1 - hidden * hidden
-        change = np.zeros((*inputs.shape, 4 * WIDTH), np.float32)
-        inner = np.zeros_like(layer)
+            own = shares[start:stop]
+            np.matmul(hidden[start:stop].T, own, out=to_choices[n])
+            own.sum(0, out=to_bias[n])
+            np.matmul(own, choices[0][n].T, out=back[start:stop])
+        slope = {"section": to_choices[..., :SECTION].sum(0), "section_bias": to_bias[:, :SECTION].sum(0),
+                 "inside": to_choices[..., SECTION:], "inside_bias": to_bias[:, SECTION:]}
+        hidden *= hidden
+        np.subtract(1, hidden, out=hidden)
+        back *= hidden
+        inner = room("inner", *layer.shape)
+        inner.fill(0)
         inner.reshape(-1, WIDTH)[real] = back
-        to_score = inner @ every[..., WIDTH:].transpose(0, 2, 1)
+        to_score = room.products("to score", inner, passed)
         to_score -= np.einsum("bij,bij->bi", to_score, attention)[..., None]
         to_score *= attention
-        change[..., :WIDTH] = to_score @ every[..., :WIDTH]
+        change = room("change", *inputs.shape, 4 * WIDTH)
+        np.matmul(to_score, answer, out=change[..., :WIDTH])
         change[..., WIDTH:2 * WIDTH] = inner
-        change[..., 2 * WIDTH:3 * WIDTH] = to_score.transpose(0, 2, 1) @ last[..., :WIDTH]
-        change[..., 3 * WIDTH:] = attention.transpose(0, 2, 1) @ inner
-        to_class = sums_by_class(inputs.ravel(), change.reshape(-1, 4 * WIDTH))
+        np.matmul(to_score.transpose(0, 2, 1), ask, out=change[..., 2 * WIDTH:3 * WIDTH])
+        np.matmul(attention.transpose(0, 2, 1), inner, out=change[..., 3 * WIDTH:])
+        to_class = sums_by_class(inputs.ravel(), change.reshape(-1, 4 * WIDTH), room)
         to_place = change.sum(0)
         slope["embed"], slope["place"] = to_class @ w["mix"].T, to_place @ w["mix"].T
         slope["mix"] = w["embed"].T @ to_class + w["place"].T @ to_place
@@ -237,20 +274,28 @@ class Network:
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural log probability of each fresh target; 0 where there is none."""
         found = np.zeros((len(rows), FRESH), np.float32)
+        turned, choices = self.turned(), self.choices()
         for at in range(0, len(rows), AT_ONCE):
             part = rows[at:at + AT_ONCE]
-            layer = self.hidden(np.maximum(part[:, :-1], 0), FRESH)[0]
+            layer = self.hidden(turned, np.maximum(part[:, :-1], 0).astype(np.intp), FRESH)[0]
             targets = part[:, -FRESH:].ravel()
             real, bounds = by_section(targets)
-            wanted, rows_of = targets[real], np.arange(len(real))
-            total = np.zeros(len(real), np.float32)
-            for scores, place in zip(self.outputs(layer.reshape(-1, WIDTH).take(real, axis=0), bounds),
-                                     (wanted // SECTION, wanted % SECTION)):
-                total += np.log(softmax(scores)[rows_of, place])
-            found[at:at + AT_ONCE].reshape(-1)[real] = total
+            scores = self.outputs(choices, self.room.take("hidden", layer.reshape(-1, WIDTH), real), bounds)
+            np.clip(scores, -60, 60, out=scores)
+            own = scores.reshape(-1)[wanted_places(targets[real])]
+            own -= np.log(np.exp(scores, out=scores) @ ONES[:SECTION]).reshape(-1, 2)
+            found[at:at + AT_ONCE].reshape(-1)[real] = own.sum(1)
         return found
 
 
+def wanted_places(targets: np.ndarray) -> np.ndarray:
+    """Where each target's section and its class inside stand in a flat table of ``outputs``."""
+    places = np.arange(0, 2 * SECTION * len(targets), SECTION).reshape(-1, 2)
+    places[:, 0] += targets // SECTION
+    places[:, 1] += targets % SECTION
+    return places
+
+
 def by_section(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places with a class as target, ordered by its section, and where each section begins."""
     section = np.where((targets >= 0) & (targets < CLASSES), targets // SECTION, SECTION).astype(np.uint8)

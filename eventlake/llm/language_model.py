@@ -10,6 +10,7 @@ counted over all training documents.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from collections.abc import Iterable
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from .attention import (BATCH, BESIDE, CLASSES, CONTEXT, Network, group_ids, neighbour_columns, neighbours,
                         windows)
 from .common import LOWER_BYTES, held_by_worker, map_rows, stored
-from .tokens import Remembered, text_encoder
+from .tokens import text_encoder
 
 FREQUENT = 300_000  # words whose counts every task holds, 5 MB
 START_DOCUMENTS = 2000  # about; all, if there are fewer
@@ -32,24 +33,37 @@ IDS = 65_536
 END_ID = 49_407
 END_WORD = b"\n"  # no word holds white space
 END_HASH = xxhash.xxh3_64_digest(END_WORD)
-REMEMBER = 500_000
+REMEMBER = 700_000
+MARKS = b".,;:!?"  # always apart from the letters before them
 
 
-class Words:
-    """Reads lower-cased words, each distinct one once: its 64-bit hash and its subword ids."""
+class Words(dict):
+    """Subword ids of lower-cased words, each worked out once, whatever marks stand behind it."""
 
     def __init__(self, vocabulary: str) -> None:
-        encode = text_encoder(vocabulary).encode_piece
-        self.known = Remembered(lambda word: (xxhash.xxh3_64_digest(word), encode(word)))
-
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of a text's words and its end, and the ids of both."""
-        if len(self.known) > REMEMBER:
-            self.known.clear()
+        super().__init__()
+        self.encoder = text_encoder(vocabulary)
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            ids = self.encoder.encode_piece(word)
+        elif letters != word:
+            ids = self[letters] + self[word[len(letters):]]
+        else:  # letters from a to z stand for themselves in the vocabulary and are never split
+            found = [token.id for token in self.encoder.model.tokenize(word.decode())]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of a text's words and its end, and the ids of both."""
+        if len(self) > REMEMBER:  # frequent words came first, so those stay
+            for word in list(self)[REMEMBER // 2:]:
+                del self[word]
         words = (text or "").encode().translate(LOWER_BYTES).split()
-        found = [self.known[word] for word in words]
-        hashes = b"".join([own for own, _ in found]) + END_HASH
-        ids = b"".join([own for _, own in found]) + END_ID.to_bytes(4, "little")
+        hashes = b"".join(map(xxhash.xxh3_64_digest, words)) + END_HASH
+        ids = b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(4, "little")
         return np.frombuffer(hashes, "<i8"), np.frombuffer(ids, "<u4")
 
 
@@ -100,7 +114,7 @@ def encode(rows: DataFrame, vocabulary: str, words: np.ndarray, counts: np.ndarr
     table = rows.sparkSession.sparkContext.broadcast((words, counts))
 
     def make():
-        read = word_reader(vocabulary)
+        read = word_reader(vocabulary).read
         frequent, times = table.value
         logs = np.log10(times + 1.0)
 

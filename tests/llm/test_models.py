@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,37 @@ def test_baseline_equals_word_counts(docs, word_vocabulary, monkeypatch):
     assert all(r.score < 0 for r in got)
 
 
+def test_words_are_worked_out_once_whatever_marks_follow(word_vocabulary, monkeypatch):
+    text = "Green green. GREEN, green?! don't end.' 42. Öl, été. a.b. <|endoftext|>. ... ½. \x01a"
+    words = language_model.Words(word_vocabulary)
+    hashes, ids = words.read(text)
+    want = words.encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == [*want, language_model.END_ID]
+    assert len(hashes) == len(text.split()) + 1
+    monkeypatch.setattr(words.encoder, "model", None)  # no further word of letters can be worked out
+    assert words.read("GREEN...")[1][0] == ids[0]
+
+
+def test_words_stay_right_when_some_are_forgotten(word_vocabulary, monkeypatch):
+    monkeypatch.setattr(language_model, "REMEMBER", 4)
+    words = language_model.Words(word_vocabulary)
+    for text in ("the river. of stone", "a quick, blue lamp", "the river, seven") * 2:
+        want = words.encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.read(text)[1].tolist() == [*want, language_model.END_ID]
+
+
+def test_steps_use_their_memory_again():
+    network, classes = made_up_network()
+    rows = np.resize(attention.windows(classes), (attention.BATCH, attention.CONTEXT + 1))
+    for step in (lambda: network.train(rows, 0.001), lambda: network.log_probabilities(rows)):
+        step()
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 1_500_000
+
+
 def test_network_learns_an_order_and_scores_each_id_once():
     classes = np.tile(np.arange(6), 40)
     rows = attention.windows(classes)
